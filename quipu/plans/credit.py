@@ -23,6 +23,7 @@ from quipu.operators.sketches import approx_distinct, approx_quantiles
 from quipu.session import read_input
 from quipu.sources.catalog import save_table
 from quipu.sources.delimited import CREDIT_SCHEMA, parse_lines
+from quipu.sources.delimited_sql import parsed_lines_ctes
 
 CREDIT_TABLE = "quipu_credit.clientes"
 SEP = ";"
@@ -215,3 +216,82 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("lineas") >= 2)
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The same reports in DuckDB SQL over the raw ``credit_csv_lines`` table, an
+# independent statement of what each job returns.
+
+_CREDIT_ROWS = "WITH " + parsed_lines_ctes("credit_csv_lines", SEP, CREDIT_SCHEMA, "parsed") + """,
+cr AS (SELECT * EXCLUDE ("ID_1") FROM parsed)
+"""
+
+LOADED_CREDIT_ROWS_SQL = _CREDIT_ROWS + "SELECT * FROM cr"
+
+EDUCATION_LEVELS_SQL = _CREDIT_ROWS + "SELECT DISTINCT NIVEL_EDUCATIVO FROM cr"
+
+AGE_BY_EDUCATION_SQL = _CREDIT_ROWS + """
+SELECT NIVEL_EDUCATIVO, avg(EDAD)::DOUBLE AS Promedio, count(*) AS Total
+FROM cr GROUP BY NIVEL_EDUCATIVO ORDER BY Total"""
+
+SCREEN_NO_RISK_SQL = _CREDIT_ROWS + """
+SELECT ID FROM cr WHERE ID IS NOT NULL AND EDAD > 35 AND PD = 0 ORDER BY ID LIMIT 5"""
+
+SCREEN_CARD_USERS_SQL = _CREDIT_ROWS + """
+SELECT ID FROM cr
+WHERE ID IS NOT NULL AND ESTADO_CIVIL = 'SOLTERO' AND EDAD < 35
+  AND UTILIZACION_TARJETAS >= 3 AND PD = 1
+ORDER BY ID LIMIT 10"""
+
+LOWEST_PD_OVER_35_SQL = _CREDIT_ROWS + """,
+c AS (SELECT ID, min(PD) AS PD FROM cr
+      WHERE ID IS NOT NULL AND PD IS NOT NULL AND EDAD > 35 GROUP BY ID)
+SELECT (row_number() OVER (ORDER BY PD, ID))::INTEGER AS posicion, ID, PD
+FROM c ORDER BY PD, ID LIMIT 5"""
+
+LOWEST_PD_SINGLE_HEAVY_USERS_SQL = _CREDIT_ROWS + """,
+c AS (SELECT ID, min(PD) AS PD FROM cr
+      WHERE ID IS NOT NULL AND PD IS NOT NULL AND ESTADO_CIVIL = 'SOLTERO'
+        AND EDAD < 35 AND UTILIZACION_TARJETAS > 3 GROUP BY ID)
+SELECT (row_number() OVER (ORDER BY PD, ID))::INTEGER AS posicion, ID, PD
+FROM c ORDER BY PD, ID LIMIT 10"""
+
+ROW_COUNT_SQL = _CREDIT_ROWS + "SELECT count(*) AS total FROM cr"
+
+COUNT_BY_SEX_SQL = _CREDIT_ROWS + "SELECT SEXO, count(*) AS total FROM cr GROUP BY SEXO"
+
+MEAN_AGE_BY_SEX_SQL = _CREDIT_ROWS + "SELECT SEXO, avg(EDAD)::DOUBLE AS avg_edad FROM cr GROUP BY SEXO"
+
+MEAN_AGE_FEMALE_SQL = _CREDIT_ROWS + """
+SELECT SEXO, avg(EDAD)::DOUBLE AS avg_edad FROM cr WHERE SEXO = 'F' GROUP BY SEXO"""
+
+DEFAULT_RATE_BY_SEGMENT_SQL = _CREDIT_ROWS + """
+SELECT NIVEL_EDUCATIVO, ESTADO_CIVIL, count(*) AS clientes,
+       count(*) FILTER (WHERE "DEFAULT" = '1') AS defaults,
+       (count(*) FILTER (WHERE "DEFAULT" = '1'))::DOUBLE / count(*) AS tasa_default
+FROM cr WHERE "DEFAULT" IN ('0', '1')
+GROUP BY NIVEL_EDUCATIVO, ESTADO_CIVIL"""
+
+WOE_BY_EDUCATION_SQL = _CREDIT_ROWS + """,
+g AS (SELECT NIVEL_EDUCATIVO,
+             count(*) FILTER (WHERE "DEFAULT" = '0') AS buenos,
+             count(*) FILTER (WHERE "DEFAULT" = '1') AS malos
+      FROM cr WHERE "DEFAULT" IN ('0', '1') GROUP BY NIVEL_EDUCATIVO),
+s AS (SELECT *, buenos / sum(buenos) OVER () AS gs, malos / sum(malos) OVER () AS bs FROM g)
+SELECT NIVEL_EDUCATIVO, buenos, malos,
+       CASE WHEN buenos > 0 AND malos > 0 THEN ln(gs / bs) END AS woe,
+       CASE WHEN buenos > 0 AND malos > 0 THEN (gs - bs) * ln(gs / bs) END AS iv
+FROM s"""
+
+PD_CALIBRATION_SQL = _CREDIT_ROWS + """
+SELECT least(floor(PD * 10), 9)::INTEGER AS banda, count(*) AS clientes,
+       avg(PD)::DOUBLE AS pd_medio,
+       avg(CASE WHEN "DEFAULT" = '1' THEN 1.0 ELSE 0.0 END)::DOUBLE AS tasa_default
+FROM cr WHERE "DEFAULT" IN ('0', '1') AND PD IS NOT NULL
+GROUP BY 1"""
+
+REPEATED_IDS_SQL = _CREDIT_ROWS + """,
+per_content AS (SELECT COLUMNS(* EXCLUDE (file_name, line_no)), count(*) AS k
+                FROM cr WHERE ID IS NOT NULL GROUP BY ALL)
+SELECT ID, sum(k)::BIGINT AS lineas, count(*) AS distintas
+FROM per_content GROUP BY ID HAVING sum(k) >= 2"""

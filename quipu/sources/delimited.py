@@ -81,9 +81,15 @@ LINE_COLUMNS = ["file_name", "line_no"]
 
 
 def field_pattern(sep: str) -> str:
-    """Regex whose group 1 is each field of a line, quotes respected."""
+    """Regex over ``sep + line`` whose group 1 is each field, quotes respected.
+
+    A field is a run of quoted chunks and characters other than the
+    delimiter and the quote; an unterminated quote runs to the end of the
+    line.  So a delimiter splits exactly when an even number of quotes
+    precedes it.  Possessive quantifiers keep the match linear.
+    """
     s = re.escape(sep)
-    return f'(?:^|{s})("(?:[^"]|"")*"|[^{s}]*)'
+    return f'{s}((?:"[^"]*+"|[^{s}"]++|"[^"]*+\\z)*+)'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -98,7 +104,7 @@ def split_fields(body: Column, sep: str) -> Column:
     the quote-aware pattern.
     """
     plain = F.split(body, re.escape(sep), -1)
-    quoted = F.regexp_extract_all(body, F.lit(field_pattern(sep)), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), body), F.lit(field_pattern(sep)), 1)
     return F.when(F.instr(body, '"') == 0, plain).otherwise(quoted)
 
 
