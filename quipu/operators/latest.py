@@ -30,21 +30,25 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_latest(df: DataFrame, table: str, key: str, order: Sequence[str]) -> DataFrame:
+def merge_latest(
+    df: DataFrame, table: str, key: str, order: Sequence[str], reset: bool = False
+) -> DataFrame:
     """Upsert ``df`` into ``table`` keeping the latest row per ``key``.
 
     A newer row replaces the stored one; older or equal rows change nothing,
-    so rerunning a load is harmless.  The merged rows are checkpointed under
-    ``spark.checkpoint.dir`` before the table is replaced, because a table
-    cannot be overwritten while the same query still reads it.
+    so rerunning a load is harmless.  ``reset`` starts the table from ``df``
+    alone.  The merged rows are checkpointed under ``spark.checkpoint.dir``
+    before the table is replaced, because a table cannot be overwritten while
+    the same query still reads it.
     """
     spark = df.sparkSession
+    stored_exists = table_exists(spark, table) and not reset
     incoming = df
-    if table_exists(spark, table):
+    if stored_exists:
         stored = spark.read.table(table).select(*df.columns)
         incoming = stored.unionByName(df)
     merged = latest_per_key(incoming, key, order)
-    if table_exists(spark, table):
+    if stored_exists:
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
     return save_table(merged, table)

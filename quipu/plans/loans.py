@@ -112,3 +112,31 @@ def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("deliveries"))
         .where(F.col("deliveries") >= 2)
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The same reports in DuckDB SQL over ``loan_seed`` and ``loan_stream``.
+
+LOAN_SEED_ROWS_SQL = "SELECT * FROM loan_seed"
+
+SEED_COUNT_SQL = "SELECT count(*) AS total FROM loan_seed"
+
+REPAYMENT_BY_STATE_SQL = """
+SELECT addr_state, count(*) AS prestamos, sum(funded_amnt)::BIGINT AS funded_total,
+       sum(paid_amnt) AS paid_total,
+       sum(paid_amnt) / sum(funded_amnt) FILTER (WHERE paid_amnt IS NOT NULL) AS ratio_pagado
+FROM loan_seed GROUP BY addr_state"""
+
+IN_LISTED_STATES_SQL = "SELECT * FROM loan_seed WHERE addr_state IN ('CA', 'TX', 'NY', 'WA')"
+
+LOANS_PER_LISTED_STATE_SQL = """
+SELECT v.addr_state, count(l.addr_state) AS prestamos
+FROM (VALUES ('CA'), ('TX'), ('NY'), ('WA')) v(addr_state)
+LEFT JOIN loan_seed l ON l.addr_state = v.addr_state
+GROUP BY v.addr_state"""
+
+TOTAL_FUNDED_SQL = "SELECT sum(funded_amnt)::BIGINT AS total FROM loan_seed"
+
+REPLAYED_ROWS_SQL = """
+SELECT type, value, count(*) AS deliveries FROM loan_stream
+GROUP BY type, value HAVING count(*) >= 2"""

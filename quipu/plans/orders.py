@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from quipu.functions.draws import LOAN_STATES, assign_category, uniform_column
 from quipu.operators.ranking import numbered_sort, top_k
@@ -164,18 +165,24 @@ def shipper_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.join(F.broadcast(lookup), "ship_via", "inner").select("order_id", "transportista")
 
 
-EMPLOYEE_ID_SCHEMA = "Nombre string, Apellido string, DNI string not null, Salario float"
+# Declared schema of the typed employee table: the id number is text and required.
+EMPLOYEE_ID_SCHEMA = StructType(
+    [
+        StructField("Nombre", StringType(), True),
+        StructField("Apellido", StringType(), True),
+        StructField("DNI", StringType(), False),
+        StructField("Salario", FloatType(), True),
+    ]
+)
 
 
 def employees_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee rows rebuilt with a declared schema; the id arrives as an integer
-    for the non-nullable text field ``DNI``, which holds its digits."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(EMPLOYEE_ID_SCHEMA)
+    for the non-nullable text field ``DNI``, which holds its digits.  The rows
+    stay distributed: they are mapped as an RDD and checked row by row."""
     employees = _src(spark, data_dir, "employees").select("first_name", "last_name", "employee_id")
     rows = employees.rdd.map(lambda r: (r[0], r[1], r[2], None))
-    return from_rows_typed(spark, rows, schema)
+    return from_rows_typed(spark, rows, EMPLOYEE_ID_SCHEMA)
 
 
 def region_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +212,89 @@ def customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_category(
         _src(spark, data_dir, "customers").select("customer_id"), "customer_id", "categoria", LOAN_STATES
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The same reports in DuckDB SQL over the ``src_`` tables.
+
+_PER_ORDER = """per_order AS (
+  SELECT order_id, count(*) AS lineas, sum(quantity)::BIGINT AS unidades,
+         sum(unit_price * quantity * (1 - discount::DOUBLE)) AS revenue
+  FROM src_order_details GROUP BY order_id)"""
+
+ORDER_REVENUE_SQL = f"WITH {_PER_ORDER} SELECT * FROM per_order"
+
+CUSTOMER_TOTALS_SQL = f"""WITH {_PER_ORDER}
+SELECT c.customer_id, c.company_name, count(*) AS pedidos, sum(coalesce(p.revenue, 0.0)) AS revenue
+FROM src_customers c JOIN src_orders o ON o.customer_id = c.customer_id
+LEFT JOIN per_order p ON p.order_id = o.order_id
+GROUP BY c.customer_id, c.company_name"""
+
+TOP_CUSTOMERS_SQL = f"""WITH t AS ({CUSTOMER_TOTALS_SQL})
+SELECT (row_number() OVER (ORDER BY revenue DESC, customer_id))::INTEGER AS posicion,
+       customer_id, company_name, revenue
+FROM t ORDER BY revenue DESC, customer_id LIMIT 10"""
+
+EMPLOYEE_SALES_BY_YEAR_SQL = f"""WITH {_PER_ORDER},
+y AS (SELECT o.employee_id, year(o.order_date)::INTEGER AS anio, count(*) AS pedidos,
+             sum(coalesce(p.revenue, 0.0)) AS revenue
+      FROM src_orders o LEFT JOIN per_order p ON p.order_id = o.order_id
+      WHERE o.employee_id IS NOT NULL AND o.order_date IS NOT NULL
+      GROUP BY ALL)
+SELECT y.employee_id, y.anio, e.last_name, y.pedidos, y.revenue
+FROM y LEFT JOIN src_employees e ON e.employee_id = y.employee_id"""
+
+TERRITORY_REGION_SQL = """
+SELECT t.territory_id, t.territory_description, t.region_id, r.region_id AS region_id_right,
+       r.region_description
+FROM src_territories t JOIN src_region r ON t.region_id = r.region_id"""
+
+CUSTOMERS_ORDERS_OUTER_SQL = """
+SELECT coalesce(c.customer_id, o.customer_id) AS customer_id, c.company_name, o.order_id
+FROM src_customers c FULL OUTER JOIN src_orders o ON c.customer_id = o.customer_id"""
+
+OUTER_ROWS_BY_COUNTRY_SQL = """
+SELECT c.country, count(*) AS total
+FROM src_customers c FULL OUTER JOIN src_orders o ON c.customer_id = o.customer_id
+GROUP BY c.country"""
+
+SHIPPING_BY_SHIPPER_SQL = """
+SELECT ship_via, count(shipped_date) AS enviados, count(*) - count(shipped_date) AS pendientes,
+       avg((epoch_us(shipped_date) - epoch_us(order_date)) / 86400000000.0) AS dias_medio
+FROM src_orders GROUP BY ship_via"""
+
+LATE_SHIPMENTS_SQL = """
+SELECT order_id, customer_id, employee_id,
+       floor((epoch_us(shipped_date) - epoch_us(required_date)) / 86400000000.0)::INTEGER AS dias_tarde
+FROM src_orders WHERE shipped_date > required_date"""
+
+SHIPPER_NAMES_SQL = """
+SELECT o.order_id, s.transportista
+FROM src_orders o JOIN (VALUES (1, 'Terrestre'), (2, 'Aéreo'), (3, 'Marítimo')) s(ship_via, transportista)
+  ON o.ship_via = s.ship_via"""
+
+EMPLOYEES_TYPED_SQL = """
+SELECT first_name AS Nombre, last_name AS Apellido, employee_id::VARCHAR AS DNI, NULL::FLOAT AS Salario
+FROM src_employees"""
+
+REGION_RENAMED_SQL = "SELECT region_id AS id, region_description AS name FROM src_region"
+
+ORDERS_BY_FREIGHT_SQL = """
+SELECT row_number() OVER (ORDER BY freight ASC NULLS FIRST, order_id) AS posicion, order_id, freight
+FROM src_orders ORDER BY posicion"""
+
+PRODUCTS_PER_ORDER_SQL = """
+SELECT order_id, string_agg(product_id::VARCHAR, ',' ORDER BY product_id) AS productos
+FROM src_order_details GROUP BY order_id"""
+
+ORDER_AMOUNT_DRAW_SQL = """
+SELECT order_id,
+       ('0x' || substr(md5('0:' || order_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 * 3000.0 + 2000.0 AS monto
+FROM src_orders"""
+
+CUSTOMER_CATEGORY_SQL = """
+SELECT customer_id,
+       ['CA', 'TX', 'NY', 'WA'][
+         floor(('0x' || substr(md5('0:' || customer_id), 1, 8))::BIGINT / 4294967296.0 * 4)::INTEGER + 1
+       ] AS categoria
+FROM src_customers"""

@@ -28,6 +28,7 @@ from quipu.sources.delimited import (
     parse_lines,
     quarantine_lines,
 )
+from quipu.sources.delimited_sql import bad_number_sql, parsed_lines_ctes
 
 SALES_TABLE = "quipu_sales.lineas_venta"
 QUARANTINE_TABLE = "quipu_sales.lineas_cuarentena"
@@ -119,3 +120,50 @@ def client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("impuesto", F.col("precio_total") * F.lit(IGV_RATE))
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The same jobs in DuckDB SQL over the raw ``sales_txt_lines`` table.
+
+_SALES_ROWS = "WITH " + parsed_lines_ctes("sales_txt_lines", SEP, SALES_SCHEMA, "sl") + "\n"
+
+LOADED_SALES_ROWS_SQL = _SALES_ROWS + "SELECT * FROM sl"
+
+QUARANTINED_LINES_SQL = _SALES_ROWS + f"""
+SELECT file_name, line_no, line,
+       CASE WHEN n <> 5 THEN 'field_count' ELSE 'bad_number' END AS reason
+FROM lines_fields
+WHERE n <> 5 OR {bad_number_sql(SALES_SCHEMA)}"""
+
+LOAD_AUDIT_SQL = _SALES_ROWS + f""",
+q AS (SELECT file_name, count(*) AS rechazadas FROM lines_fields
+      WHERE n <> 5 OR {bad_number_sql(SALES_SCHEMA)} GROUP BY file_name),
+l AS (SELECT file_name, count(*) AS cargadas FROM lines_fields GROUP BY file_name),
+a AS (SELECT file_name, count(*) AS lineas,
+             count(*) FILTER (WHERE line_no <> 1 AND b = '') AS vacias
+      FROM lines_body GROUP BY file_name)
+SELECT a.file_name, lineas, vacias, coalesce(cargadas, 0) AS cargadas,
+       coalesce(rechazadas, 0) AS rechazadas
+FROM a LEFT JOIN l USING (file_name) LEFT JOIN q USING (file_name)"""
+
+LINE_TAX_SQL = _SALES_ROWS + """
+SELECT *, cantidad::DOUBLE * precio::DOUBLE AS precio_total,
+       cantidad::DOUBLE * precio::DOUBLE * 0.18 AS impuesto,
+       cantidad::DOUBLE * precio::DOUBLE / 0.18 AS impuesto_dividido
+FROM sl"""
+
+LINE_REPRICE_SQL = _SALES_ROWS + """
+SELECT file_name, line_no, codigo, producto, cliente, cantidad, precio::DOUBLE * 1.2 AS precio
+FROM sl"""
+
+LINE_GROSS_PRICE_SQL = _SALES_ROWS + """
+SELECT *, precio::DOUBLE * 1.2 AS precio_ajustado,
+       precio::DOUBLE * 1.2 * 1.18 AS precio_igv,
+       precio::DOUBLE * 1.2 * 1.8 AS precio_igv_codigo
+FROM sl"""
+
+CLIENT_TOTALS_SQL = _SALES_ROWS + """
+SELECT cliente, count(*) AS lineas, sum(cantidad::DOUBLE) AS cantidad_total,
+       sum(cantidad::DOUBLE * precio::DOUBLE) AS precio_total,
+       sum(cantidad::DOUBLE * precio::DOUBLE) * 0.18 AS impuesto
+FROM sl GROUP BY cliente"""

@@ -48,15 +48,19 @@ def save_and_read_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, SALES_CATALOG_NAME.lower())
 
 
+SALE_VERSION_ORDER = ["cargado_en", "precio_de_venta"]
+
+
 def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the sales into a table keyed by ``venta_id``: latest load wins,
-    then the greater price (NULL lowest); exact copies collapse."""
-    return merge_latest(
-        store_sales(spark, data_dir),
-        LATEST_TABLE,
-        key="venta_id",
-        order=["cargado_en", "precio_de_venta"],
-    )
+    """The current sales table keyed by ``venta_id``, built from this load:
+    the latest load time wins, then the greater price (NULL lowest); exact
+    copies collapse.  Later loads go through :func:`upsert_sales`."""
+    return merge_latest(store_sales(spark, data_dir), LATEST_TABLE, "venta_id", SALE_VERSION_ORDER, reset=True)
+
+
+def upsert_sales(sales: DataFrame, table: str = LATEST_TABLE) -> DataFrame:
+    """Merge a later load of sales into the current sales table."""
+    return merge_latest(sales, table, "venta_id", SALE_VERSION_ORDER)
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +144,51 @@ def rows_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales as distributed row objects and back, with their own schema."""
     sales = store_sales(spark, data_dir)
     return from_rdd(spark, to_rdd(sales), sales.schema)
+
+
+# ------------------------------------------------------------ reference SQL
+# The same reports in DuckDB SQL over the ``store_sales`` table.
+
+STORE_SALES_SQL = "SELECT * FROM store_sales"
+
+SALES_USD_SQL = """
+SELECT venta_id, tienda, genero, precio_de_venta, precio_de_venta / 3.71 AS venta_usd
+FROM store_sales"""
+
+LATEST_SALES_SQL = """
+SELECT venta_id, fecha_venta, cargado_en, tienda, genero, producto, precio_de_venta
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY venta_id
+        ORDER BY cargado_en DESC NULLS LAST, precio_de_venta DESC NULLS LAST,
+                 fecha_venta DESC NULLS LAST, tienda DESC NULLS LAST,
+                 genero DESC NULLS LAST, producto DESC NULLS LAST) AS rn
+      FROM store_sales)
+WHERE rn = 1"""
+
+MONTHLY_SQL = """
+SELECT tienda, date_trunc('month', fecha_venta)::TIMESTAMP AS mes, count(*) AS ventas,
+       sum(precio_de_venta) AS total_soles, sum(precio_de_venta) / 3.71 AS total_usd
+FROM store_sales WHERE fecha_venta IS NOT NULL GROUP BY ALL"""
+
+BY_STORE_SQL = """
+SELECT tienda, count(*) AS ventas, count(precio_de_venta) AS ventas_con_precio,
+       sum(precio_de_venta) AS total_soles, sum(precio_de_venta) / 3.71 AS total_usd,
+       sum(precio_de_venta) / nullif(count(precio_de_venta), 0) AS precio_medio
+FROM store_sales GROUP BY tienda"""
+
+BY_GENDER_SQL = "SELECT genero, count(*) AS total FROM store_sales GROUP BY genero"
+
+TOP_PRODUCTS_SQL = """
+WITH p AS (SELECT producto, coalesce(sum(precio_de_venta), 0.0) AS total_soles, count(*) AS ventas
+           FROM store_sales WHERE producto IS NOT NULL GROUP BY producto)
+SELECT (row_number() OVER (ORDER BY total_soles DESC, producto))::INTEGER AS posicion,
+       producto, total_soles, ventas
+FROM p ORDER BY total_soles DESC, producto LIMIT 10"""
+
+FIRST_SALE_SQL = """
+SELECT * FROM store_sales WHERE fecha_venta IS NOT NULL
+ORDER BY fecha_venta, venta_id, cargado_en, precio_de_venta NULLS LAST LIMIT 1"""
+
+HIGHEST_PRICE_SQL = "SELECT max(precio_de_venta) AS maximo FROM store_sales"
+
+UPPER_PRODUCT_NAMES_SQL = "SELECT venta_id, upper(producto) AS producto_mapeado FROM store_sales"
