@@ -21,3 +21,12 @@ def xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     suppliers = read_input(spark, data_dir, "src_suppliers")
     folder = stage_xml(suppliers, run_folder(spark, "xml"), "supplier")
     return scan_xml(spark, folder, "supplier", suppliers.schema)
+
+
+# ------------------------------------------------------------ reference SQL
+
+TEXT_LINES_SQL = """
+SELECT CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS value
+FROM sales_txt_lines"""
+
+XML_RECORDS_SQL = "SELECT * FROM src_suppliers"

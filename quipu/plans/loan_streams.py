@@ -140,3 +140,46 @@ def counts_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running loans and totals per state over the loan table; final result."""
     return _live_while_writing(spark, data_dir, totals_by_state, "state_totals", STATE_TOTALS_TABLE)
+
+
+# ------------------------------------------------------------ reference SQL
+# Final results of the streaming jobs in DuckDB SQL over the input tables.
+
+CONFORMED_ROWS_SQL = """
+SELECT loan_id, funded_amnt, paid_amnt, addr_state, type, "timestamp" FROM loan_stream"""
+
+_TABLE_ROWS = """WITH delivered AS (
+  SELECT DISTINCT ON (type, value) * FROM loan_stream WHERE type IN ('stream A', 'stream B')
+),
+table_rows AS (
+  SELECT 'batch' AS type, addr_state, funded_amnt, paid_amnt FROM loan_seed
+  UNION ALL
+  SELECT type, addr_state, funded_amnt, paid_amnt FROM delivered
+)
+"""
+
+STREAMED_ROWS_SQL = """
+SELECT DISTINCT ON (type, value) loan_id, funded_amnt, paid_amnt, addr_state, type, "timestamp"
+FROM loan_stream WHERE type IN ('stream A', 'stream B')"""
+
+COUNTS_BY_ORIGIN_SQL = _TABLE_ROWS + "SELECT type, count(*) AS count FROM table_rows GROUP BY type"
+
+STATE_TOTALS_SQL = _TABLE_ROWS + """
+SELECT addr_state, count(*) AS prestamos, sum(funded_amnt)::BIGINT AS funded_total,
+       sum(paid_amnt) AS paid_total
+FROM table_rows GROUP BY addr_state"""
+
+ENRICHED_LOANS_SQL = """
+WITH ticks AS (SELECT DISTINCT ON (type, value) type, value, "timestamp" FROM loan_stream),
+draws AS (
+  SELECT *,
+    ('0x' || substr(md5('0:' || value::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS d0,
+    ('0x' || substr(md5('1:' || value::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS d1,
+    ('0x' || substr(md5('2:' || value::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS d2
+  FROM ticks)
+SELECT 1000 + value AS loan_id,
+       floor(d0 * 3000.0 + 2000.0)::INTEGER AS funded_amnt,
+       floor(d0 * 3000.0 + 2000.0)::INTEGER - d1 * 200.0 AS paid_amnt,
+       ['CA', 'TX', 'NY', 'WA'][floor(d2 * 4)::INTEGER + 1] AS addr_state,
+       type, "timestamp"
+FROM draws"""

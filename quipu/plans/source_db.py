@@ -114,3 +114,21 @@ def read_partitioned_job(spark: SparkSession, data_dir: str, parts: int = 8) ->
     bounds = source.read(spark, "orders").agg(F.min("order_id"), F.max("order_id")).first()
     lower, upper = (bounds[0] or 0), (bounds[1] or 0) + 1
     return read_partitioned(spark, source, "orders", "order_id", lower, upper, parts)
+
+
+# ------------------------------------------------------------ reference SQL
+# What the snapshot jobs return, in DuckDB SQL over the ``src_`` tables.
+
+SNAPSHOT_COPY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabla, count(*) AS filas FROM src_{t}" for t in SOURCE_TABLES
+)
+
+TABLES_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabla, (SELECT count(*) FROM (DESCRIBE src_{t}))::INTEGER AS columnas, "
+    f"count(*) AS filas FROM src_{t}"
+    for t in SOURCE_TABLES
+)
+
+ORDERS_SQL = "SELECT * FROM src_orders"
+
+CUSTOMERS_SQL = "SELECT * FROM src_customers"

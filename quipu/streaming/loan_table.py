@@ -9,8 +9,9 @@ own partition folder ``writer=<w>/batch_id=<n>``:
 2. the staging folder is renamed to its partition folder in one step, so
    readers see a whole batch or none of it;
 3. if the partition folder already exists the batch is a replay after a
-   restart and nothing is written: rewriting would give the files new names
-   and a file-stream reader would count them twice;
+   restart and nothing is written (rewriting would give the files new names
+   and a file-stream reader would count them twice); the batch is still run
+   into the no-op sink so stateful steps upstream commit their state;
 4. the partition is registered in the catalog on every attempt, replays
    included, so batch readers see it.
 
@@ -138,7 +139,12 @@ class BatchPublisher:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         dest = self.partition_path(batch_id)
-        if not path_exists(spark, dest):
+        if path_exists(spark, dest):
+            # A replay: the rows are already published.  The batch is still
+            # run (into the no-op sink) so that stateful steps upstream, such
+            # as dropping redeliveries, commit their state for this batch.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             stage = f"{self.location}/_staging/{self.writer}-{batch_id}-{uuid.uuid4().hex}"
             batch.select(*LOAN_COLUMNS).write.parquet(stage)
             fs, dest_path = hadoop_fs(spark, dest)

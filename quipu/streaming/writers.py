@@ -35,12 +35,16 @@ def stream_sequence(spark: SparkSession, rows: int = 100, per: str = "second") -
 
     ``per="second"`` emits ``rows`` per second of wall time; ``per="batch"``
     emits exactly ``rows`` per micro-batch, which makes runs repeatable.
+    ``timestamp`` is the emission time as wall-clock time in the session's
+    time zone (``timestamp_ntz``), like the loan table's.
     """
     if per == "second":
-        return spark.readStream.format("rate").option("rowsPerSecond", rows).load()
-    if per == "batch":
-        return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows).load()
-    raise ValueError("per must be 'second' or 'batch'")
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", rows).load()
+    elif per == "batch":
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows).load()
+    else:
+        raise ValueError("per must be 'second' or 'batch'")
+    return ticks.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
 
 
 def stream_enrich(stream: DataFrame, key: str, origin: str | None = None, seed: int = 0) -> DataFrame:
