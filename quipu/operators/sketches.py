@@ -1,6 +1,6 @@
 """Approximate distinct counts and quantiles.
 
-Both are mergeable sketches (HyperLogLog++ registers and quantile summaries)
+Both are mergeable sketches (HyperLogLog sketches and quantile summaries)
 that Spark builds partially on every task and merges after the shuffle, so a
 group holding a large share of the rows costs one sketch per task, not one
 task holding the whole group.
@@ -18,14 +18,16 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(
-    df: DataFrame, keys: Sequence[str], column: str, out: str, rsd: float = 0.005
+    df: DataFrame, keys: Sequence[str], column: str, out: str, lg_k: int = 16
 ) -> DataFrame:
     """Estimated number of distinct non-NULL ``column`` values per group.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.005 keeps
-    the error under 2% with a wide margin.
+    A DataSketches HLL sketch with ``2**lg_k`` buckets: relative standard
+    error about ``1.04 / sqrt(2**lg_k)`` (0.4% at 16, 0.8% at 14), exact while
+    a group holds few values.  Sketches are built per task, merged after the
+    shuffle, and stay a few kilobytes whatever the data size.
     """
-    agg = F.approx_count_distinct(column, rsd).alias(out)
+    agg = F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias(out)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 

@@ -43,6 +43,10 @@ COUNTS_TABLE = "quipu_loans.conteo_por_origen"
 PROGRESS_TABLE = "quipu_loans.conteo_por_origen_avance"
 STATE_TOTALS_TABLE = "quipu_loans.totales_por_estado"
 
+# Files of the loan table taken per live micro-batch when the progress of the
+# counts is recorded, so the sequence shows intermediate states.
+PROGRESS_FILES_PER_BATCH = 8
+
 # The writers appending to the loan table: writer name and the ``type`` it delivers.
 WRITERS = {"stream_a": "stream A", "stream_b": "stream B"}
 
@@ -110,9 +114,11 @@ def _live_while_writing(
         save_table(
             spark.createDataFrame([], "batch_id bigint, type string, count bigint"), progress_table
         )
-    live_stream = stream_loan_table(spark, LOAN_TABLE, files_per_batch=1 if progress_table else None)
+    live_stream = stream_loan_table(
+        spark, LOAN_TABLE, files_per_batch=PROGRESS_FILES_PER_BATCH if progress_table else None
+    )
     live = start_live(
-        aggregate_of(live_stream), LOAN_TABLE, name, result_table, progress_table, once=False, interval="1 second"
+        aggregate_of(live_stream), LOAN_TABLE, name, result_table, progress_table, once=False, interval="0 seconds"
     )
     try:
         await_all(fan_in(writer_streams(spark, data_dir), LOAN_TABLE))

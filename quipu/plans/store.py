@@ -94,8 +94,8 @@ def by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products per store (within a few percent)."""
-    return approx_distinct(store_sales(spark, data_dir), ["tienda"], "producto", "productos", 0.01)
+    """Estimated distinct products per store (0.8% standard error)."""
+    return approx_distinct(store_sales(spark, data_dir), ["tienda"], "producto", "productos", 14)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -47,10 +47,18 @@ class CompleteResult:
         self.progress_table = progress_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        save_table(batch, self.result_table)
-        if self.progress_table:
+        if not self.progress_table:
+            save_table(batch, self.result_table)
+            return
+        # Two writes of one result: compute the aggregate once (it is a
+        # handful of rows, one per group).
+        batch.persist()
+        try:
+            save_table(batch, self.result_table)
             tagged = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
             tagged.write.mode("append").saveAsTable(self.progress_table)
+        finally:
+            batch.unpersist()
 
 
 def start_live(
