@@ -9,14 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quipu.sources.jdbc import (
     JdbcConnection,
     SecretStore,
-    range_predicates,
     scan_jdbc,
     scan_jdbc_partitioned,
 )
@@ -68,10 +65,14 @@ class ParquetTables(TableSource):
         return spark.read.parquet(f"{self.folder.rstrip('/')}/{self.prefix}{table}.parquet")
 
     def read_ranges(self, spark, table, column, lower, upper, parts):
-        """The table as the union of its ranges, each a pruned scan."""
-        full = self.read(spark, table)
-        pieces = [full.where(p) for p in range_predicates(column, lower, upper, parts)]
-        return reduce(DataFrame.unionAll, pieces)
+        """The whole table in one scan.
+
+        Parquet files are already read in parallel splits, one task per file
+        block, so splitting by key ranges would only read unsorted files
+        ``parts`` times.  The ranges matter for JDBC, where each range is a
+        separate query.
+        """
+        return self.read(spark, table)
 
 
 def require_tables(source: TableSource, tables: Sequence[str]) -> None:
