@@ -10,6 +10,7 @@ intercept keeps the mean prediction on the observed default rate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -59,7 +60,7 @@ def default_pipeline() -> Pipeline:
             outputCol="_features",
             handleInvalid="keep",
         ),
-        LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.001, maxIter=100),
+        LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.001, maxIter=100, tol=1e-4),
     ]
     return Pipeline(stages=stages)
 
@@ -68,7 +69,13 @@ def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """``p_default`` for every customer row with an ID, fit on odd-ID labelled rows."""
     rows = feature_frame(credit_rows(spark, data_dir).where(F.col("ID").isNotNull()))
     training = rows.where(F.col("label").isNotNull() & (F.col("ID") % 2 == 1))
-    model = default_pipeline().fit(training)
+    # The fit passes over the training rows several times (indexing, medians,
+    # optimiser iterations); keep them parsed for the duration of the fit.
+    training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = default_pipeline().fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(rows)
     return scored.select(
         "file_name",

@@ -93,8 +93,8 @@ def field_pattern(sep: str) -> str:
 
 
 def strip_one_cr(line: Column) -> Column:
-    """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r\\z", "")
+    """Remove one trailing carriage return (plain string functions, no regex)."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(body: Column, sep: str) -> Column:
@@ -110,8 +110,9 @@ def split_fields(body: Column, sep: str) -> Column:
 
 def unquote(raw: Column) -> Column:
     """A field wrapped in double quotes loses them; a doubled quote becomes one."""
-    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')
-    return F.when(raw.rlike(r'(?s)^".*"\z'), inner).otherwise(raw)
+    wrapped = (F.length(raw) >= 2) & raw.startswith('"') & raw.endswith('"')
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(wrapped, inner).otherwise(raw)
 
 
 def typed_value(text: Column, dtype: DataType) -> Column:
@@ -133,9 +134,22 @@ def body_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, computed once per row even when later filters refer to it.
+
+    Catalyst copies the defining expression of a column into any filter it
+    pushes below the projection, and filters do not share common
+    subexpressions, so a filter on three parsed fields would split the line
+    three times and again for the projection.  ``spark_partition_id() >= 0``
+    is always true, but it is not deterministic, which keeps filters above
+    this projection where the split is an ordinary column.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def with_fields(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
     """Body lines plus ``_raw_<name>`` (unquoted text) and ``_n`` (field count)."""
-    body = body_lines(lines).withColumn("_f", split_fields(F.col("_body"), sep))
+    body = body_lines(lines).withColumn("_f", computed_once(split_fields(F.col("_body"), sep)))
     raw = [unquote(F.get(F.col("_f"), i)).alias(f"_raw_{f.name}") for i, f in enumerate(schema)]
     return body.select("*", F.size("_f").alias("_n"), *raw)
 
@@ -186,7 +200,7 @@ def classify_lines(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
         .when(body == "", F.lit("empty"))
         .otherwise(F.lit("data"))
     )
-    fields = split_fields(body, sep)
+    fields = computed_once(split_fields(body, sep))
     staged = lines.select(*LINE_COLUMNS, kind.alias("kind"), fields.alias("_f"))
     raw = [unquote(F.get(F.col("_f"), i)).alias(f"_raw_{f.name}") for i, f in enumerate(schema)]
     fielded = staged.select(*LINE_COLUMNS, "kind", F.size("_f").alias("_n"), *raw)
