@@ -122,6 +122,13 @@ def client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines counted per file and reason: the daily quality summary
+    of the sales loads."""
+    bad = quarantine_lines(sales_lines(spark, data_dir), SALES_SCHEMA, SEP)
+    return bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lineas"))
+
+
 # ------------------------------------------------------------ reference SQL
 # The same jobs in DuckDB SQL over the raw ``sales_txt_lines`` table.
 
@@ -167,3 +174,6 @@ SELECT cliente, count(*) AS lineas, sum(cantidad::DOUBLE) AS cantidad_total,
        sum(cantidad::DOUBLE * precio::DOUBLE) AS precio_total,
        sum(cantidad::DOUBLE * precio::DOUBLE) * 0.18 AS impuesto
 FROM sl GROUP BY cliente"""
+
+QUARANTINE_BY_REASON_SQL = f"""SELECT file_name, reason, count(*) AS lineas FROM ({QUARANTINED_LINES_SQL})
+GROUP BY file_name, reason"""

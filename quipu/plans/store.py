@@ -146,6 +146,48 @@ def rows_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rdd(spark, to_rdd(sales), sales.schema)
 
 
+# A sale loaded more than this long after it happened counts as late.
+LATE_LOAD_AFTER = "1 day"
+
+
+def late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month of sale: sales, sales loaded more than a day after
+    the sale, their share and the longest delay in days."""
+    rows = store_sales(spark, data_dir).where(F.col("fecha_venta").isNotNull())
+    delay_days = F.expr("timestampdiff(MICROSECOND, fecha_venta, cargado_en)").cast("double") / F.lit(
+        86_400_000_000.0
+    )
+    late = F.col("cargado_en") > F.col("fecha_venta") + F.expr(f"INTERVAL {LATE_LOAD_AFTER}")
+    month = F.date_trunc("month", F.col("fecha_venta")).cast("timestamp_ntz")
+    return (
+        rows.groupBy("tienda", month.alias("mes"))
+        .agg(
+            F.count(F.lit(1)).alias("ventas"),
+            F.sum(late.cast("long")).alias("tardias"),
+            F.max(delay_days).alias("max_dias_retraso"),
+        )
+        .withColumn("proporcion_tardias", F.col("tardias").cast("double") / F.col("ventas"))
+    )
+
+
+def resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale ids received more than once: how many rows, how many distinct
+    prices, and the first and the current price (latest load wins)."""
+    rows = store_sales(spark, data_dir)
+    first = F.min_by("precio_de_venta", F.struct("cargado_en", "precio_de_venta"))
+    current = F.max_by("precio_de_venta", F.struct("cargado_en", "precio_de_venta"))
+    return (
+        rows.groupBy("venta_id")
+        .agg(
+            F.count(F.lit(1)).alias("filas"),
+            F.count_distinct("precio_de_venta").alias("precios_distintos"),
+            first.alias("precio_primero"),
+            current.alias("precio_vigente"),
+        )
+        .where(F.col("filas") >= 2)
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # The same reports in DuckDB SQL over the ``store_sales`` table.
 
@@ -192,3 +234,16 @@ ORDER BY fecha_venta, venta_id, cargado_en, precio_de_venta NULLS LAST LIMIT 1""
 HIGHEST_PRICE_SQL = "SELECT max(precio_de_venta) AS maximo FROM store_sales"
 
 UPPER_PRODUCT_NAMES_SQL = "SELECT venta_id, upper(producto) AS producto_mapeado FROM store_sales"
+
+LATE_LOADS_SQL = """
+SELECT tienda, date_trunc('month', fecha_venta)::TIMESTAMP AS mes, count(*) AS ventas,
+       count(*) FILTER (WHERE cargado_en > fecha_venta + INTERVAL 1 DAY) AS tardias,
+       max((epoch_us(cargado_en) - epoch_us(fecha_venta)) / 86400000000.0) AS max_dias_retraso,
+       (count(*) FILTER (WHERE cargado_en > fecha_venta + INTERVAL 1 DAY))::DOUBLE / count(*) AS proporcion_tardias
+FROM store_sales WHERE fecha_venta IS NOT NULL GROUP BY ALL"""
+
+RESENT_SALES_SQL = """
+SELECT venta_id, count(*) AS filas, count(DISTINCT precio_de_venta) AS precios_distintos,
+       arg_min_null(precio_de_venta, (cargado_en, precio_de_venta IS NOT NULL, precio_de_venta)) AS precio_primero,
+       arg_max_null(precio_de_venta, (cargado_en, precio_de_venta IS NOT NULL, precio_de_venta)) AS precio_vigente
+FROM store_sales GROUP BY venta_id HAVING count(*) >= 2"""

@@ -34,3 +34,8 @@ def test_load_replaces_table(spark):
     first = sales.load_sales_txt(spark, ODD).count()
     second = sales.load_sales_txt(spark, ODD).count()
     assert first == second == sales.sales_rows(spark, ODD).count()
+
+
+@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+def test_quarantine_by_reason(spark, data_dir):
+    assert_same_rows(sales.quarantine_by_reason(spark, data_dir), sales.QUARANTINE_BY_REASON_SQL, data_dir)

@@ -75,3 +75,12 @@ def test_upsert_in_batches_equals_one_load(spark):
     assert sorted(spark.read.table(table).collect()) == whole
     store.upsert_sales(sales.sample(0.3, seed=7), table)
     assert sorted(spark.read.table(table).collect()) == whole
+
+
+@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql", [(store.late_loads, store.LATE_LOADS_SQL), (store.resent_sales, store.RESENT_SALES_SQL)],
+    ids=["late_loads", "resent_sales"],
+)
+def test_quality_reports(spark, data_dir, job, sql):
+    assert_same_rows(job(spark, data_dir), sql, data_dir)
