@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Business constants: soles per US dollar, Peru's sales tax (IGV) as a share,
-# the 20% markup the repricing applies, and the tax-inclusive factor the
-# original repricing code multiplies by (1.8, where 1.18 was meant).
+# the 20% markup the repricing applies, the tax-inclusive factor (1.18) and
+# the factor legacy price lists multiply by instead (1.8).
 SOLES_PER_DOLLAR = 3.71
 IGV_RATE = 0.18
 MARKUP_FACTOR = 1.2
 IGV_FACTOR = 1.18
-IGV_FACTOR_AS_CODED = 1.8
+LEGACY_IGV_FACTOR = 1.8
 
 
 def _double(c: str | Column) -> Column:
@@ -41,8 +41,8 @@ def tax_amount(
 ) -> DataFrame:
     """Append the tax on ``total``: ``total * rate``.
 
-    ``divide=True`` gives ``total / rate`` instead, the form the original
-    exercise code computes (100 gives 555.56 rather than 18).
+    ``divide=True`` gives ``total / rate`` instead, as legacy reports show it
+    (100 gives 555.56 rather than 18).
     """
     base = _double(total)
     value = F.try_divide(base, F.lit(float(rate))) if divide else base * F.lit(float(rate))

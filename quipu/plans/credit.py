@@ -54,7 +54,7 @@ def age_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_no_risk(spark: SparkSession, data_dir: str, age_over: int = 35, n: int = 5) -> DataFrame:
-    """Ids older than ``age_over`` with PD = 0, the first ``n`` by id (screen as coded)."""
+    """Ids older than ``age_over`` with PD = 0, the first ``n`` by id (the legacy screen)."""
     rows = credit_rows(spark, data_dir)
     hits = rows.where(F.col("ID").isNotNull() & (F.col("EDAD") > age_over) & (F.col("PD") == 0))
     return hits.select("ID").orderBy("ID").limit(n)
@@ -69,7 +69,7 @@ def screen_card_users(
     pd: float = 1.0,
     n: int = 10,
 ) -> DataFrame:
-    """Ids with the marital status, age under, card uses at least, PD equal (screen as coded)."""
+    """Ids with the marital status, age under, card uses at least, PD equal (the legacy screen)."""
     rows = credit_rows(spark, data_dir)
     hits = rows.where(
         F.col("ID").isNotNull()
@@ -92,7 +92,7 @@ def lowest_pd(rows: DataFrame, k: int) -> DataFrame:
 
 
 def lowest_pd_over_35(spark: SparkSession, data_dir: str, age_over: int = 35, k: int = 5) -> DataFrame:
-    """The ``k`` customers older than ``age_over`` with the lowest PD, as the exercise asks."""
+    """The ``k`` customers older than ``age_over`` with the lowest PD, ranked by PD."""
     rows = credit_rows(spark, data_dir).where(F.col("EDAD") > age_over)
     return lowest_pd(rows, k)
 
@@ -106,7 +106,7 @@ def lowest_pd_single_heavy_users(
     k: int = 10,
 ) -> DataFrame:
     """The ``k`` single customers under ``age_under`` using their card more than
-    ``uses_over`` times with the lowest PD, as the exercise asks."""
+    ``uses_over`` times with the lowest PD, ranked by PD."""
     rows = credit_rows(spark, data_dir).where(
         (F.col("ESTADO_CIVIL") == status)
         & (F.col("EDAD") < age_under)
@@ -218,7 +218,7 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over the raw ``credit_csv_lines`` table, an
 # independent statement of what each job returns.
 

@@ -23,7 +23,7 @@ def xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_xml(spark, folder, "supplier", suppliers.schema)
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 
 TEXT_LINES_SQL = """
 SELECT CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS value

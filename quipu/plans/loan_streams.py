@@ -148,7 +148,7 @@ def state_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_while_writing(spark, data_dir, totals_by_state, "state_totals", STATE_TOTALS_TABLE)
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # Final results of the streaming jobs in DuckDB SQL over the input tables.
 
 CONFORMED_ROWS_SQL = """

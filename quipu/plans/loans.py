@@ -114,7 +114,7 @@ def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over ``loan_seed`` and ``loan_stream``.
 
 LOAN_SEED_ROWS_SQL = "SELECT * FROM loan_seed"

@@ -214,7 +214,7 @@ def customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over the ``src_`` tables.
 
 _PER_ORDER = """per_order AS (

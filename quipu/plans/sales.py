@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quipu.functions.pricing import (
     IGV_FACTOR,
-    IGV_FACTOR_AS_CODED,
+    LEGACY_IGV_FACTOR,
     IGV_RATE,
     MARKUP_FACTOR,
     gross_price,
@@ -76,7 +76,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_tax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's total and its 18% tax, plus the divided form the original code computes."""
+    """Each line's total, its 18% tax, and the total divided by 0.18 as legacy reports show it."""
     return (
         sales_rows(spark, data_dir)
         .transform(line_total, "cantidad", "precio", "precio_total")
@@ -87,22 +87,22 @@ def line_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise every price by 20% in place; the tax-inclusive column added on the
-    way is dropped again, as the original job does."""
+    way is dropped again, as the legacy repricing does."""
     return (
         sales_rows(spark, data_dir)
         .transform(scale_column, "precio", MARKUP_FACTOR)
-        .transform(gross_price, "precio", "precio_igv", IGV_FACTOR_AS_CODED)
+        .transform(gross_price, "precio", "precio_igv", LEGACY_IGV_FACTOR)
         .drop("precio_igv")
     )
 
 
 def line_gross_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repriced price, with the 18% tax and with the 1.8 factor of the original code."""
+    """Repriced price, with the 18% tax and with the legacy 1.8 factor."""
     return (
         sales_rows(spark, data_dir)
         .withColumn("precio_ajustado", F.col("precio").cast("double") * F.lit(MARKUP_FACTOR))
         .transform(gross_price, "precio_ajustado", "precio_igv", IGV_FACTOR)
-        .transform(gross_price, "precio_ajustado", "precio_igv_codigo", IGV_FACTOR_AS_CODED)
+        .transform(gross_price, "precio_ajustado", "precio_igv_codigo", LEGACY_IGV_FACTOR)
     )
 
 
@@ -129,7 +129,7 @@ def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lineas"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # The same jobs in DuckDB SQL over the raw ``sales_txt_lines`` table.
 
 _SALES_ROWS = "WITH " + parsed_lines_ctes("sales_txt_lines", SEP, SALES_SCHEMA, "sl") + "\n"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quipu.sources.catalog import save_table
 from quipu.sources.jdbc import JdbcConnection, SecretStore
-from quipu.sources.snapshot import ParquetTables, TableSource, require_tables
+from quipu.sources.snapshot import JdbcTables, ParquetTables, TableSource, require_tables
 
 SOURCE_TABLES = ("region", "territories", "employees", "customers", "suppliers", "orders", "order_details")
 TARGET_DATABASE = "quipu_pedidos"
@@ -96,6 +96,17 @@ def read_with_secret(
     return source_for_password(password).read(spark, table)
 
 
+def ingest_jdbc_tables(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    tables: Sequence[str],
+    database: str = TARGET_DATABASE,
+    store: SecretStore | None = None,
+) -> DataFrame:
+    """Snapshot each table of a JDBC database into ``<database>.<table>``."""
+    return snapshot_copy(spark, JdbcTables(conn, tuple(tables), store), database)
+
+
 # ------------------------------------------------------------ snapshot jobs
 
 
@@ -116,7 +127,7 @@ def read_partitioned_job(spark: SparkSession, data_dir: str, parts: int = 8) ->
     return read_partitioned(spark, source, "orders", "order_id", lower, upper, parts)
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # What the snapshot jobs return, in DuckDB SQL over the ``src_`` tables.
 
 SNAPSHOT_COPY_SQL = "\nUNION ALL\n".join(

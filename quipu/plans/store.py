@@ -143,7 +143,7 @@ def upper_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales as distributed row objects and back, with their own schema."""
     sales = store_sales(spark, data_dir)
-    return from_rdd(spark, to_rdd(sales), sales.schema)
+    return from_rdd(spark, to_rdd(sales), sales.schema, verify=False)
 
 
 # A sale loaded more than this long after it happened counts as late.
@@ -188,7 +188,7 @@ def resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over the ``store_sales`` table.
 
 STORE_SALES_SQL = "SELECT * FROM store_sales"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quipu.functions.pricing import stamp_origin
 from quipu.session import ensure_database, path_exists, quote_name
 
 
@@ -98,3 +99,9 @@ def create_table_as(
     else:
         spark.sql(f"CREATE TABLE {target} USING {fmt} AS {query}")
     return spark.read.table(name)
+
+
+def ingest_parquet(spark: SparkSession, path: str, name: str, origin: str = "batch") -> DataFrame:
+    """Load Parquet files, stamp every row with ``type`` = ``origin`` and one
+    load ``timestamp``, and replace the table ``name`` with them."""
+    return save_table(stamp_origin(scan_parquet(spark, path), origin), name)

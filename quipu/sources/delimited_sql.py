@@ -1,6 +1,6 @@
 """The delimited-line parse written as standard SQL (DuckDB dialect).
 
-Reference SQL for the parsing jobs builds on this: it restates the rules of
+Equivalent SQL for the parsing jobs builds on this: it restates the rules of
 ``quipu.sources.delimited`` declaratively, so tests can compare the Spark
 parse with an independent engine.
 """

@@ -59,8 +59,17 @@ def to_rdd(df: DataFrame) -> RDD[Row]:
     return df.rdd
 
 
-def from_rdd(spark: SparkSession, rdd: RDD, schema: StructType | Sequence[str] | None = None) -> DataFrame:
-    """A table from distributed tuples or rows, with default, given or declared names/types."""
+def from_rdd(
+    spark: SparkSession,
+    rdd: RDD,
+    schema: StructType | Sequence[str] | None = None,
+    verify: bool = True,
+) -> DataFrame:
+    """A table from distributed tuples or rows, with default, given or declared names/types.
+
+    ``verify=False`` skips the per-row type check, for rows known to fit the
+    schema (such as rows taken from a table with that very schema).
+    """
     if schema is None:
         return rdd.toDF()
-    return spark.createDataFrame(rdd, schema)
+    return spark.createDataFrame(rdd, schema, verifySchema=verify)

@@ -38,3 +38,17 @@ def test_query_files_by_path(spark, tmp_path):
     path = str(tmp_path / "odd name's.parquet")
     spark.range(3).write.parquet(path)
     assert scan_path_sql(spark, path).count() == 3
+
+
+def test_ingest_parquet_stamps_and_replaces(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quipu.sources.catalog import ingest_parquet
+
+    path = str(tmp_path / "in.parquet")
+    spark.range(4).write.parquet(path)
+    ingest_parquet(spark, path, "quipu_test.ingesta", "batch")
+    out = ingest_parquet(spark, path, "quipu_test.ingesta", "batch")
+    assert out.count() == 4
+    row = out.agg(F.countDistinct("timestamp"), F.min("type")).first()
+    assert row[0] == 1 and row[1] == "batch"

@@ -1,4 +1,4 @@
-"""Credit jobs against their reference SQL, on regular and odd data."""
+"""Credit jobs against equivalent SQL, on regular and odd data."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_equivalent_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir)
 
 

@@ -1,4 +1,4 @@
-"""The default model: fit on odd ids, judged on the held-out even ids."""
+"""The default model: fit on odd ids, measured on the held-out even ids."""
 
 from __future__ import annotations
 

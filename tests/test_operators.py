@@ -107,7 +107,7 @@ def test_reprice_and_gross_both_factors(spark):
     repriced = pricing.scale_column(df, "precio")
     assert repriced.columns == ["k", "precio"] and repriced.first().precio == pytest.approx(120.0)
     g = repriced.transform(pricing.gross_price, "precio", "igv").transform(
-        pricing.gross_price, "precio", "igv_codigo", pricing.IGV_FACTOR_AS_CODED
+        pricing.gross_price, "precio", "igv_codigo", pricing.LEGACY_IGV_FACTOR
     ).first()
     assert g.igv == pytest.approx(141.6) and g.igv_codigo == pytest.approx(216.0)
 
