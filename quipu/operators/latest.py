@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipu.session import ensure_checkpoint_dir
-from quipu.sources.catalog import save_table, table_exists
+from quipu.session import path_exists, quote_name
+from quipu.sources.catalog import default_location, save_table, table_exists
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -37,18 +37,32 @@ def merge_latest(
 
     A newer row replaces the stored one; older or equal rows change nothing,
     so rerunning a load is harmless.  ``reset`` starts the table from ``df``
-    alone.  The merged rows are checkpointed under ``spark.checkpoint.dir``
-    before the table is replaced, because a table cannot be overwritten while
-    the same query still reads it.
+    alone.
+
+    The stored table is the only copy of earlier loads, so it is never
+    overwritten in place: the merged rows are written in full to
+    ``<table>__next`` while the stored table stays intact, then the new table
+    takes the old one's name.  A run interrupted between those two steps is
+    finished by the next run before it merges.
     """
     spark = df.sparkSession
-    stored_exists = table_exists(spark, table) and not reset
+    staged = f"{table}__next"
+    if not table_exists(spark, table) and table_exists(spark, staged):
+        spark.sql(f"ALTER TABLE {quote_name(staged)} RENAME TO {quote_name(table)}")
+    location = default_location(spark, table)
+    # Files of the table left by an earlier session whose catalog is gone.
+    orphaned = not table_exists(spark, table) and location is not None and path_exists(spark, location)
     incoming = df
-    if stored_exists:
-        stored = spark.read.table(table).select(*df.columns)
-        incoming = stored.unionByName(df)
-    merged = latest_per_key(incoming, key, order)
-    if stored_exists:
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    return save_table(merged, table)
+    if not reset and table_exists(spark, table):
+        incoming = spark.read.table(table).select(*df.columns).unionByName(df)
+    elif not reset and orphaned:
+        incoming = spark.read.parquet(location).select(*df.columns).unionByName(df)
+    save_table(latest_per_key(incoming, key, order), staged)
+    if orphaned:
+        # The old files still occupy the table's place: copy the merged rows
+        # over them (the merged rows stay safe in the staged table meanwhile).
+        return save_table(spark.read.table(staged), table)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+    spark.sql(f"ALTER TABLE {quote_name(staged)} RENAME TO {quote_name(table)}")
+    spark.catalog.refreshTable(table)
+    return spark.read.table(table)

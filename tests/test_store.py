@@ -84,3 +84,32 @@ def test_upsert_in_batches_equals_one_load(spark):
 )
 def test_quality_reports(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_interrupted_swap_is_finished_by_the_next_run(spark):
+    from quipu.operators.latest import merge_latest
+
+    table = "quipu_retail.ventas_swap"
+    whole = sorted(store.latest_sales(spark, ODD).collect())
+    merge_latest(store.store_sales(spark, ODD), table, "venta_id", store.SALE_VERSION_ORDER, reset=True)
+    # Simulate a run stopped after writing the merged rows but before the swap.
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__next")
+    assert not spark.catalog.tableExists(table)
+    store.upsert_sales(store.store_sales(spark, ODD).limit(50), table)
+    assert sorted(spark.read.table(table).collect()) == whole
+
+
+def test_upsert_over_files_of_an_earlier_session(spark):
+    from quipu.operators.latest import latest_per_key, merge_latest
+    from quipu.sources.catalog import default_location
+
+    table = "quipu_retail.ventas_huerfanas"
+    spark.sql("CREATE DATABASE IF NOT EXISTS quipu_retail")
+    sales = store.store_sales(spark, ODD)
+    whole = sorted(store.latest_sales(spark, ODD).collect())
+    cut = sales.agg(F.percentile_approx("cargado_en", 0.5)).first()[0]
+    # Files of the table as an earlier session left them, unknown to this catalog.
+    early = latest_per_key(sales.where(F.col("cargado_en") < cut), "venta_id", store.SALE_VERSION_ORDER)
+    early.write.parquet(default_location(spark, table))
+    merge_latest(sales.where(F.col("cargado_en") >= cut), table, "venta_id", store.SALE_VERSION_ORDER)
+    assert sorted(spark.read.table(table).collect()) == whole
