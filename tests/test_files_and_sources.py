@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,59 @@ def test_read_with_secret_fails_clearly_when_missing(spark, tmp_path):
         source_db.read_with_secret(
             spark, lambda pw: source_db.snapshot_source(ODD), conn, "customers", SecretStore(root=str(tmp_path))
         )
+
+
+def _write_made_up_files(folder):
+    """Made-up sales files for the test: header, CRLF endings, quotes, junk."""
+    files = {
+        "a.txt": "CODIGO,PRODUCTO,CLIENTE,CANTIDAD,PRECIO\r\n"
+        + "".join(f"{i},Pan {i},Ana,{i % 7},{i}.50\r\n" for i in range(1, 300))
+        + '7,"Leche, caja",Luis,2,3.10\r\n\r\n8,Yogur,Rosa,dos,1O\n',
+        "b.txt": "codigo,producto,cliente,cantidad,precio,\n1,Arroz,Juan,1,2.00\n,,,,\n",
+    }
+    for name, text in files.items():
+        (folder / name).write_text(text, encoding="utf-8", newline="")
+    return files
+
+
+def test_scan_lines_numbers_lines_across_splits(spark, tmp_path):
+    from quipu.sources.files import scan_lines
+
+    files = _write_made_up_files(tmp_path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in scan_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = {}
+    for name, text in files.items():
+        for i, line in enumerate(text.split("\n")[:-1], start=1):
+            expected[(name, i)] = line
+    assert got == expected
+
+
+def test_read_delimited_matches_parsing_lines(spark, tmp_path):
+    from quipu.sources.delimited import SALES_SCHEMA, parse_lines
+    from quipu.sources.files import read_delimited
+
+    files = _write_made_up_files(tmp_path)
+    rows = [
+        (name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n")[:-1], start=1)
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    expected = Counter(tuple(r)[1:] for r in parse_lines(lines, SALES_SCHEMA, ",").collect())
+    got = Counter(tuple(r)[1:] for r in read_delimited(spark, str(tmp_path), SALES_SCHEMA, ",").collect())
+    assert got == expected
+    parsed = {r.line_no: r for r in parse_lines(lines, SALES_SCHEMA, ",").where("file_name = 'a.txt'").collect()}
+    assert parsed[301].producto == "Leche, caja" and parsed[301].precio == pytest.approx(3.1)
+    assert parsed[303].cantidad is None and parsed[303].precio is None
+
+
+def test_scan_csv_binds_by_position(spark, tmp_path):
+    from quipu.sources.delimited import SALES_SCHEMA
+    from quipu.sources.files import scan_csv
+
+    (tmp_path / "c.txt").write_text("X,Y,Z,W,V\n5,Sal,Eva,2,1.25\n", encoding="utf-8")
+    row = scan_csv(spark, str(tmp_path / "c.txt"), SALES_SCHEMA).first()
+    assert (row.codigo, row.producto, row.cliente, row.cantidad) == (5, "Sal", "Eva", 2.0)
