@@ -8,7 +8,7 @@ batch so streams can append to it exactly once (see ``quipu.streaming``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.functions.draws import LOAN_STATES
@@ -114,6 +114,62 @@ def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Smallest bucket of sequence numbers in the lateness scan.
+MIN_LATENESS_BUCKET = 1024
+
+
+def lateness_bucket(records: int) -> int:
+    """About the square root of ``records`` (a power of two, at least 1024), so
+    that a bucket and the table of bucket maxima are both about that size."""
+    size = MIN_LATENESS_BUCKET
+    while size * size < records:
+        size *= 2
+    return size
+
+
+def stream_lateness(spark: SparkSession, data_dir: str, bucket: int | None = None) -> DataFrame:
+    """Per writer: records, records stamped earlier than a record with a smaller
+    sequence number (late), their share, and the largest such gap in seconds.
+
+    Needs, for every record, the latest stamp among the writer's earlier
+    records: a running maximum over the whole sequence.  It is computed in two
+    levels so no task holds more than one bucket of records: a running
+    maximum within buckets of ``bucket`` consecutive sequence numbers (by
+    default about the square root of the record count), and a running maximum
+    over the per-bucket maxima (one row per bucket).
+    Redelivered copies are dropped first, with a map-side combine.
+    """
+    stream = read_input(spark, data_dir, "loan_stream")
+    if bucket is None:
+        bucket = lateness_bucket(stream.count())
+    records = (
+        stream.select("type", "value", "timestamp")
+        .dropDuplicates(["type", "value"])
+        .withColumn("_bucket", F.floor(F.col("value") / F.lit(bucket)))
+    )
+    within = Window.partitionBy("type", "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = records.withColumn("_before_in_bucket", F.max("timestamp").over(within))
+    per_bucket = records.groupBy("type", "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
+    earlier = Window.partitionBy("type").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("type", "_bucket", F.max("_bucket_max").over(earlier).alias("_before_buckets"))
+    before = F.greatest("_before_in_bucket", "_before_buckets")
+    gap = F.expr("timestampdiff(MICROSECOND, timestamp, _before)").cast("double") / F.lit(1_000_000.0)
+    flagged = (
+        scanned.join(prefix, ["type", "_bucket"])
+        .withColumn("_before", before)
+        .withColumn("_late", F.col("timestamp") < F.col("_before"))
+    )
+    return (
+        flagged.groupBy("type")
+        .agg(
+            F.count(F.lit(1)).alias("registros"),
+            F.sum(F.coalesce(F.col("_late"), F.lit(False)).cast("long")).alias("tardios"),
+            F.max(F.when(F.col("_late"), gap)).alias("max_retraso_seg"),
+        )
+        .withColumn("proporcion_tardios", F.col("tardios").cast("double") / F.col("registros"))
+    )
+
+
 # ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over ``loan_seed`` and ``loan_stream``.
 
@@ -140,3 +196,14 @@ TOTAL_FUNDED_SQL = "SELECT sum(funded_amnt)::BIGINT AS total FROM loan_seed"
 REPLAYED_ROWS_SQL = """
 SELECT type, value, count(*) AS deliveries FROM loan_stream
 GROUP BY type, value HAVING count(*) >= 2"""
+
+STREAM_LATENESS_SQL = """
+WITH r AS (SELECT DISTINCT ON (type, value) type, value, "timestamp" FROM loan_stream),
+b AS (SELECT *, max("timestamp") OVER (PARTITION BY type ORDER BY value
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM r)
+SELECT type, count(*) AS registros,
+       count(*) FILTER (WHERE "timestamp" < before) AS tardios,
+       max((epoch_us(before) - epoch_us("timestamp")) / 1000000.0) FILTER (WHERE "timestamp" < before)
+         AS max_retraso_seg,
+       (count(*) FILTER (WHERE "timestamp" < before))::DOUBLE / count(*) AS proporcion_tardios
+FROM b GROUP BY type"""

@@ -51,3 +51,14 @@ def test_amount_quantiles_rank_error(spark, data_dir):
             assert v in values
             assert sum(1 for x in values if x < v) <= q * n + 0.01 * n
             assert sum(1 for x in values if x <= v) >= q * n - 0.01 * n
+
+
+@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+@pytest.mark.parametrize("bucket", [7, None])
+def test_stream_lateness_matches_a_single_scan(spark, data_dir, bucket):
+    assert_same_rows(loans.stream_lateness(spark, data_dir, bucket), loans.STREAM_LATENESS_SQL, data_dir)
+
+
+def test_lateness_bucket_grows_with_the_square_root():
+    assert loans.lateness_bucket(10) == 1024
+    assert loans.lateness_bucket(10**12) == 2**20
