@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.plans.credit import credit_rows
@@ -65,8 +65,9 @@ def default_pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``p_default`` for every customer row with an ID, fit on odd-ID labelled rows."""
+def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row with an ID, with ``label`` and ``p_default``, the
+    model fit on the odd-ID labelled rows."""
     rows = feature_frame(credit_rows(spark, data_dir).where(F.col("ID").isNotNull()))
     training = rows.where(F.col("label").isNotNull() & (F.col("ID") % 2 == 1))
     # The fit passes over the training rows several times (indexing, medians,
@@ -77,9 +78,55 @@ def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         training.unpersist()
     scored = model.transform(rows)
-    return scored.select(
-        "file_name",
-        "line_no",
-        "ID",
-        vector_to_array(F.col("probability"))[1].alias("p_default"),
+    return scored.withColumn("p_default", vector_to_array(F.col("probability"))[1])
+
+
+def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``p_default`` for every customer row with an ID, fit on odd-ID labelled rows."""
+    return scored_rows(spark, data_dir).select("file_name", "line_no", "ID", "p_default")
+
+
+# Score bins used to measure ranking quality per segment.
+AUC_BINS = 10000
+
+
+def model_quality_by_segment(
+    spark: SparkSession, data_dir: str, segment: str = "NIVEL_EDUCATIVO", bins: int = AUC_BINS
+) -> DataFrame:
+    """Held-out quality of the learned probability of default per segment.
+
+    Over labelled rows with even ID (not used for fitting): customers,
+    defaults, observed default rate, mean ``p_default`` and the area under
+    the ROC curve.  The area is computed from counts of goods and bads per
+    segment and score bin (``bins`` equal bins of [0, 1], ties within a bin
+    counting half): each bad in a bin outranks the goods in lower bins.  The
+    counts combine on every task, and the running sum runs over at most
+    ``bins`` rows per segment, however many customers a segment holds.
+    """
+    held_out = scored_rows(spark, data_dir).where(F.col("label").isNotNull() & (F.col("ID") % 2 == 0))
+    score_bin = F.least(F.floor(F.col("p_default") * bins), F.lit(bins - 1)).cast("int")
+    per_bin = held_out.groupBy(segment, score_bin.alias("_bin")).agg(
+        F.sum("label").alias("_bad"),
+        F.sum(F.lit(1.0) - F.col("label")).alias("_good"),
+        F.sum("p_default").alias("_p"),
+    )
+    below = Window.partitionBy(segment).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_bin.withColumn(
+        "_wins", F.col("_bad") * (F.coalesce(F.sum("_good").over(below), F.lit(0.0)) + F.col("_good") * 0.5)
+    )
+    out = ranked.groupBy(segment).agg(
+        F.sum(F.col("_bad") + F.col("_good")).cast("long").alias("clientes"),
+        F.sum("_bad").cast("long").alias("defaults"),
+        F.sum("_p").alias("_p"),
+        F.sum("_good").alias("_goods"),
+        F.sum("_wins").alias("_wins"),
+    )
+    both = (F.col("defaults") > 0) & (F.col("_goods") > 0)
+    return out.select(
+        segment,
+        "clientes",
+        "defaults",
+        (F.col("defaults") / F.col("clientes")).alias("tasa_default"),
+        (F.col("_p") / F.col("clientes")).alias("p_media"),
+        F.when(both, F.col("_wins") / (F.col("defaults") * F.col("_goods"))).alias("auc"),
     )

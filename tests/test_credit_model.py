@@ -25,3 +25,37 @@ def test_held_out_quality(spark, data_dir):
     stats = held_out.agg(F.avg("p_default"), F.avg("label")).first()
     assert auc >= 0.62, auc
     assert abs(stats[0] - stats[1]) <= 0.03, stats
+
+
+def _exact_auc(scores_labels):
+    """Probability that a bad outranks a good, ties half (brute force)."""
+    bads = [s for s, y in scores_labels if y == 1.0]
+    goods = [s for s, y in scores_labels if y == 0.0]
+    if not bads or not goods:
+        return None
+    wins = sum((b > g) + 0.5 * (b == g) for b in bads for g in goods)
+    return wins / (len(bads) * len(goods))
+
+
+def test_quality_by_segment_matches_brute_force(spark):
+    held_out = (
+        credit_model.scored_rows(spark, ODD)
+        .where(F.col("label").isNotNull() & (F.col("ID") % 2 == 0))
+        .select("NIVEL_EDUCATIVO", "p_default", "label")
+        .collect()
+    )
+    groups = {}
+    for r in held_out:
+        groups.setdefault(r.NIVEL_EDUCATIVO, []).append((r.p_default, r.label))
+    out = {r.NIVEL_EDUCATIVO: r for r in credit_model.model_quality_by_segment(spark, ODD).collect()}
+    assert set(out) == set(groups)
+    for level, pairs in groups.items():
+        row = out[level]
+        assert row.clientes == len(pairs)
+        assert row.defaults == sum(1 for _, y in pairs if y == 1.0)
+        assert row.p_media == pytest.approx(sum(p for p, _ in pairs) / len(pairs))
+        exact = _exact_auc(pairs)
+        if exact is None:
+            assert row.auc is None
+        else:
+            assert row.auc == pytest.approx(exact, abs=2e-3)
