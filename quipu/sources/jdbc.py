@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +107,19 @@ def scan_jdbc(
     return spark.read.format("jdbc").options(**conn.options(store)).option("dbtable", table).load()
 
 
+def scan_jdbc_secret(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    table: str,
+    scope: str,
+    key: str,
+    store: SecretStore | None = None,
+) -> DataFrame:
+    """One source table, with the password looked up now under ``scope``/``key``."""
+    with_secret = replace(conn, password=None, secret_scope=scope, secret_key=key)
+    return scan_jdbc(spark, with_secret, table, store)
+
+
 def scan_jdbc_partitioned(
     spark: SparkSession,
     conn: JdbcConnection,

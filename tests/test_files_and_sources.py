@@ -147,3 +147,12 @@ def test_scan_csv_binds_by_position(spark, tmp_path):
     (tmp_path / "c.txt").write_text("X,Y,Z,W,V\n5,Sal,Eva,2,1.25\n", encoding="utf-8")
     row = scan_csv(spark, str(tmp_path / "c.txt"), SALES_SCHEMA).first()
     assert (row.codigo, row.producto, row.cliente, row.cantidad) == (5, "Sal", "Eva", 2.0)
+
+
+def test_secret_read_fails_before_touching_the_database(spark, tmp_path):
+    from quipu.sources.jdbc import scan_jdbc_secret
+
+    # Made-up connection details for the test; no database is contacted.
+    conn = JdbcConnection("org.postgresql.Driver", "jdbc:postgresql://db.invalid/x", "lector")
+    with pytest.raises(SecretNotFound, match="clave"):
+        scan_jdbc_secret(spark, conn, "orders", "pedidos", "clave", SecretStore(root=str(tmp_path)))
