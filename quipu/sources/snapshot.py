@@ -7,6 +7,7 @@ same tables from a folder of Parquet snapshots (``<prefix><table>.parquet``).
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,22 @@ from quipu.sources.jdbc import (
 )
 
 
-class TableSource:
+class TableSource(ABC):
     """What jobs need from a relational source."""
 
+    @abstractmethod
     def names(self) -> list[str]:
-        raise NotImplementedError
+        """The tables the source offers."""
 
+    @abstractmethod
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        raise NotImplementedError
+        """One whole table."""
 
+    @abstractmethod
     def read_ranges(
         self, spark: SparkSession, table: str, column: str, lower: int, upper: int, parts: int
     ) -> DataFrame:
-        raise NotImplementedError
+        """One whole table, read in ``parts`` parallel ranges of ``column``."""
 
 
 @dataclass(frozen=True)

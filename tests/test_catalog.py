@@ -52,3 +52,11 @@ def test_ingest_parquet_stamps_and_replaces(spark, tmp_path):
     assert out.count() == 4
     row = out.agg(F.countDistinct("timestamp"), F.min("type")).first()
     assert row[0] == 1 and row[1] == "batch"
+
+
+def test_command_line_runs_a_job_and_saves_it(spark):
+    from quipu.__main__ import main
+    from tests.conftest import SMALL
+
+    assert main(["credit.row_count", SMALL, "--save", "quipu_test.conteo"]) == 0
+    assert spark.read.table("quipu_test.conteo").first().total > 0
