@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quipu.session import path_exists, quote_name
-from quipu.sources.catalog import default_location, save_table, table_exists
+from quipu.sources.catalog import default_location, is_managed, save_table, table_exists
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -58,9 +58,11 @@ def merge_latest(
     elif not reset and orphaned:
         incoming = spark.read.parquet(location).select(*df.columns).unionByName(df)
     save_table(latest_per_key(incoming, key, order), staged)
-    if orphaned:
-        # The old files still occupy the table's place: copy the merged rows
-        # over them (the merged rows stay safe in the staged table meanwhile).
+    if not (table_exists(spark, table) and is_managed(spark, table)) and (
+        orphaned or table_exists(spark, table)
+    ):
+        # The stored files occupy a folder the catalog does not own: copy the
+        # merged rows over them (they stay safe in the staged table meanwhile).
         return save_table(spark.read.table(staged), table)
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
     spark.sql(f"ALTER TABLE {quote_name(staged)} RENAME TO {quote_name(table)}")

@@ -33,6 +33,18 @@ def _database_of(name: str) -> str | None:
     return parts[-2] if len(parts) >= 2 else None
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The storage folder of a catalog table."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"].rstrip("/")
+    raise ValueError(f"table {name} has no location")
+
+
+def is_managed(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(name).tableType == "MANAGED"
+
+
 def save_table(
     df: DataFrame,
     name: str,
@@ -41,11 +53,11 @@ def save_table(
 ) -> DataFrame:
     """Create or fully replace the table ``name`` with the rows of ``df``.
 
-    The database is created when missing.  When the catalog no longer knows a
-    table whose files are still at its default location (a catalog that does
-    not outlive the session), the table is re-registered at that location and
-    replaced there.  ``df`` must not read ``name`` itself; replace such a
-    table through :func:`replace_table_from_self`.  Returns the saved table.
+    The database is created when missing.  A table registered over a given
+    folder keeps that folder.  When the catalog no longer knows a table whose
+    files are still at its default location (a catalog that does not outlive
+    the session), the table is registered at that location and replaced
+    there.  ``df`` must not read ``name`` itself.  Returns the saved table.
     """
     spark = df.sparkSession
     database = _database_of(name)
@@ -54,7 +66,10 @@ def save_table(
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if not table_exists(spark, name):
+    if table_exists(spark, name):
+        if not is_managed(spark, name):
+            writer = writer.option("path", table_location(spark, name))
+    else:
         location = default_location(spark, name)
         if location and path_exists(spark, location):
             writer = writer.option("path", location)
@@ -69,10 +84,13 @@ def default_location(spark: SparkSession, name: str) -> str | None:
     table = name.split(".")[-1]
     if database is None:
         database = spark.catalog.currentDatabase()
-    try:
+    if spark.catalog.databaseExists(database):
         db_uri = spark.catalog.getDatabase(database).locationUri
-    except Exception:
-        return None
+    else:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            return None
+        db_uri = f"{warehouse.rstrip('/')}/{database.lower()}.db"
     return f"{db_uri.rstrip('/')}/{table.lower()}"
 
 

@@ -39,7 +39,7 @@ from pyspark.sql.types import (
 
 from quipu.functions.pricing import stamp_origin
 from quipu.session import hadoop_fs, path_exists, quote_name
-from quipu.sources.catalog import save_table
+from quipu.sources.catalog import save_table, table_location
 
 LOAN_TABLE = "quipu_loans.prestamos"
 SEED_WRITER = "batch"
@@ -64,15 +64,6 @@ STORED_SCHEMA = (
 )
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The storage folder of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").collect()
-    for row in rows:
-        if row["col_name"] == "Location":
-            return row["data_type"].rstrip("/")
-    raise ValueError(f"table {table} has no location")
-
-
 def loan_rows(spark: SparkSession, table: str = LOAN_TABLE) -> DataFrame:
     """The loan table's rows, without the writer and batch columns."""
     spark.catalog.refreshTable(table)

@@ -60,3 +60,12 @@ def test_command_line_runs_a_job_and_saves_it(spark):
 
     assert main(["credit.row_count", SMALL, "--save", "quipu_test.conteo"]) == 0
     assert spark.read.table("quipu_test.conteo").first().total > 0
+
+
+def test_repeated_saves_after_taking_over_old_files(spark):
+    name = "quipu_test.restos_repetidos"
+    spark.sql("CREATE DATABASE IF NOT EXISTS quipu_test")
+    spark.range(100).write.mode("overwrite").parquet(default_location(spark, name))
+    assert save_table(spark.range(7), name).count() == 7
+    assert save_table(spark.range(3), name).count() == 3
+    assert save_table(spark.range(5).selectExpr("id", "id % 2 AS p"), name, partition_by=["p"]).count() == 5
