@@ -67,14 +67,29 @@ def stream_enrich(stream: DataFrame, key: str, origin: str | None = None, seed:
     return out
 
 
-def drop_redeliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+def drop_redeliveries(
+    stream: DataFrame,
+    keys: list[str],
+    event_time: str | None = None,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Drop rows whose ``keys`` were already delivered, in this or any earlier batch.
 
     The delivered keys live in the query's state store (partitioned by key
     hash across tasks and checkpointed with each batch), so a replayed batch
-    drops exactly what it dropped the first time.
+    drops exactly what it dropped the first time.  By default every key is
+    kept for the life of the query.  When records arrive at most
+    ``max_delay`` (for example ``"7 hours"``) behind the latest ``event_time``
+    seen and redeliveries come within that delay, pass both: keys are then
+    forgotten once the watermark passes them, bounding the state.  Records
+    later than that would be dropped as late, so use it only with such a
+    bound.
     """
-    return stream.dropDuplicates(keys)
+    if max_delay is None:
+        return stream.dropDuplicates(keys)
+    if event_time is None:
+        raise ValueError("max_delay needs the event_time column it applies to")
+    return stream.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark(keys)
 
 
 def start_writer(

@@ -146,3 +146,16 @@ def test_rate_ticks_enrich_repeatably(spark):
     assert len(rows) > 0
     assert all(2000 <= r.funded_amnt <= 4999 for r in rows)
     assert all(r.funded_amnt - 200 < r.paid_amnt <= r.funded_amnt for r in rows)
+
+
+def test_bounded_redelivery_state_gives_the_same_table(spark):
+    table = "quipu_loans.prestamos_acotados"
+    create_loan_table(spark, table)
+    arriving = loan_streams.arriving_loans(spark, ODD).where(F.col("type") == "stream B")
+    deduped = writers.drop_redeliveries(arriving, ["type", "value"], "timestamp", "7 hours")
+    writers.await_all([writers.start_writer(deduped, table, "b")])
+    expected = spark.read.parquet(f"{ODD}/loan_stream.parquet").where(F.col("type") == "stream B")
+    expected = expected.dropDuplicates(["type", "value"]).select(*LOAN_COLUMNS)
+    assert sorted(loan_rows(spark, table).collect()) == sorted(expected.collect())
+    with pytest.raises(ValueError):
+        writers.drop_redeliveries(arriving, ["type", "value"], max_delay="1 hour")
