@@ -89,7 +89,10 @@ def drop_redeliveries(
         return stream.dropDuplicates(keys)
     if event_time is None:
         raise ValueError("max_delay needs the event_time column it applies to")
-    return stream.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark(keys)
+    # Watermarks run on instants; wall-clock times are read in the session's zone.
+    instant = "_event_instant"
+    marked = stream.withColumn(instant, F.col(event_time).cast("timestamp")).withWatermark(instant, max_delay)
+    return marked.dropDuplicatesWithinWatermark(keys).drop(instant)
 
 
 def start_writer(
