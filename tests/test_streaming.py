@@ -159,3 +159,28 @@ def test_bounded_redelivery_state_gives_the_same_table(spark):
     assert sorted(loan_rows(spark, table).collect()) == sorted(expected.collect())
     with pytest.raises(ValueError):
         writers.drop_redeliveries(arriving, ["type", "value"], max_delay="1 hour")
+
+
+def test_live_counts_survive_a_restart(spark):
+    from quipu.streaming import live
+
+    loans.seed_ingest(spark, ODD)
+    table = loan_streams.LOAN_TABLE
+    result = "quipu_loans.conteo_reinicio"
+
+    def count_once():
+        aggregate = live.counts_by_origin(live.stream_loan_table(spark, table))
+        writers.await_all([live.start_live(aggregate, table, "conteo_reinicio", result)])
+        spark.catalog.refreshTable(result)
+        return {r.type: r["count"] for r in spark.read.table(result).collect()}
+
+    seed_rows = loans.loan_seed(spark, ODD).count()
+    assert count_once() == {"batch": seed_rows}
+    streams = loan_streams.writer_streams(spark, ODD)
+    writers.await_all([writers.start_writer(streams["stream_a"], table, "stream_a")])
+    after_a = count_once()
+    writers.await_all([writers.start_writer(streams["stream_b"], table, "stream_b")])
+    final = count_once()
+    _, expected = duck_rows(loan_streams.COUNTS_BY_ORIGIN_SQL, ODD)
+    assert final == dict(expected)
+    assert after_a["batch"] == seed_rows and after_a["stream A"] == final["stream A"]
