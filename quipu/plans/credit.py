@@ -116,14 +116,17 @@ def lowest_pd_single_heavy_users(
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of customer rows loaded from the credit files (repeated lines included)."""
     return count_rows(credit_rows(spark, data_dir), "total")
 
 
 def count_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows per sex code exactly as stored (NULL is one group)."""
     return group_count(credit_rows(spark, data_dir), ["SEXO"], "total")
 
 
 def mean_age_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the known ages per sex code exactly as stored."""
     return group_mean(credit_rows(spark, data_dir), ["SEXO"], "EDAD", "avg_edad")
 
 

@@ -52,6 +52,7 @@ WRITERS = {"stream_a": "stream A", "stream_b": "stream B"}
 
 
 def loan_stream_schema(spark: SparkSession, data_dir: str) -> StructType:
+    """The schema of the arriving loan records."""
     return read_input(spark, data_dir, "loan_stream").schema
 
 
@@ -89,6 +90,7 @@ def writer_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def seed_and_fan_in(spark: SparkSession, data_dir: str) -> None:
+    """Seed the loan table from the snapshot, then run both writers to the end of their input."""
     seed_loan_table(spark, loan_seed(spark, data_dir), LOAN_TABLE)
     await_all(fan_in(writer_streams(spark, data_dir), LOAN_TABLE))
 

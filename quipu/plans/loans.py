@@ -27,6 +27,7 @@ def loan_seed_path(data_dir: str) -> str:
 
 
 def loan_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan snapshot as delivered."""
     return read_input(spark, data_dir, "loan_seed")
 
 

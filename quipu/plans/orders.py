@@ -186,6 +186,7 @@ def employees_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions with their columns renamed by position to id and name."""
     return rename_columns(_src(spark, data_dir, "region"), ["id", "name"])
 
 

@@ -36,6 +36,7 @@ SEP = ","
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The physical lines of the sales files."""
     return read_input(spark, data_dir, "sales_txt_lines")
 
 

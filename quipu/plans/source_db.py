@@ -111,10 +111,12 @@ def ingest_jdbc_tables(
 
 
 def snapshot_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every table of the order-database snapshots into the target database."""
     return snapshot_copy(spark, snapshot_source(data_dir))
 
 
 def read_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open every order-database table and report its columns and rows."""
     return tables_summary(read_tables(spark, snapshot_source(data_dir), list(SOURCE_TABLES)))
 
 

@@ -25,6 +25,7 @@ LATEST_TABLE = "quipu_retail.ventas_vigentes"
 
 
 def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store sales as loaded (one row per sale and load)."""
     return read_input(spark, data_dir, "store_sales")
 
 
@@ -90,6 +91,7 @@ def by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per gender code exactly as recorded (empty and NULL are groups)."""
     return group_count(store_sales(spark, data_dir), ["genero"], "total")
 
 
@@ -125,10 +127,12 @@ def first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest sale price (NULL when no price is known)."""
     return max_value(store_sales(spark, data_dir), "precio_de_venta", "maximo")
 
 
 def any_five(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any five sales, for a quick look at the table."""
     return limit_rows(store_sales(spark, data_dir), 5)
 
 
