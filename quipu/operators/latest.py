@@ -1,23 +1,38 @@
 """Keeping the latest version of each keyed row, and merging new loads into a table.
 
-The latest row per key is found with one hash aggregate: ``max`` over a struct
+The latest row per key is found with one aggregate: ``max`` over a struct
 whose leading fields are the ordering (load time, then tie-breakers) and whose
 remaining fields are the other columns.  Struct ordering puts NULL fields
 lowest, so a NULL tie-breaker never wins.  The aggregate runs partially on
 every task before the shuffle, so a key repeated many times costs one row per
 task, and the result does not depend on input order or batching: merging a
 table with any subset of its own rows leaves it unchanged.
+
+Two ways to merge a load into a stored table:
+
+* ``merge_latest`` rewrites the whole table (written beside the stored one,
+  then swapped in by name), for keys with no useful order;
+* ``merge_latest_by_range`` keeps the table partitioned by ranges of a
+  growing key (such as sale ids) and rewrites only the ranges a load
+  touches, so the cost of a load follows the load, not the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipu.session import path_exists, quote_name
-from quipu.sources.catalog import default_location, is_managed, save_table, table_exists
+from quipu.sources.catalog import (
+    adopt_table,
+    default_location,
+    is_managed,
+    save_table,
+    table_exists,
+    table_location,
+)
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -68,3 +83,78 @@ def merge_latest(
     spark.sql(f"ALTER TABLE {quote_name(staged)} RENAME TO {quote_name(table)}")
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
+
+
+RANGE_COLUMN = "rango_clave"
+APPLIED_PROPERTY = "quipu.ranges_applied"
+
+
+def key_range(key: str, width: int) -> Column:
+    """The range number of ``key``: keys ``[n * width, (n + 1) * width)`` share ``n``."""
+    return F.floor(F.col(key) / F.lit(width)).cast("long")
+
+
+def merge_latest_by_range(
+    df: DataFrame,
+    table: str,
+    key: str,
+    order: Sequence[str],
+    width: int,
+    reset: bool = False,
+) -> DataFrame:
+    """Upsert ``df`` into ``table``, rewriting only the key ranges it touches.
+
+    The table is partitioned by ``rango_clave`` = ``floor(key / width)``.  A
+    load's ranges are found with a semi-join on that column, so the scan of
+    the stored table is pruned to those partitions at run time (dynamic
+    partition pruning).  Their merged rows are written in full to
+    ``<table>__rangos`` and then replace exactly those partitions (dynamic
+    partition overwrite); the staging table is then marked as applied.  A run
+    stopped before that mark is finished by the next run, which applies the
+    same staged ranges again (the replacement is idempotent).  Returns the
+    table without the range column.
+    """
+    spark = df.sparkSession
+    staged = f"{table}__rangos"
+    if table_exists(spark, staged) and not _applied(spark, staged) and table_exists(spark, table):
+        _apply_ranges(spark, staged, table)
+    ranged = df.withColumn(RANGE_COLUMN, key_range(key, width))
+    if not reset and not table_exists(spark, table):
+        adopt_table(spark, table)
+    if reset or not table_exists(spark, table):
+        save_table(latest_per_key(ranged, key, order), table, partition_by=[RANGE_COLUMN])
+    else:
+        partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        if partitions != [RANGE_COLUMN]:
+            raise ValueError(f"table {table} is not partitioned by {RANGE_COLUMN}; load it with reset=True")
+        touched = ranged.select(RANGE_COLUMN).distinct()
+        stored = spark.read.table(table).select(*ranged.columns).join(touched, RANGE_COLUMN, "left_semi")
+        merged = latest_per_key(stored.unionByName(ranged), key, order)
+        save_table(merged, staged, partition_by=[RANGE_COLUMN])
+        _apply_ranges(spark, staged, table)
+    spark.catalog.refreshTable(table)
+    return spark.read.table(table).drop(RANGE_COLUMN)
+
+
+def _applied(spark, staged: str) -> bool:
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(staged)}").collect()}
+    return props.get(APPLIED_PROPERTY) == "true"
+
+
+def _apply_ranges(spark, staged: str, table: str) -> None:
+    """Replace the table's partitions present in ``staged``, and only those.
+
+    Written by path into the table's folder, where the dynamic overwrite mode
+    given as a write option applies (catalog inserts would ignore it), then
+    new partitions are registered.
+    """
+    (
+        spark.read.table(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RANGE_COLUMN)
+        .parquet(table_location(spark, table))
+    )
+    spark.sql(f"ALTER TABLE {quote_name(table)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    spark.sql(f"ALTER TABLE {quote_name(staged)} SET TBLPROPERTIES ('{APPLIED_PROPERTY}' = 'true')")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quipu.functions.pricing import SOLES_PER_DOLLAR, convert_currency
 from quipu.functions.udf import map_rows, unicode_upper
-from quipu.operators.latest import merge_latest
+from quipu.operators.latest import merge_latest_by_range
 from quipu.operators.ranking import top_k
 from quipu.operators.relational import first_row, group_count, limit_rows, max_value
 from quipu.operators.sketches import approx_distinct
@@ -51,17 +51,24 @@ def save_and_read_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALE_VERSION_ORDER = ["cargado_en", "precio_de_venta"]
 
+# Sale ids per partition of the current-sales table: sale ids grow over time,
+# so a day's load touches few ranges (plus those of late resends).
+SALE_ID_RANGE = 1 << 20
+
 
 def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sales table keyed by ``venta_id``, built from this load:
     the latest load time wins, then the greater price (NULL lowest); exact
     copies collapse.  Later loads go through :func:`upsert_sales`."""
-    return merge_latest(store_sales(spark, data_dir), LATEST_TABLE, "venta_id", SALE_VERSION_ORDER, reset=True)
+    return merge_latest_by_range(
+        store_sales(spark, data_dir), LATEST_TABLE, "venta_id", SALE_VERSION_ORDER, SALE_ID_RANGE, reset=True
+    )
 
 
-def upsert_sales(sales: DataFrame, table: str = LATEST_TABLE) -> DataFrame:
-    """Merge a later load of sales into the current sales table."""
-    return merge_latest(sales, table, "venta_id", SALE_VERSION_ORDER)
+def upsert_sales(sales: DataFrame, table: str = LATEST_TABLE, width: int = SALE_ID_RANGE) -> DataFrame:
+    """Merge a later load of sales into the current sales table, rewriting only
+    the sale-id ranges the load touches."""
+    return merge_latest_by_range(sales, table, "venta_id", SALE_VERSION_ORDER, width)
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:

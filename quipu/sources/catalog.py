@@ -94,6 +94,24 @@ def default_location(spark: SparkSession, name: str) -> str | None:
     return f"{db_uri.rstrip('/')}/{table.lower()}"
 
 
+def adopt_table(spark: SparkSession, name: str, fmt: str = "parquet") -> bool:
+    """Register files found at the default location of a table the catalog does
+    not know (left by an earlier session), with their partitions.  Returns
+    whether there was anything to register."""
+    location = default_location(spark, name)
+    if table_exists(spark, name) or not location or not path_exists(spark, location):
+        return False
+    database = _database_of(name)
+    if database:
+        ensure_database(spark, database)
+    spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION '{location}'")
+    if spark.catalog.getTable(name) and spark.sql(f"DESCRIBE TABLE {quote_name(name)}").where(
+        "col_name = '# Partition Information'"
+    ).count():
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
+    return True
+
+
 def create_table_as(
     spark: SparkSession, name: str, query: str, fmt: str = "parquet", replace: bool = True
 ) -> DataFrame:

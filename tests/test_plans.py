@@ -84,3 +84,14 @@ def test_no_python_evaluation(spark, job):
 def test_user_function_runs_in_arrow_batches(spark):
     text = plan(store.upper_product_names(spark, MEDIUM))
     assert "ArrowEvalPython" in text
+
+
+def test_range_upsert_reads_only_touched_ranges(spark):
+    from quipu.operators.latest import RANGE_COLUMN, key_range, merge_latest_by_range
+
+    sales = store.store_sales(spark, MEDIUM)
+    table = "quipu_retail.rangos_plan"
+    merge_latest_by_range(sales, table, "venta_id", store.SALE_VERSION_ORDER, 1000, reset=True)
+    load = sales.where("venta_id < 1000000001000").withColumn(RANGE_COLUMN, key_range("venta_id", 1000))
+    stored = spark.read.table(table).join(load.select(RANGE_COLUMN).distinct(), RANGE_COLUMN, "left_semi")
+    assert "dynamicpruning" in plan(stored)

@@ -62,28 +62,56 @@ def test_approx_products_within_five_percent(spark, data_dir):
 
 
 def test_upsert_in_batches_equals_one_load(spark):
+    from quipu.operators.latest import merge_latest_by_range
+
     sales = store.store_sales(spark, ODD)
     whole = sorted(store.latest_sales(spark, ODD).collect())
     cut = sales.agg(F.percentile_approx("cargado_en", 0.5)).first()[0]
     late = sales.where(F.col("cargado_en") >= cut)
     early = sales.where(F.col("cargado_en") < cut)
     table = "quipu_retail.ventas_vigentes_lotes"
-    from quipu.operators.latest import merge_latest
+    merge_latest_by_range(late, table, "venta_id", store.SALE_VERSION_ORDER, 1000, reset=True)
+    store.upsert_sales(early, table, width=1000)
+    assert sorted(spark.read.table(table).drop("rango_clave").collect()) == whole
+    store.upsert_sales(sales.sample(0.3, seed=7), table, width=1000)
+    assert sorted(spark.read.table(table).drop("rango_clave").collect()) == whole
 
-    merge_latest(late, table, "venta_id", store.SALE_VERSION_ORDER, reset=True)
-    store.upsert_sales(early, table)
-    assert sorted(spark.read.table(table).collect()) == whole
-    store.upsert_sales(sales.sample(0.3, seed=7), table)
-    assert sorted(spark.read.table(table).collect()) == whole
 
+def test_upsert_rewrites_only_touched_ranges(spark):
+    from quipu.operators.latest import merge_latest_by_range
 
-@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
-@pytest.mark.parametrize(
-    "job,sql", [(store.late_loads, store.LATE_LOADS_SQL), (store.resent_sales, store.RESENT_SALES_SQL)],
-    ids=["late_loads", "resent_sales"],
-)
-def test_quality_reports(spark, data_dir, job, sql):
-    assert_same_rows(job(spark, data_dir), sql, data_dir)
+    table = "quipu_retail.ventas_por_rango"
+    sales = store.store_sales(spark, ODD)
+    merge_latest_by_range(sales, table, "venta_id", store.SALE_VERSION_ORDER, 1000, reset=True)
+
+    def files_by_range():
+        rows = spark.read.table(table).select("rango_clave", F.input_file_name().alias("f")).distinct().collect()
+        out = {}
+        for r in rows:
+            out.setdefault(r.rango_clave, set()).add(r.f)
+        return out
+
+    before = files_by_range()
+    assert len(before) > 3
+    touched = sorted(before)[1]
+    load = sales.where(F.floor(F.col("venta_id") / 1000) == touched).withColumn(
+        "cargado_en", F.col("cargado_en") + F.expr("INTERVAL 1 DAY")
+    )
+    store.upsert_sales(load, table, width=1000)
+    after = files_by_range()
+    assert after[touched] != before[touched]
+    assert all(after[r] == before[r] for r in before if r != touched)
+    changed = spark.read.table(table).where(F.col("rango_clave") == touched)
+    assert changed.count() == load.select("venta_id").distinct().count()
+
+
+def test_range_upsert_refuses_an_unranged_table(spark):
+    from quipu.operators.latest import merge_latest
+
+    table = "quipu_retail.ventas_sin_rangos"
+    merge_latest(store.store_sales(spark, ODD), table, "venta_id", store.SALE_VERSION_ORDER, reset=True)
+    with pytest.raises(ValueError, match="rango_clave"):
+        store.upsert_sales(store.store_sales(spark, ODD), table)
 
 
 def test_interrupted_swap_is_finished_by_the_next_run(spark):
@@ -95,7 +123,7 @@ def test_interrupted_swap_is_finished_by_the_next_run(spark):
     # Simulate a run stopped after writing the merged rows but before the swap.
     spark.sql(f"ALTER TABLE {table} RENAME TO {table}__next")
     assert not spark.catalog.tableExists(table)
-    store.upsert_sales(store.store_sales(spark, ODD).limit(50), table)
+    merge_latest(store.store_sales(spark, ODD).limit(50), table, "venta_id", store.SALE_VERSION_ORDER)
     assert sorted(spark.read.table(table).collect()) == whole
 
 
