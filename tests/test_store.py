@@ -141,3 +141,21 @@ def test_upsert_over_files_of_an_earlier_session(spark):
     early.write.parquet(default_location(spark, table))
     merge_latest(sales.where(F.col("cargado_en") >= cut), table, "venta_id", store.SALE_VERSION_ORDER)
     assert sorted(spark.read.table(table).collect()) == whole
+
+
+def test_range_upsert_adopts_files_of_an_earlier_session(spark):
+    from quipu.operators.latest import RANGE_COLUMN, key_range, latest_per_key
+    from quipu.sources.catalog import default_location
+
+    table = "quipu_retail.ventas_rangos_huerfanas"
+    spark.sql("CREATE DATABASE IF NOT EXISTS quipu_retail")
+    sales = store.store_sales(spark, ODD)
+    whole = sorted(store.latest_sales(spark, ODD).collect())
+    cut = sales.agg(F.percentile_approx("cargado_en", 0.5)).first()[0]
+    # Partitioned files as an earlier session left them, unknown to this catalog.
+    early = latest_per_key(sales.where(F.col("cargado_en") < cut), "venta_id", store.SALE_VERSION_ORDER)
+    early.withColumn(RANGE_COLUMN, key_range("venta_id", 1000)).write.partitionBy(RANGE_COLUMN).parquet(
+        default_location(spark, table)
+    )
+    store.upsert_sales(sales.where(F.col("cargado_en") >= cut), table, width=1000)
+    assert sorted(spark.read.table(table).drop(RANGE_COLUMN).collect()) == whole
