@@ -1,7 +1,7 @@
 """Copying and reading the order database (a relational source).
 
-The source's tables are: region, territories, employees, customers,
-suppliers, orders and order_details.  Every job takes a ``TableSource``: a
+The source's tables are src_region, src_territories, src_employees,
+src_customers, src_suppliers, src_orders and src_order_details.  Every job takes a ``TableSource``: a
 live JDBC database in production, or a folder of Parquet snapshots.
 """
 
@@ -17,13 +17,22 @@ from quipu.sources.catalog import save_table
 from quipu.sources.jdbc import JdbcConnection, SecretStore
 from quipu.sources.snapshot import JdbcTables, ParquetTables, TableSource, require_tables
 
-SOURCE_TABLES = ("region", "territories", "employees", "customers", "suppliers", "orders", "order_details")
+# The order database's tables, by the names the source gives them.
+SOURCE_TABLES = (
+    "src_region",
+    "src_territories",
+    "src_employees",
+    "src_customers",
+    "src_suppliers",
+    "src_orders",
+    "src_order_details",
+)
 TARGET_DATABASE = "quipu_pedidos"
 
 
 def snapshot_source(data_dir: str) -> ParquetTables:
-    """The order database as Parquet snapshots ``src_<table>.parquet`` in ``data_dir``."""
-    return ParquetTables(data_dir, SOURCE_TABLES, prefix="src_")
+    """The order database as Parquet snapshots ``<table>.parquet`` in ``data_dir``."""
+    return ParquetTables(data_dir, SOURCE_TABLES)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -124,21 +133,21 @@ def read_partitioned_job(spark: SparkSession, data_dir: str, parts: int = 8) ->
     """Orders read in ``parts`` id ranges; the bounds come from the id range of
     the table's own statistics (two numbers)."""
     source = snapshot_source(data_dir)
-    bounds = source.read(spark, "orders").agg(F.min("order_id"), F.max("order_id")).first()
+    bounds = source.read(spark, "src_orders").agg(F.min("order_id"), F.max("order_id")).first()
     lower, upper = (bounds[0] or 0), (bounds[1] or 0) + 1
-    return read_partitioned(spark, source, "orders", "order_id", lower, upper, parts)
+    return read_partitioned(spark, source, "src_orders", "order_id", lower, upper, parts)
 
 
 # ----------------------------------------------------------- equivalent SQL
 # What the snapshot jobs return, in DuckDB SQL over the ``src_`` tables.
 
 SNAPSHOT_COPY_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS tabla, count(*) AS filas FROM src_{t}" for t in SOURCE_TABLES
+    f"SELECT '{t}' AS tabla, count(*) AS filas FROM {t}" for t in SOURCE_TABLES
 )
 
 TABLES_SUMMARY_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS tabla, (SELECT count(*) FROM (DESCRIBE src_{t}))::INTEGER AS columnas, "
-    f"count(*) AS filas FROM src_{t}"
+    f"SELECT '{t}' AS tabla, (SELECT count(*) FROM (DESCRIBE {t}))::INTEGER AS columnas, "
+    f"count(*) AS filas FROM {t}"
     for t in SOURCE_TABLES
 )
 

@@ -37,7 +37,7 @@ def test_xml_escapes_markup(spark, tmp_path):
 def test_snapshot_copy_and_rerun(spark, data_dir):
     assert_same_rows(source_db.snapshot_copy_job(spark, data_dir), source_db.SNAPSHOT_COPY_SQL, data_dir)
     assert_same_rows(source_db.snapshot_copy_job(spark, data_dir), source_db.SNAPSHOT_COPY_SQL, data_dir)
-    copied = spark.read.table(f"{source_db.TARGET_DATABASE}.territories")
+    copied = spark.read.table(f"{source_db.TARGET_DATABASE}.src_territories")
     source = spark.read.parquet(f"{data_dir}/src_territories.parquet")
     assert copied.schema == source.schema
     assert sorted(copied.collect()) == sorted(source.collect())
@@ -46,15 +46,15 @@ def test_snapshot_copy_and_rerun(spark, data_dir):
 def test_read_tables_summary_and_missing_name(spark):
     assert_same_rows(source_db.read_tables_job(spark, ODD), source_db.TABLES_SUMMARY_SQL, ODD)
     with pytest.raises(KeyError, match="shippers"):
-        source_db.read_tables(spark, source_db.snapshot_source(ODD), ["orders", "shippers"])
+        source_db.read_tables(spark, source_db.snapshot_source(ODD), ["src_orders", "shippers"])
 
 
 def test_partitioned_read_keeps_rows_outside_bounds(spark):
     source = source_db.snapshot_source(ODD)
-    ids = source.read(spark, "orders").agg(F.min("order_id"), F.max("order_id")).first()
+    ids = source.read(spark, "src_orders").agg(F.min("order_id"), F.max("order_id")).first()
     middle_lower = ids[0] + (ids[1] - ids[0]) // 3
     middle_upper = ids[0] + 2 * (ids[1] - ids[0]) // 3
-    out = source_db.read_partitioned(spark, source, "orders", "order_id", middle_lower, middle_upper, 5)
+    out = source_db.read_partitioned(spark, source, "src_orders", "order_id", middle_lower, middle_upper, 5)
     assert_same_rows(out, source_db.ORDERS_SQL, ODD)
 
 
@@ -89,7 +89,7 @@ def test_read_with_secret_fails_clearly_when_missing(spark, tmp_path):
     conn = JdbcConnection("d", "jdbc:x://db.invalid/y", "u", secret_scope="pedidos", secret_key="nada")
     with pytest.raises(SecretNotFound, match="nada"):
         source_db.read_with_secret(
-            spark, lambda pw: source_db.snapshot_source(ODD), conn, "customers", SecretStore(root=str(tmp_path))
+            spark, lambda pw: source_db.snapshot_source(ODD), conn, "src_customers", SecretStore(root=str(tmp_path))
         )
 
 
