@@ -8,7 +8,7 @@ batch so streams can append to it exactly once (see ``quipu.streaming``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.functions.draws import LOAN_STATES
@@ -115,6 +115,36 @@ def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_code(raw: str | Column) -> Column:
+    """A state written in any case or with stray spaces and dots, as its code:
+    letters only, upper case ('N Y' and 'ny.' become 'NY'); NULL when no
+    letter is left."""
+    letters = F.upper(F.regexp_replace(F.col(raw) if isinstance(raw, str) else raw, "[^A-Za-z]", ""))
+    return F.when(letters != "", letters)
+
+
+def state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot loans per state code after folding spelling variants, with how
+    many loans came in a variant spelling and the sorted list of variants.
+
+    Variants are collected per code after a first aggregation per raw
+    spelling, so each code's list holds one entry per spelling, never one per
+    loan.
+    """
+    per_spelling = (
+        loan_seed(spark, data_dir)
+        .groupBy("addr_state")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("codigo", state_code("addr_state"))
+    )
+    variant = F.col("addr_state") != F.col("codigo")
+    return per_spelling.groupBy("codigo").agg(
+        F.sum("_n").alias("prestamos"),
+        F.coalesce(F.sum(F.when(variant, F.col("_n"))), F.lit(0)).cast("long").alias("en_variante"),
+        F.array_sort(F.collect_list(F.when(variant, F.col("addr_state")))).alias("variantes"),
+    )
+
+
 # Smallest bucket of sequence numbers in the lateness scan.
 MIN_LATENESS_BUCKET = 1024
 
@@ -208,3 +238,12 @@ SELECT type, count(*) AS registros,
          AS max_retraso_seg,
        (count(*) FILTER (WHERE "timestamp" < before))::DOUBLE / count(*) AS proporcion_tardios
 FROM b GROUP BY type"""
+
+STATE_CODES_SQL = """
+WITH s AS (SELECT addr_state, count(*) AS n,
+                  nullif(upper(regexp_replace(addr_state, '[^A-Za-z]', '', 'g')), '') AS codigo
+           FROM loan_seed GROUP BY addr_state)
+SELECT codigo, sum(n)::BIGINT AS prestamos,
+       coalesce(sum(n) FILTER (WHERE addr_state <> codigo), 0)::BIGINT AS en_variante,
+       list_sort(coalesce(list(addr_state) FILTER (WHERE addr_state <> codigo), [])) AS variantes
+FROM s GROUP BY codigo"""

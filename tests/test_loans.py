@@ -62,3 +62,8 @@ def test_stream_lateness_matches_a_single_scan(spark, data_dir, bucket):
 def test_lateness_bucket_grows_with_the_square_root():
     assert loans.lateness_bucket(10) == 1024
     assert loans.lateness_bucket(10**12) == 2**20
+
+
+@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+def test_state_codes(spark, data_dir):
+    assert_same_rows(loans.state_codes(spark, data_dir), loans.STATE_CODES_SQL, data_dir)
