@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quipu.sources.catalog import save_table
-from quipu.streaming.loan_table import LOAN_COLUMNS, STORED_SCHEMA, table_location
+from quipu.streaming.loan_table import LOAN_COLUMNS, table_location
 
 
 def stream_loan_table(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The loan table as a stream of its rows (existing, then appended)."""
-    reader = spark.readStream.schema(STORED_SCHEMA)
+    """The loan table as a stream of its rows: the files it holds, then every
+    partition a writer publishes (a file stream over the table's folder)."""
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_location(spark, table)).select(*LOAN_COLUMNS)
+    return reader.table(table).select(*LOAN_COLUMNS)
 
 
 def counts_by_origin(stream: DataFrame) -> DataFrame:
