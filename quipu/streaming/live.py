@@ -16,18 +16,30 @@ from quipu.sources.catalog import save_table
 from quipu.streaming.loan_table import LOAN_COLUMNS, table_location
 
 
-def stream_loan_table(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The loan table as a stream of its rows: the files it holds, then every
-    partition a writer publishes (a file stream over the table's folder)."""
+def stream_table(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A catalog table as a stream: the files it holds, then every file added
+    to it, at most ``files_per_batch`` files per micro-batch when given."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.table(table).select(*LOAN_COLUMNS)
+    return reader.table(table)
+
+
+def stream_loan_table(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The loan table as a stream of its rows: the rows it holds, then every
+    partition a writer publishes."""
+    return stream_table(spark, table, files_per_batch).select(*LOAN_COLUMNS)
+
+
+def stream_group_count(stream: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
+    """Running row count per group of a stream (partial counts per task, the
+    running totals in the query's state)."""
+    return stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
 def counts_by_origin(stream: DataFrame) -> DataFrame:
     """Running row count per origin (``type``)."""
-    return stream.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
+    return stream_group_count(stream, ["type"])
 
 
 def totals_by_state(stream: DataFrame) -> DataFrame:
