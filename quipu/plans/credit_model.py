@@ -2,7 +2,7 @@
 
 A Spark ML pipeline: text attributes are indexed (NULL and unseen values get
 their own slot) and one-hot encoded; numeric attributes get a missing-value
-indicator and have NULLs replaced by the training median; a logistic
+indicator beside them (the value itself then stands at 0); a logistic
 regression is fit on the labelled rows with odd ID and every row with an ID
 is scored.  Fitting is distributed (tree aggregation of gradients), and the
 intercept keeps the mean prediction on the observed default rate.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +41,9 @@ def feature_frame(rows: DataFrame) -> DataFrame:
         F.when(F.col("DEFAULT") == "1", 1.0).when(F.col("DEFAULT") == "0", 0.0),
     )
     for c in NUMERIC:
-        out = out.withColumn(f"_num_{c}", F.col(c).cast("double")).withColumn(
+        # With the indicator beside it, any constant stands in for a missing
+        # value in a linear model: the indicator's weight absorbs it.
+        out = out.withColumn(f"_num_{c}", F.coalesce(F.col(c).cast("double"), F.lit(0.0))).withColumn(
             f"_nul_{c}", F.col(c).isNull().cast("double")
         )
     return out
@@ -50,13 +52,11 @@ def feature_frame(rows: DataFrame) -> DataFrame:
 def default_pipeline() -> Pipeline:
     indexed = [f"_idx_{c}" for c in CATEGORICAL]
     encoded = [f"_oh_{c}" for c in CATEGORICAL]
-    filled = [f"_fill_{c}" for c in NUMERIC]
     stages = [
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=False),
-        Imputer(inputCols=[f"_num_{c}" for c in NUMERIC], outputCols=filled, strategy="median"),
         VectorAssembler(
-            inputCols=[*encoded, *filled, *[f"_nul_{c}" for c in NUMERIC]],
+            inputCols=[*encoded, *[f"_num_{c}" for c in NUMERIC], *[f"_nul_{c}" for c in NUMERIC]],
             outputCol="_features",
             handleInvalid="keep",
         ),
@@ -70,8 +70,8 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model fit on the odd-ID labelled rows."""
     rows = feature_frame(credit_rows(spark, data_dir).where(F.col("ID").isNotNull()))
     training = rows.where(F.col("label").isNotNull() & (F.col("ID") % 2 == 1))
-    # The fit passes over the training rows several times (indexing, medians,
-    # optimiser iterations); keep them parsed for the duration of the fit.
+    # The fit passes over the training rows several times (indexing and the
+    # optimiser's iterations); keep them parsed for the duration of the fit.
     training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = default_pipeline().fit(training)

@@ -59,3 +59,22 @@ def test_quality_by_segment_matches_brute_force(spark):
             assert row.auc is None
         else:
             assert row.auc == pytest.approx(exact, abs=2e-3)
+
+
+def test_fits_when_a_numeric_feature_is_never_known(spark):
+    from pyspark.sql.types import StructType
+
+    from quipu.sources.delimited import CREDIT_SCHEMA
+
+    schema = StructType([f for f in CREDIT_SCHEMA.fields if f.name != "ID_1"])
+    # Made-up customers for the test; work experience is never known.
+    rows = []
+    for i in range(200):
+        rows.append(
+            (i, ["TECNICO", None][i % 2], "F", "DEPENDIENTE", None, "SOLTERO", 20 + i % 40, i % 6, "1",
+             str(int(i % 7 == 0)), 0.1, 0.2, 0.3, 0.4, 0.5, (i % 10) / 10, 1.0)
+        )
+    df = spark.createDataFrame(rows, schema)
+    model = credit_model.default_pipeline().fit(credit_model.feature_frame(df).where("label IS NOT NULL"))
+    scored = model.transform(credit_model.feature_frame(df))
+    assert scored.where("probability IS NULL").count() == 0
