@@ -67,11 +67,11 @@ def test_fits_when_a_numeric_feature_is_never_known(spark):
     from quipu.sources.delimited import CREDIT_SCHEMA
 
     schema = StructType([f for f in CREDIT_SCHEMA.fields if f.name != "ID_1"])
-    # Made-up customers for the test; work experience is never known.
+    # Made-up customers for the test; sex and work experience are never known.
     rows = []
     for i in range(200):
         rows.append(
-            (i, ["TECNICO", None][i % 2], "F", "DEPENDIENTE", None, "SOLTERO", 20 + i % 40, i % 6, "1",
+            (i, ["TECNICO", None][i % 2], None, "DEPENDIENTE", None, "SOLTERO", 20 + i % 40, i % 6, "1",
              str(int(i % 7 == 0)), 0.1, 0.2, 0.3, 0.4, 0.5, (i % 10) / 10, 1.0)
         )
     df = spark.createDataFrame(rows, schema)
