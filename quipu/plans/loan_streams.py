@@ -119,9 +119,10 @@ def _live_while_writing(
     live_stream = stream_loan_table(
         spark, LOAN_TABLE, files_per_batch=PROGRESS_FILES_PER_BATCH if progress_table else None
     )
-    live = start_live(
-        aggregate_of(live_stream), LOAN_TABLE, name, result_table, progress_table, once=False, interval="0 seconds"
-    )
+    aggregate = aggregate_of(live_stream)
+    # The result starts empty: a table with no rows yet gives no micro-batch.
+    save_table(spark.createDataFrame([], aggregate.schema), result_table)
+    live = start_live(aggregate, LOAN_TABLE, name, result_table, progress_table, once=False, interval="0 seconds")
     try:
         await_all(fan_in(writer_streams(spark, data_dir), LOAN_TABLE))
         live.processAllAvailable()
