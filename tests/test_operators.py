@@ -14,11 +14,13 @@ from quipu.sources.local import from_rows, from_rows_typed, from_values
 
 @pytest.fixture
 def heroes(spark):
+    # Made-up rows for the test, with a repeated key and a NULL key.
     return from_rows(spark, [("Deadpool", 3), ("Iron Man", 1), ("Groot", 7), ("Copy", 3), ("Nobody", None)], ["name", "id"])
 
 
 @pytest.fixture
 def races(spark):
+    # Made-up rows for the test, with a NULL key.
     return from_rows(spark, [("Kryptoniano", 5), ("Mutante", 3), ("Humano", 1), ("Nadie", None)], ["race", "id"])
 
 
