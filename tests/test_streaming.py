@@ -184,3 +184,38 @@ def test_live_counts_survive_a_restart(spark):
     _, expected = duck_rows(loan_streams.COUNTS_BY_ORIGIN_SQL, ODD)
     assert final == dict(expected)
     assert after_a["batch"] == seed_rows and after_a["stream A"] == final["stream A"]
+
+
+def test_two_writers_crash_concurrently_and_recover(spark):
+    table = "quipu_loans.prestamos_dos_caidas"
+    loan_table.create_loan_table(spark, table)
+    schema = spark.read.parquet(f"{ODD}/loan_stream.parquet").schema
+
+    class CrashBeforePublish(BatchPublisher):
+        def __call__(self, batch, batch_id):
+            batch.select(*LOAN_COLUMNS).write.parquet(f"{self.location}/_staging/caida-{self.writer}-{batch_id}")
+            raise RuntimeError("crash before publishing")
+
+    class CrashAfterPublish(BatchPublisher):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            raise RuntimeError("crash after publishing")
+
+    def start(writer, origin, publisher_cls):
+        arriving = loan_streams.stream_files(spark, ODD, "loan_stream.parquet", schema)
+        rows = loan_table.conform(
+            writers.drop_redeliveries(arriving.where(F.col("type") == origin), ["type", "value"])
+        )
+        return (
+            rows.writeStream.foreachBatch(publisher_cls(spark, table, writer))
+            .option("checkpointLocation", loan_table.writer_checkpoint(spark, table, writer))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    crashed = [start("a", "stream A", CrashBeforePublish), start("b", "stream B", CrashAfterPublish)]
+    for q in crashed:
+        with pytest.raises(Exception):
+            q.awaitTermination()
+    writers.await_all([start("a", "stream A", BatchPublisher), start("b", "stream B", BatchPublisher)])
+    assert_same_rows(loan_rows(spark, table), loan_streams.STREAMED_ROWS_SQL, ODD)
