@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quipu.sources.jdbc import (
     JdbcConnection,
     SecretStore,
+    range_predicates,
     scan_jdbc,
     scan_jdbc_partitioned,
 )
@@ -69,14 +71,16 @@ class ParquetTables(TableSource):
         return spark.read.parquet(f"{self.folder.rstrip('/')}/{self.prefix}{table}.parquet")
 
     def read_ranges(self, spark, table, column, lower, upper, parts):
-        """The whole table in one scan.
+        """The table as the union of ``parts`` ranges of ``column``, read in parallel.
 
-        Parquet files are already read in parallel splits, one task per file
-        block, so splitting by key ranges would only read unsorted files
-        ``parts`` times.  The ranges matter for JDBC, where each range is a
-        separate query.
+        Each range is the same predicate a JDBC range read would send, pushed
+        into its own Parquet scan; row-group statistics let each scan skip
+        data outside its range, so a snapshot stored in key order is read
+        about once.  Rows outside ``[lower, upper)`` and NULL keys fall in the
+        first or last range.
         """
-        return self.read(spark, table)
+        full = self.read(spark, table)
+        return reduce(DataFrame.unionAll, [full.where(p) for p in range_predicates(column, lower, upper, parts)])
 
 
 def require_tables(source: TableSource, tables: Sequence[str]) -> None:

@@ -95,3 +95,11 @@ def test_range_upsert_reads_only_touched_ranges(spark):
     load = sales.where("venta_id < 1000000001000").withColumn(RANGE_COLUMN, key_range("venta_id", 1000))
     stored = spark.read.table(table).join(load.select(RANGE_COLUMN).distinct(), RANGE_COLUMN, "left_semi")
     assert "dynamicpruning" in plan(stored)
+
+
+def test_partitioned_read_is_split_into_pushed_ranges(spark):
+    from quipu.plans import source_db
+
+    text = plan(source_db.read_partitioned_job(spark, MEDIUM, parts=4))
+    assert text.count("FileScan parquet") == 4
+    assert "LessThan(order_id" in text and "GreaterThanOrEqual(order_id" in text
