@@ -2,12 +2,13 @@
 
     python -m quipu credit.age_by_education /data/tables --show 20
     python -m quipu store.monthly /data/tables --save quipu_retail.mensual
-    spark-submit quipu/__main__.py orders.top_customers /data/tables
 
 The job is ``quipu.plans.<module>.<function>``, called with the session and the
 folder of input tables.  The session comes from the environment
-(``spark-submit`` settings or ``SparkSession.builder`` defaults); it must have
-``spark.checkpoint.dir`` set to a folder every executor can reach.
+(``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``); it must have
+``spark.checkpoint.dir`` set to a folder every executor can reach.  From a
+``spark-submit`` driver script, ship the package with ``--py-files`` and call
+``quipu.__main__.main([...])``.
 """
 
 from __future__ import annotations
