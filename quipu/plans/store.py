@@ -7,7 +7,7 @@ soles; dollar amounts divide by the exchange rate, unrounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.functions.pricing import SOLES_PER_DOLLAR, convert_currency
@@ -199,6 +199,30 @@ def resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_days(spark: SparkSession, data_dir: str, width: int = SALE_ID_RANGE) -> DataFrame:
+    """What loading the sales one load day at a time does to the current-sales
+    table: per day of ``cargado_en``, rows loaded, sales seen for the first
+    time, sales already stored whose current version the day replaces, and
+    sale-id ranges rewritten.
+
+    Computed without replaying the loads: the rows are reduced to one per
+    sale and load day (copies collapse on every task), each sale's first load
+    day comes from a window over its few load days, and the day totals are
+    one more aggregation.  A later day always carries later load times, so
+    every re-loaded sale replaces its stored version.
+    """
+    rows = store_sales(spark, data_dir).withColumn("dia", F.to_date("cargado_en"))
+    per_sale_day = rows.groupBy("venta_id", "dia").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.min("dia").over(Window.partitionBy("venta_id"))
+    marked = per_sale_day.withColumn("_first", first).withColumn("_range", F.floor(F.col("venta_id") / width))
+    return marked.groupBy("dia").agg(
+        F.sum("_rows").alias("filas"),
+        F.sum((F.col("dia") == F.col("_first")).cast("long")).alias("ventas_nuevas"),
+        F.sum((F.col("dia") > F.col("_first")).cast("long")).alias("ventas_reemplazadas"),
+        F.count_distinct("_range").alias("rangos"),
+    )
+
+
 # ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over the ``store_sales`` table.
 
@@ -258,3 +282,12 @@ SELECT venta_id, count(*) AS filas, count(DISTINCT precio_de_venta) AS precios_d
        arg_min_null(precio_de_venta, (cargado_en, precio_de_venta IS NOT NULL, precio_de_venta)) AS precio_primero,
        arg_max_null(precio_de_venta, (cargado_en, precio_de_venta IS NOT NULL, precio_de_venta)) AS precio_vigente
 FROM store_sales GROUP BY venta_id HAVING count(*) >= 2"""
+
+LOAD_DAYS_SQL = """
+WITH d AS (SELECT venta_id, CAST(cargado_en AS DATE) AS dia, count(*) AS n FROM store_sales GROUP BY ALL),
+m AS (SELECT *, min(dia) OVER (PARTITION BY venta_id) AS first_day FROM d)
+SELECT dia, sum(n)::BIGINT AS filas,
+       count(*) FILTER (WHERE dia = first_day) AS ventas_nuevas,
+       count(*) FILTER (WHERE dia > first_day) AS ventas_reemplazadas,
+       count(DISTINCT floor(venta_id / 1048576)) AS rangos
+FROM m GROUP BY dia"""

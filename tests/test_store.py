@@ -159,3 +159,27 @@ def test_range_upsert_adopts_files_of_an_earlier_session(spark):
     )
     store.upsert_sales(sales.where(F.col("cargado_en") >= cut), table, width=1000)
     assert sorted(spark.read.table(table).drop(RANGE_COLUMN).collect()) == whole
+
+
+@pytest.mark.parametrize("data_dir", [MEDIUM, ODD], ids=["sf0.01", "odd"])
+def test_load_days(spark, data_dir):
+    assert_same_rows(store.load_days(spark, data_dir), store.LOAD_DAYS_SQL, data_dir)
+
+
+def test_load_days_agree_with_replaying_the_loads(spark):
+    from quipu.operators.latest import RANGE_COLUMN, merge_latest_by_range
+
+    sales = store.store_sales(spark, ODD).withColumn("dia", F.to_date("cargado_en"))
+    report = {r.dia: r for r in store.load_days(spark, ODD).collect()}
+    days = sorted(report)[:4]
+    table = "quipu_retail.ventas_por_dia"
+    stored = set()
+    for i, day in enumerate(days):
+        load = sales.where(F.col("dia") == day).drop("dia")
+        ids = {r.venta_id for r in load.select("venta_id").distinct().collect()}
+        assert report[day].ventas_nuevas == len(ids - stored)
+        assert report[day].ventas_reemplazadas == len(ids & stored)
+        merge_latest_by_range(load, table, "venta_id", store.SALE_VERSION_ORDER, store.SALE_ID_RANGE, reset=(i == 0))
+        stored |= ids
+    assert spark.read.table(table).count() == len(stored)
+    assert spark.read.table(table).select(RANGE_COLUMN).distinct().count() >= 1
