@@ -105,9 +105,7 @@ def adopt_table(spark: SparkSession, name: str, fmt: str = "parquet") -> bool:
     if database:
         ensure_database(spark, database)
     spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION '{location}'")
-    if spark.catalog.getTable(name) and spark.sql(f"DESCRIBE TABLE {quote_name(name)}").where(
-        "col_name = '# Partition Information'"
-    ).count():
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
     return True
 
