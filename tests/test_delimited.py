@@ -103,3 +103,30 @@ def test_hand_worked_values(spark, lines_dir):
     assert reasons[19] == "field_count" and 20 not in reasons and reasons[16] == "bad_number"
     kinds = {r.line_no: r.kind for r in classify_lines(lines, SALES_SCHEMA, ",").collect()}
     assert kinds[1] == "header" and kinds[17] == "empty" and kinds[18] == "empty" and kinds[19] == "data"
+
+
+@pytest.mark.parametrize("sep", [",", ";"])
+def test_csv_written_rows_round_trip(spark, sep):
+    import csv
+    import io
+    import random
+
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    rng = random.Random(20270109)
+    alphabet = ['a', 'Z', 'ñ', 'é', ' ', ',', '"', ';', '0', '9', '-', '.']
+    # Made-up text fields for the test, full of delimiters and quotes.
+    rows = [
+        [''.join(rng.choice(alphabet) for _ in range(rng.randint(1, 12))) for _ in range(5)]
+        for _ in range(400)
+    ]
+    lines = []
+    for i, row in enumerate(rows, start=2):
+        out = io.StringIO()
+        csv.writer(out, delimiter=sep, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(row)
+        lines.append(("f.csv", i, out.getvalue()))
+    df = spark.createDataFrame([("f.csv", 1, "a,b,c,d,e")] + lines, "file_name string, line_no int, line string")
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(5)])
+    parsed = {r.line_no: [r.c0, r.c1, r.c2, r.c3, r.c4] for r in parse_lines(df, schema, sep).collect()}
+    for i, row in enumerate(rows, start=2):
+        assert parsed[i] == row, (lines[i - 2][2], parsed[i], row)
