@@ -122,7 +122,7 @@ def merge_latest_by_range(
     if not reset and not table_exists(spark, table):
         adopt_table(spark, table)
     if reset or not table_exists(spark, table):
-        save_table(latest_per_key(ranged, key, order), table, partition_by=[RANGE_COLUMN])
+        save_table(by_range(latest_per_key(ranged, key, order)), table, partition_by=[RANGE_COLUMN])
     else:
         partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
         if partitions != [RANGE_COLUMN]:
@@ -130,12 +130,19 @@ def merge_latest_by_range(
         touched = ranged.select(RANGE_COLUMN).distinct()
         stored = spark.read.table(table).select(*ranged.columns).join(touched, RANGE_COLUMN, "left_semi")
         merged = latest_per_key(stored.unionByName(ranged), key, order)
-        save_table(merged, staged, partition_by=[RANGE_COLUMN])
+        save_table(by_range(merged), staged, partition_by=[RANGE_COLUMN])
         _apply_ranges(spark, staged, table)
     spark.catalog.refreshTable(table)
     return spark.read.table(table).drop(RANGE_COLUMN)
 
 
+def by_range(df: DataFrame) -> DataFrame:
+    """Gather each key range's rows into few tasks before a partitioned write,
+    so each range folder gets a few large files rather than one small file
+    per task; adaptive execution splits oversized partitions."""
+    return df.hint("rebalance", RANGE_COLUMN)
+
+
 def _applied(spark, staged: str) -> bool:
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(staged)}").collect()}
     return props.get(APPLIED_PROPERTY) == "true"
