@@ -16,7 +16,8 @@ own partition folder ``writer=<w>/batch_id=<n>``:
    included, so batch readers see it.
 
 Writer checkpoints live under ``_checkpoints/<writer>`` inside the table, so
-replacing the table (a new seed) also starts every writer afresh.  The
+replacing the table (a new seed) also starts every writer afresh; replace it
+only while its writers and stream readers are stopped.  The
 rename must be atomic, as on HDFS or a local disk; on object stores use a
 transactional table format instead.
 """
