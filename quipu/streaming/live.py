@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quipu.sources.catalog import save_table
-from quipu.streaming.loan_table import LOAN_COLUMNS, table_location
+from quipu.streaming.loan_table import LOAN_COLUMNS, query_name, table_location
 
 
 def stream_table(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def start_live(
     spark = aggregate.sparkSession
     checkpoint = f"{table_location(spark, table)}/_checkpoints/{name}"
     writer = (
-        aggregate.writeStream.queryName(name)
+        aggregate.writeStream.queryName(query_name(table, f"live {name}"))
         .outputMode("complete")
         .foreachBatch(CompleteResult(result_table, progress_table))
         .option("checkpointLocation", checkpoint)

@@ -71,9 +71,27 @@ def loan_rows(spark: SparkSession, table: str = LOAN_TABLE) -> DataFrame:
     return spark.read.table(table).select(*LOAN_COLUMNS)
 
 
+def query_name(table: str, role: str) -> str:
+    """Name of a streaming query that writes or reads ``table``."""
+    return f"{table} {role}"
+
+
+def active_streams(spark: SparkSession, table: str) -> list[str]:
+    """Names of this session's running streaming queries on ``table``."""
+    prefix = query_name(table, "")
+    return [q.name for q in spark.streams.active if q.name and q.name.startswith(prefix)]
+
+
 def create_loan_table(spark: SparkSession, table: str, seed: DataFrame | None = None) -> DataFrame:
     """Replace ``table`` with an empty loan table, or with ``seed`` (already
-    stamped, six loan columns) as the seed writer's batch 0."""
+    stamped, six loan columns) as the seed writer's batch 0.
+
+    Refused while a streaming query of this session writes or reads the
+    table: replacing it would remove the files and checkpoints under it.
+    """
+    running = active_streams(spark, table)
+    if running:
+        raise RuntimeError(f"stop the streams on {table} before replacing it: {', '.join(running)}")
     if seed is None:
         rows = spark.createDataFrame([], STORED_SCHEMA)
     else:

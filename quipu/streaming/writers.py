@@ -15,6 +15,7 @@ from quipu.streaming.loan_table import (
     BatchPublisher,
     conform,
     published_batches_exist,
+    query_name,
     writer_checkpoint,
 )
 from quipu.session import path_exists
@@ -118,7 +119,7 @@ def start_writer(
             "restarting it would publish them again"
         )
     query = (
-        rows.writeStream.queryName(f"loan_writer_{writer}")
+        rows.writeStream.queryName(query_name(table, f"writer {writer}"))
         .foreachBatch(BatchPublisher(spark, table, writer))
         .option("checkpointLocation", checkpoint)
     )

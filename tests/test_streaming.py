@@ -219,3 +219,16 @@ def test_two_writers_crash_concurrently_and_recover(spark):
             q.awaitTermination()
     writers.await_all([start("a", "stream A", BatchPublisher), start("b", "stream B", BatchPublisher)])
     assert_same_rows(loan_rows(spark, table), loan_streams.STREAMED_ROWS_SQL, ODD)
+
+
+def test_table_is_not_replaced_under_running_streams(spark):
+    table = "quipu_loans.prestamos_en_uso"
+    create_loan_table(spark, table)
+    ticks = writers.stream_sequence(spark, rows=5, per="batch")
+    query = writers.start_writer(writers.stream_enrich(ticks, "value", origin="stream A"), table, "vivo", once=False, interval="1 second")
+    try:
+        with pytest.raises(RuntimeError, match="stop the streams"):
+            create_loan_table(spark, table)
+    finally:
+        query.stop()
+    assert create_loan_table(spark, table).count() == 0
