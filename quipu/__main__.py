@@ -1,5 +1,6 @@
 """Run one job from the command line.
 
+    python -m quipu --list
     python -m quipu credit.age_by_education /data/tables --show 20
     python -m quipu store.monthly /data/tables --save quipu_retail.mensual
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -33,9 +35,33 @@ def resolve(job: str):
         raise SystemExit(f"quipu.plans.{module_name} has no job {function_name!r}") from None
 
 
+PLAN_MODULES = ["credit", "credit_model", "sales", "store", "loans", "loan_streams", "orders", "source_db", "files"]
+
+
+def list_jobs() -> list[tuple[str, str]]:
+    """Every ``(module.function, first line of its description)`` taking ``(spark, data_dir)``."""
+    jobs = []
+    for module_name in PLAN_MODULES:
+        module = importlib.import_module(f"quipu.plans.{module_name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            if list(inspect.signature(fn).parameters)[:2] != ["spark", "data_dir"]:
+                continue
+            summary = (inspect.getdoc(fn) or "").split("\n")[0]
+            jobs.append((f"{module_name}.{name}", summary))
+    return sorted(jobs)
+
+
 def main(argv: list[str] | None = None) -> int:
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for job, summary in list_jobs():
+            print(f"{job:45s} {summary}")
+        return 0
     parser = argparse.ArgumentParser(prog="python -m quipu", description=__doc__.split("\n")[0])
-    parser.add_argument("job", help="<module>.<function> under quipu.plans, e.g. credit.age_by_education")
+    parser.add_argument("job", help="<module>.<function> under quipu.plans (see --list)")
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per input table")
     parser.add_argument("--show", type=int, metavar="N", help="print the first N rows")
     parser.add_argument("--save", metavar="TABLE", help="save the result as this catalog table")

@@ -69,3 +69,12 @@ def test_repeated_saves_after_taking_over_old_files(spark):
     assert save_table(spark.range(7), name).count() == 7
     assert save_table(spark.range(3), name).count() == 3
     assert save_table(spark.range(5).selectExpr("id", "id % 2 AS p"), name, partition_by=["p"]).count() == 5
+
+
+def test_command_line_lists_jobs(capsys):
+    from quipu.__main__ import list_jobs, main
+
+    jobs = dict(list_jobs())
+    assert "credit.age_by_education" in jobs and "loan_streams.fan_in_job" in jobs
+    assert main(["--list"]) == 0
+    assert "store.latest_sales" in capsys.readouterr().out
