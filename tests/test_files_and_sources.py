@@ -156,3 +156,15 @@ def test_secret_read_fails_before_touching_the_database(spark, tmp_path):
     conn = JdbcConnection("org.postgresql.Driver", "jdbc:postgresql://db.invalid/x", "lector")
     with pytest.raises(SecretNotFound, match="clave"):
         scan_jdbc_secret(spark, conn, "orders", "pedidos", "clave", SecretStore(root=str(tmp_path)))
+
+
+def test_failed_jdbc_read_does_not_reveal_the_password(spark):
+    from quipu.sources.jdbc import scan_jdbc
+
+    # Made-up connection details for the test; the driver class does not
+    # exist, so the read fails before any connection is attempted.
+    conn = JdbcConnection("org.example.NoSuchDriver", "jdbc:nosuch://db.invalid/x", "lector", password="made-up-pw-123")
+    with pytest.raises(Exception) as failure:
+        scan_jdbc(spark, conn, "src_orders")
+    assert "made-up-pw-123" not in str(failure.value)
+    assert "NoSuchDriver" in str(failure.value)
