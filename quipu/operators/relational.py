@@ -196,7 +196,12 @@ def reduce_all(df: DataFrame, column: str, out: str, op: str = "sum") -> DataFra
 def concat_by_key(
     df: DataFrame, key: str, value: str, out: str, sep: str = ","
 ) -> DataFrame:
-    """Per key, its values sorted ascending (by their own type) and joined by ``sep``."""
+    """Per key, its values sorted ascending (by their own type) and joined by ``sep``.
+
+    Each key's string is built in one task, so use it for keys with a bounded
+    number of values (the products of one order), not for a key that may hold
+    a large share of the table.
+    """
     sorted_values = F.array_sort(F.collect_list(value))
     as_text = F.transform(sorted_values, lambda v: v.cast("string"))
     return df.groupBy(key).agg(F.array_join(as_text, sep).alias(out))
