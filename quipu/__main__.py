@@ -57,8 +57,12 @@ def main(argv: list[str] | None = None) -> int:
     if argv is None:
         argv = sys.argv[1:]
     if argv[:1] == ["--list"]:
-        for job, summary in list_jobs():
-            print(f"{job:45s} {summary}")
+        try:
+            for job, summary in list_jobs():
+                print(f"{job:45s} {summary}")
+        except BrokenPipeError:
+            # The reader stopped early (as ``| head`` does); nothing is wrong.
+            sys.stdout = None
         return 0
     parser = argparse.ArgumentParser(prog="python -m quipu", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="<module>.<function> under quipu.plans (see --list)")
