@@ -43,10 +43,6 @@ COUNTS_TABLE = "quipu_loans.conteo_por_origen"
 PROGRESS_TABLE = "quipu_loans.conteo_por_origen_avance"
 STATE_TOTALS_TABLE = "quipu_loans.totales_por_estado"
 
-# Files of the loan table taken per live micro-batch when the progress of the
-# counts is recorded, so the sequence shows intermediate states.
-PROGRESS_FILES_PER_BATCH = 8
-
 # The writers appending to the loan table: writer name and the ``type`` it delivers.
 WRITERS = {"stream_a": "stream A", "stream_b": "stream B"}
 
@@ -116,9 +112,9 @@ def _live_while_writing(
         save_table(
             spark.createDataFrame([], "batch_id bigint, type string, count bigint"), progress_table
         )
-    live_stream = stream_loan_table(
-        spark, LOAN_TABLE, files_per_batch=PROGRESS_FILES_PER_BATCH if progress_table else None
-    )
+    # No cap on files per micro-batch: each micro-batch takes every batch
+    # published so far, whole, never part of one.
+    live_stream = stream_loan_table(spark, LOAN_TABLE)
     aggregate = aggregate_of(live_stream)
     # The result starts empty: a table with no rows yet gives no micro-batch.
     save_table(spark.createDataFrame([], aggregate.schema), result_table)
