@@ -87,6 +87,7 @@ def merge_latest(
 
 RANGE_COLUMN = "rango_clave"
 APPLIED_PROPERTY = "quipu.ranges_applied"
+WIDTH_PROPERTY = "quipu.range_width"
 
 
 def key_range(key: str, width: int) -> Column:
@@ -123,10 +124,17 @@ def merge_latest_by_range(
         adopt_table(spark, table)
     if reset or not table_exists(spark, table):
         save_table(by_range(latest_per_key(ranged, key, order)), table, partition_by=[RANGE_COLUMN])
+        spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{int(width)}')")
     else:
         partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
         if partitions != [RANGE_COLUMN]:
             raise ValueError(f"table {table} is not partitioned by {RANGE_COLUMN}; load it with reset=True")
+        stored_width = _properties(spark, table).get(WIDTH_PROPERTY)
+        if stored_width is not None and int(stored_width) != int(width):
+            raise ValueError(
+                f"table {table} holds ranges of {stored_width} keys, not {width}; "
+                "a different width would store a key twice"
+            )
         touched = ranged.select(RANGE_COLUMN).distinct()
         stored = spark.read.table(table).select(*ranged.columns).join(touched, RANGE_COLUMN, "left_semi")
         merged = latest_per_key(stored.unionByName(ranged), key, order)
@@ -143,9 +151,12 @@ def by_range(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", RANGE_COLUMN)
 
 
+def _properties(spark, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()}
+
+
 def _applied(spark, staged: str) -> bool:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(staged)}").collect()}
-    return props.get(APPLIED_PROPERTY) == "true"
+    return _properties(spark, staged).get(APPLIED_PROPERTY) == "true"
 
 
 def _apply_ranges(spark, staged: str, table: str) -> None:

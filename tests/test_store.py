@@ -183,3 +183,14 @@ def test_load_days_agree_with_replaying_the_loads(spark):
         stored |= ids
     assert spark.read.table(table).count() == len(stored)
     assert spark.read.table(table).select(RANGE_COLUMN).distinct().count() >= 1
+
+
+def test_range_upsert_refuses_another_width(spark):
+    from quipu.operators.latest import merge_latest_by_range
+
+    table = "quipu_retail.ventas_ancho"
+    sales = store.store_sales(spark, ODD)
+    merge_latest_by_range(sales, table, "venta_id", store.SALE_VERSION_ORDER, 1000, reset=True)
+    with pytest.raises(ValueError, match="ranges of 1000"):
+        store.upsert_sales(sales.limit(10), table, width=2000)
+    store.upsert_sales(sales.limit(10), table, width=1000)
