@@ -59,6 +59,9 @@ def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType) -
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``(file_name, line_no, line)``, lines numbered from 1 per file.
 
+    ``file_name`` is the file's full path, so equally named files in different
+    folders stay apart.
+
     Large files are read in several splits by several tasks.  Each line's
     number is its index within its split plus the number of lines in the
     file's earlier splits: the lines are counted per split, the counts are
