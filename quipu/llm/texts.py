@@ -60,17 +60,23 @@ def text_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
 
 
+def slice_bounds(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of a text or list column that hold about ``limit`` bytes or elements at most, or a single row."""
+    sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        done = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield at, upto
+        at = upto
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` at most, or a single row."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        at = 0
-        while at < len(ends):
-            done = ends[at - 1] if at else 0
-            upto = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
-            yield batch.slice(at, upto - at)
-            at = upto
+        for start, end in slice_bounds(batch.column(column), limit):
+            yield batch.slice(start, end - start)
 
 
 @dataclass
