@@ -26,7 +26,7 @@ from quipu.session import read_input
 GRAMS = (4, 5, 6)
 GRAM_BITS = 20
 #: N-grams kept for the linear model.
-KEPT_GRAMS = 4096
+KEPT_GRAMS = 2048
 #: Documents scoring at least this are called toxic.
 TOXIC = 0.7
 #: One document in this many, by its id's checksum, is kept out of training to measure the model.
@@ -122,7 +122,7 @@ def fit(texts: DataFrame) -> ToxicityModel:
                 yield pa.record_batch({"label": batch.column("label"), "indices": indices, "weights": weights})
 
         rows = to_vectors(texts.mapInArrow(extract, "label double, indices array<int>, weights array<double>"), len(kept))
-        model = LogisticRegression(maxIter=60, regParam=0.002, elasticNetParam=0.5, standardization=False).fit(rows)
+        model = LogisticRegression(maxIter=60, regParam=2e-4, elasticNetParam=0.5, standardization=False).fit(rows)
     finally:
         texts.unpersist()
     return ToxicityModel(slots, model.coefficients.toArray() * ratios, float(model.intercept))
