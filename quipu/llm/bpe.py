@@ -32,7 +32,7 @@ from quipu.session import read_input
 
 #: The vocabulary used by default, inside the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-#: Distinct written words whose tokens a Python worker remembers.
+#: Entries that each of a Python worker's tables keeps.
 REMEMBERED = 300_000
 
 #: Stands for the end of a word inside the automaton; a byte-level symbol is never this character.
@@ -42,13 +42,27 @@ _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
 
+class _Remembered(dict):
+    """Results of a function by argument, worked out when first asked for."""
+
+    def __init__(self, work):
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, key):
+        found = self[key] = self.work(key)
+        return found
+
+
 class Vocabulary:
     """Tokens, merge ranks and split pattern of a vocabulary file; encodes words."""
 
     def __init__(self, source: str):
         self.source = source
-        self.remembered: dict[str, tuple[int, ...]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        #: Tokens by piece of text without white space, and by lower-case word; whether two tokens may be neighbours.
+        self.chunks = _Remembered(self.encode_chunk)
+        self.words = _Remembered(self.encode_word)
+        self.fits = _Remembered(lambda pair: self.compatible(*pair))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -127,35 +141,36 @@ class Vocabulary:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves these neighbours apart; of equal merges, the left one happens first."""
-        known = self.fits.get((left, right))
-        if known is None:
-            known = self.fits[left, right] = not any(
-                (rank := self.merges.get((a, b))) is not None and rank < end_a and rank <= end_b
-                for a, end_a in self._border(left, 1)
-                for b, end_b in self._border(right, 0)
-            )
-        return known
-
-    def encode_symbols(self, word: str) -> list[int]:
-        """Tokens of one word, written in byte symbols and closed by the end mark."""
-        fitting: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, (token, size) in self.automaton.iter(word):
-            fitting[end + 1 - size].append((token, size))
-        path: list[int] = []
-        places, left, dead = [0], [len(fitting[0])], set()
-        while places[-1] < len(word):
-            at = places[-1]
-            if not left[-1]:
+        return not any(
+            (rank := self.merges.get((a, b))) is not None and rank < end_a and rank <= end_b
+            for a, end_a in self._border(left, 1)
+            for b, end_b in self._border(right, 0)
+        )
+
+    def encode_word(self, word: str) -> list[int]:
+        """Tokens of one lower-case word: the longest that fits at each place, stepping back from dead ends."""
+        symbols = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])
+        symbols += _END
+        size = len(symbols)
+        fitting: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
+        for end, match in self.automaton.iter(symbols):
+            fitting[end + 1 - match[1]].append(match)
+        fits, path, places, dead, at = self.fits, [-1], [0], set(), 0
+        while at < size:
+            left = path[-1]
+            options = fitting[at]
+            while options:
+                token, length = options.pop()
+                if at + length not in dead and (left < 0 or fits[left, token]):
+                    path.append(token)
+                    at += length
+                    places.append(at)
+                    break
+            else:
                 dead.add(at)
-                places.pop(), left.pop(), path.pop()
-                continue
-            left[-1] -= 1
-            token, size = fitting[at][left[-1]]
-            if at + size not in dead and (not path or self.compatible(path[-1], token)):
-                path.append(token)
-                places.append(at + size)
-                left.append(len(fitting[at + size]) if at + size < len(word) else 0)
-        return path
+                places.pop(), path.pop()
+                at = places[-1]
+        return path[1:]
 
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Tokens of a piece of text without white space."""
@@ -165,25 +180,19 @@ class Vocabulary:
                 out.append(self.specials[part])
                 continue
             # Characters are lower-cased one by one: a capital sigma at a word's end gets no final form.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.word_pattern.findall(plain):
-                out += self.encode_symbols("".join(self.symbols[b] for b in word.encode()) + _END)
+            if not part.isascii():
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            for word in self.word_pattern.findall(part.lower()):
+                out += self.words[word]
         return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         chunks = _SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
-        known = self.remembered
-        for chunk in set(chunks) - known.keys():
-            if len(chunk) > 64:
-                break
-            known[chunk] = self.encode_chunk(chunk)
-        else:
-            return list(chain.from_iterable(map(known.__getitem__, chunks)))
-        return [t for c in chunks for t in (known[c] if c in known else self.encode_chunk(c))]
+        return list(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
 
     def forget(self) -> None:
         """Keep the tables of a long-running worker bounded."""
-        for table in (self.remembered, self.fits):
+        for table in (self.chunks, self.words, self.fits):
             if len(table) > REMEMBERED:
                 table.clear()
 
