@@ -17,8 +17,8 @@ import json
 import math
 import os
 import unicodedata
+from array import array
 from functools import cached_property
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -33,7 +33,7 @@ from quipu.session import read_input
 #: The vocabulary used by default, inside the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 #: Entries that each of a Python worker's tables keeps.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 #: Stands for the end of a word inside the automaton; a byte-level symbol is never this character.
 _END = "\n"
@@ -84,6 +84,10 @@ class Vocabulary:
     def special_pattern(self) -> regex.Pattern:
         return regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")" if self.specials else "((?!))")
 
+    @cached_property
+    def special_starts(self) -> set[str]:
+        return {token[0] for token in self.specials}
+
     @cached_property
     def word_pattern(self) -> regex.Pattern:
         return regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -105,12 +109,16 @@ class Vocabulary:
         return out
 
     @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
+    def keys(self) -> dict[str, int]:
+        """Ids of the tokens by their symbols, with the end mark for those that close a word."""
         suffix = self.spec["model"]["end_of_word_suffix"]
+        return {t.removesuffix(suffix) + _END if t.endswith(suffix) else t: i for t, i in self.spec["model"]["vocab"].items()}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for token, i in self.spec["model"]["vocab"].items():
-            key = token.removesuffix(suffix) + _END if token.endswith(suffix) else token
-            found.add_word(key, (i, len(key)))
+        for key in self.keys:
+            found.add_word(key, len(key))
         found.make_automaton()
         return found
 
@@ -147,48 +155,53 @@ class Vocabulary:
             for b, end_b in self._border(right, 0)
         )
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """Tokens of one lower-case word: the longest that fits at each place, stepping back from dead ends."""
         symbols = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])
         symbols += _END
-        size = len(symbols)
-        fitting: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
-        for end, match in self.automaton.iter(symbols):
-            fitting[end + 1 - match[1]].append(match)
-        fits, path, places, dead, at = self.fits, [-1], [0], set(), 0
+        keys, fits, reach = self.keys, self.fits, self.automaton.longest_prefix
+        size, at, left, path, pieces, dead = len(symbols), 0, -1, [], [], set()
+        piece = symbols[: reach(symbols)]
         while at < size:
-            left = path[-1]
-            options = fitting[at]
-            while options:
-                token, length = options.pop()
-                if at + length not in dead and (left < 0 or fits[left, token]):
-                    path.append(token)
-                    at += length
-                    places.append(at)
+            while piece:
+                token = keys.get(piece)
+                if token is not None and at + len(piece) not in dead and (left < 0 or fits[left, token]):
                     break
+                piece = piece[:-1]
+            if piece:
+                path.append(token)
+                pieces.append(piece)
+                at += len(piece)
+                left = token
+                rest = symbols[at:]
+                piece = rest[: reach(rest)] if rest else ""
             else:
                 dead.add(at)
-                places.pop(), path.pop()
-                at = places[-1]
-        return path[1:]
-
-    def encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        """Tokens of a piece of text without white space."""
-        out: list[int] = []
-        for part in self.special_pattern.split(chunk):
-            if part in self.specials:
-                out.append(self.specials[part])
-                continue
-            # Characters are lower-cased one by one: a capital sigma at a word's end gets no final form.
-            if not part.isascii():
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for word in self.word_pattern.findall(part.lower()):
-                out += self.words[word]
-        return tuple(out)
-
-    def encode(self, text: str) -> list[int]:
+                path.pop()
+                piece = pieces.pop()
+                at -= len(piece)
+                left = path[-1] if path else -1
+                piece = piece[:-1]
+        return array("i", path).tobytes()
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Tokens of a piece of text without white space, as packed 32-bit integers."""
+        if not self.special_starts.isdisjoint(chunk):
+            parts = self.special_pattern.split(chunk)
+            if len(parts) > 1:
+                return b"".join(array("i", [self.specials[p]]).tobytes() if p in self.specials else self.encode_chunk(p) for p in parts)
+        # Characters are lower-cased one by one: a capital sigma at a word's end gets no final form.
+        if not chunk.isascii():
+            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
+        chunk = chunk.lower()
+        if chunk.isalpha():
+            return self.words[chunk]
+        return b"".join([self.words[word] for word in self.word_pattern.findall(chunk)])
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
         chunks = _SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
-        return list(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32)
 
     def forget(self) -> None:
         """Keep the tables of a long-running worker bounded."""
@@ -223,9 +236,8 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary):
     def encode(texts: pa.Array) -> pa.Array:
         words, rows, sizes = _opened(shared), [], [0]
         for text in texts:
-            ids = words.encode(text.as_py() or "")
-            rows.append(np.array(ids, np.int32))
-            sizes.append(len(ids))
+            rows.append(words.encode(text.as_py() or ""))
+            sizes.append(len(rows[-1]))
             words.forget()
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 

@@ -22,14 +22,14 @@ def test_random_words_match_library(library):
     texts = ["".join(draw.choices("abcdeinorst", k=draw.randrange(1, 14))) for _ in range(6000)]
     texts += [draw.choice("aeno") * draw.randrange(1, 90) for _ in range(200)]
     for text, ids in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        assert words.encode(text) == ids.ids, text
+        assert words.encode(text).tolist() == ids.ids, text
 
 
 def test_odd_text_matches_library(library):
     words = bpe.Vocabulary.load(PATH)
     texts = ["", " \t\n", "It's WE'LL I'd", "ΟΔΟΣ ΣΑΣ", "İstanbul", "é ́x", "a\x1cb\x1fc\x85d\xa0e　f", "<|endoftext|>a<|startoftext|>", "½ ² ٣ 12345", "日本語👩‍💻", "a\x00b", "﻿x​y"]
     for text in texts:
-        assert words.encode(text) == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert words.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_columns_match_library(spark, library):
