@@ -27,8 +27,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Signature layout: a pair of similarity 0.8 shares no band with a probability of 0.0002.
 BANDS, BAND_ROWS = 16, 4
-#: Pivots that a bucket compares with all its members in the first round; each round doubles them.
-PIVOTS = 2
+#: Buckets up to this size compare every pair. Larger ones compare so many members, the pivots,
+#: with all others in the first round, and four times as many in each further one.
+SMALL_BUCKET = 8
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -127,7 +128,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
     firsts = prints.groupBy("copy_a", "copy_b").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     members = firsts.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = members.join(shared, "bucket", "left_semi").checkpoint()
+    members = members.join(shared, "bucket").select("bucket", "node", (F.col("count") > SMALL_BUCKET).alias("large")).checkpoint()
     units = known.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").mapInArrow(_units, "id long, units array<long>").checkpoint()
     labels = _linked(spark, members, units)
     copies = prints.select("id", "copy_a", "copy_b").join(firsts.select("copy_a", "copy_b", "node"), ["copy_a", "copy_b"])
@@ -139,39 +140,42 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
 def _linked(spark: SparkSession, members: DataFrame, units: DataFrame) -> DataFrame:
     """Connected groups of nodes over all similar pairs that share a bucket: ``node``, ``label``.
 
-    No bucket emits all its pairs.  A few members, the pivots, are compared with
-    all others and then leave.  A bucket is done when the members left in it
-    are connected already; every pair was then compared or needs no comparison.
+    No large bucket emits all its pairs.  Its pivots are compared with all its
+    other members and then leave.  It is done when the members left in it are
+    connected already; every pair was then compared or needs no comparison.
     """
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, label long")
-    pivots = PIVOTS
+    small = members.where("not large")
+    pairs = small.join(small.select("bucket", F.col("node").alias("other")), "bucket").where("node < other").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    left = members.where("large").select("bucket", "node", F.col("node").alias("label"))
+    pivots, links = SMALL_BUCKET, None
     while True:
-        placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-        mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-        placed = placed.join(mixed, "bucket", "left_semi").checkpoint()
-        if placed.isEmpty():
-            return labels
-        draw = F.xxhash64("node", "bucket")
-        chosen = (
-            placed.groupBy("bucket", F.pmod(draw, F.lit(pivots)).alias("slot"))
-            .agg(F.min(F.struct(draw.alias("draw"), "node", "label")).alias("pivot"))
-            .select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
-        )
-        pairs = (
-            placed.join(chosen, "bucket")
-            .where("label <> pivot_label")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-            .distinct()
-        )
-        pairs = pairs.join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a")
-        pairs = pairs.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        similar = common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)
-        links = links.union(pairs.where(similar).select("a", "b")).checkpoint()
+        chosen = _pivots(left, pivots)
+        through = left.join(chosen, "bucket").where("label <> pivot_label").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+        found = _similar(through if links else pairs.union(through), units)
+        links = (links.union(found) if links else found).checkpoint()
         labels = connected_groups(links)
-        members = placed.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti").select("node", "bucket")
-        pivots *= 2
+        left = left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
+        left = left.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+        mixed = left.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        left = left.join(mixed, "bucket", "left_semi").checkpoint()
+        if left.isEmpty():
+            return labels
+        pivots *= 4
+
+
+def _pivots(placed: DataFrame, number: int) -> DataFrame:
+    """Up to ``number`` members of each bucket, drawn by hash: ``bucket``, ``pivot``, ``pivot_label``."""
+    draw = F.xxhash64("node", "bucket")
+    drawn = placed.groupBy("bucket", F.pmod(draw, F.lit(number)).alias("slot")).agg(F.min(F.struct(draw.alias("draw"), "node", "label")).alias("pivot"))
+    return drawn.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
+
+
+def _similar(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose weighted similarity reaches the threshold."""
+    pairs = pairs.distinct().join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a")
+    pairs = pairs.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return pairs.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
