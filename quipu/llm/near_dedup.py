@@ -27,9 +27,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Signature layout: a pair of similarity 0.8 shares no band with a probability of 0.0002.
 BANDS, BAND_ROWS = 16, 4
-#: Buckets up to this size compare every pair. Larger ones compare so many members, the pivots,
-#: with all others in the first round, and four times as many in each further one.
-SMALL_BUCKET = 8
+#: Buckets up to this size compare every pair. Larger ones compare a few members, the pivots, with
+#: all others: so many in the first round, and four times as many in each further one.
+SMALL_BUCKET, FIRST_PIVOTS = 8, 2
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -143,29 +143,36 @@ def _linked(spark: SparkSession, members: DataFrame, units: DataFrame) -> DataFr
     No large bucket emits all its pairs.  Its pivots are compared with all its
     other members and then leave.  It is done when the members left in it are
     connected already; every pair was then compared or needs no comparison.
+
+    The rounds ask for merge joins: a broadcast table per join and round would
+    pile up in the driver.
     """
     small = members.where("not large")
     pairs = small.join(small.select("bucket", F.col("node").alias("other")), "bucket").where("node < other").select(F.col("node").alias("a"), F.col("other").alias("b"))
     left = members.where("large").select("bucket", "node", F.col("node").alias("label"))
-    pivots, links = SMALL_BUCKET, None
+    pivots, links = FIRST_PIVOTS, None
     while True:
         chosen = _pivots(left, pivots)
-        through = left.join(chosen, "bucket").where("label <> pivot_label").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+        through = left.join(chosen.hint("merge"), "bucket").where("label <> pivot_label").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         found = _similar(through if links else pairs.union(through), units)
         links = (links.union(found) if links else found).checkpoint()
         labels = connected_groups(links)
-        left = left.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
-        left = left.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+        left = left.join(chosen.select("bucket", F.col("pivot").alias("node")).hint("merge"), ["bucket", "node"], "left_anti").select("bucket", "node")
+        left = left.join(labels.hint("merge"), "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
         mixed = left.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        left = left.join(mixed, "bucket", "left_semi").checkpoint()
+        left = left.join(mixed.hint("merge"), "bucket", "left_semi").checkpoint()
         if left.isEmpty():
             return labels
         pivots *= 4
 
 
 def _pivots(placed: DataFrame, number: int) -> DataFrame:
-    """Up to ``number`` members of each bucket, drawn by hash: ``bucket``, ``pivot``, ``pivot_label``."""
-    draw = F.xxhash64("node", "bucket")
+    """Up to ``number`` members of each bucket: ``bucket``, ``pivot``, ``pivot_label``.
+
+    The draw depends on the member alone, so a family of near copies has the
+    same pivots in all the buckets it shares and each pair is compared once.
+    """
+    draw = F.xxhash64("node")
     drawn = placed.groupBy("bucket", F.pmod(draw, F.lit(number)).alias("slot")).agg(F.min(F.struct(draw.alias("draw"), "node", "label")).alias("pivot"))
     return drawn.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
 
@@ -187,10 +194,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
     while True:
-        near = both.join(labels.select(F.col("node").alias("other"), "label"), "other").groupBy("node").agg(F.min("label").alias("near"))
-        step = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        near = both.join(labels.select(F.col("node").alias("other"), "label").hint("merge"), "other").groupBy("node").agg(F.min("label").alias("near"))
+        step = labels.join(near.hint("merge"), "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         far = labels.select(F.col("node").alias("label"), F.col("label").alias("far"))
-        step = step.join(far, "label").select("node", "old", F.least("label", "far").alias("label")).checkpoint()
+        step = step.join(far.hint("merge"), "label").select("node", "old", F.least("label", "far").alias("label")).checkpoint()
         labels = step.select("node", "label")
         if step.where("label < old").isEmpty():
             return labels
