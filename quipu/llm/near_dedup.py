@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm.texts import ALPHANUMERIC, LOWER, in_slices, mix, scan_words, text_bytes, window_hashes, window_starts
-from quipu.session import ensure_checkpoint_dir, read_input
+from quipu.llm.staging import Staging
+from quipu.session import read_input
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -121,23 +122,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
     id share a class.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    stage = Staging(spark, "near-dedup")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = rows.where("id is not null")
-    prints = known.mapInArrow(_fingerprints, "id long, copy_a long, copy_b long, bands array<long>").checkpoint()
+    prints = stage.write(known.mapInArrow(_fingerprints, "id long, copy_a long, copy_b long, bands array<long>"), "prints")
     firsts = prints.groupBy("copy_a", "copy_b").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     members = firsts.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = members.join(shared, "bucket").select("bucket", "node", (F.col("count") > SMALL_BUCKET).alias("large")).checkpoint()
-    units = known.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").mapInArrow(_units, "id long, units array<long>").checkpoint()
-    labels = _linked(spark, members, units)
+    members = stage.write(members.join(shared, "bucket").select("bucket", "node", (F.col("count") > SMALL_BUCKET).alias("large")), "members")
+    compared = known.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    units = stage.write(compared.mapInArrow(_units, "id long, units array<long>"), "units")
+    labels = _linked(stage, members, units)
     copies = prints.select("id", "copy_a", "copy_b").join(firsts.select("copy_a", "copy_b", "node"), ["copy_a", "copy_b"])
     classes = copies.join(labels, "node", "left").groupBy("id").agg(F.min(F.coalesce("label", "node")).alias("class_id"))
     found = rows.select("id").join(classes, "id", "left")
     return found.select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
-def _linked(spark: SparkSession, members: DataFrame, units: DataFrame) -> DataFrame:
+def _linked(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
     """Connected groups of nodes over all similar pairs that share a bucket: ``node``, ``label``.
 
     No large bucket emits all its pairs.  Its pivots are compared with all its
@@ -155,12 +157,14 @@ def _linked(spark: SparkSession, members: DataFrame, units: DataFrame) -> DataFr
         chosen = _pivots(left, pivots)
         through = left.join(chosen.hint("merge"), "bucket").where("label <> pivot_label").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         found = _similar(through if links else pairs.union(through), units)
-        links = (links.union(found) if links else found).checkpoint()
-        labels = connected_groups(links)
+        links = stage.write(links.union(found) if links else found, "links")
+        stage.drop_old("links")
+        labels = connected_groups(links, stage)
         left = left.join(chosen.select("bucket", F.col("pivot").alias("node")).hint("merge"), ["bucket", "node"], "left_anti").select("bucket", "node")
         left = left.join(labels.hint("merge"), "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
         mixed = left.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        left = left.join(mixed.hint("merge"), "bucket", "left_semi").checkpoint()
+        left = stage.write(left.join(mixed.hint("merge"), "bucket", "left_semi"), "left")
+        stage.drop_old("left")
         if left.isEmpty():
             return labels
         pivots *= 4
@@ -185,22 +189,23 @@ def _similar(pairs: DataFrame, units: DataFrame) -> DataFrame:
     return pairs.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, stage: Staging) -> DataFrame:
     """The smallest node reachable from each node of the undirected links ``a``, ``b``: ``node``, ``label``.
 
     Every round takes the smallest label among a node's neighbours, then the
     label of that label, so long chains shrink by half each time.
     """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
+    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label"))
+    labels = stage.write(labels.withColumn("old", F.lit(None).cast("long")), "labels")
     while True:
         near = both.join(labels.select(F.col("node").alias("other"), "label").hint("merge"), "other").groupBy("node").agg(F.min("label").alias("near"))
         step = labels.join(near.hint("merge"), "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         far = labels.select(F.col("node").alias("label"), F.col("label").alias("far"))
-        step = step.join(far.hint("merge"), "label").select("node", "old", F.least("label", "far").alias("label")).checkpoint()
-        labels = step.select("node", "label")
-        if step.where("label < old").isEmpty():
-            return labels
+        labels = stage.write(step.join(far.hint("merge"), "label").select("node", F.least("label", "far").alias("label"), "old"), "labels")
+        stage.drop_old("labels")
+        if labels.where("label < old").isEmpty():
+            return labels.select("node", "label")
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

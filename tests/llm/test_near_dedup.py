@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from quipu.llm import near_dedup as nd
+from quipu.llm.staging import Staging
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -71,7 +72,6 @@ def test_signatures_estimate_weighted_similarity():
 
 
 def test_chain_and_empty_table(spark):
-    nd.ensure_checkpoint_dir(spark)
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
-    assert {(r["node"], r["label"]) for r in nd.connected_groups(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
+    assert {(r["node"], r["label"]) for r in nd.connected_groups(links, Staging(spark, "test")).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
     assert nd.near_duplicate_classes(spark.createDataFrame([], "id long, body string"), "id", "body").count() == 0
