@@ -57,10 +57,9 @@ def sql_query(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
 
 def filter_rows(df: DataFrame, *predicates: Column) -> DataFrame:
     """Keep rows passing every predicate; a NULL comparison fails."""
-    cond = F.lit(True)
     for p in predicates:
-        cond = cond & F.coalesce(p, F.lit(False))
-    return df.where(cond)
+        df = df.where(p)
+    return df
 
 
 def filter_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:

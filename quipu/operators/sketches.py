@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A quantile summary with this accuracy keeps the rank error below n / 10000.
 QUANTILE_ACCURACY = 10000
@@ -27,7 +28,10 @@ def approx_distinct(
     a group holds few values.  Sketches are built per task, merged after the
     shuffle, and stay a few kilobytes whatever the data size.
     """
-    agg = F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias(out)
+    # The sketch skips empty strings, so text values get a constant character in front.
+    is_text = isinstance(df.schema[column].dataType, StringType)
+    value = F.concat(F.lit("="), F.col(column)) if is_text else F.col(column)
+    agg = F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(out)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 

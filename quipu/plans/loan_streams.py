@@ -9,6 +9,9 @@ with ``once=False`` keep running on a processing-time trigger.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,8 +46,14 @@ COUNTS_TABLE = "quipu_loans.conteo_por_origen"
 PROGRESS_TABLE = "quipu_loans.conteo_por_origen_avance"
 STATE_TOTALS_TABLE = "quipu_loans.totales_por_estado"
 
-# The writers appending to the loan table: writer name and the ``type`` it delivers.
-WRITERS = {"stream_a": "stream A", "stream_b": "stream B"}
+
+def run_table(table: str) -> str:
+    """A table name for one run of a job, so that runs side by side never share files or checkpoints.
+
+    A job that is to continue its own table after a restart is given that
+    table's name instead.
+    """
+    return f"{table}_{uuid.uuid4().hex[:12]}"
 
 
 def loan_stream_schema(spark: SparkSession, data_dir: str) -> StructType:
@@ -53,48 +62,58 @@ def loan_stream_schema(spark: SparkSession, data_dir: str) -> StructType:
 
 
 def arriving_loans(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """``loan_stream`` read as a stream."""
+    """``loan_stream``, one file or a folder of part files, read as a stream."""
     schema = loan_stream_schema(spark, data_dir)
-    return stream_files(spark, data_dir, "loan_stream.parquet", schema, files_per_batch)
+    return stream_files(spark, f"{data_dir.rstrip('/')}/loan_stream.parquet", schema, files_per_batch)
 
 
 def conform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the arriving stream to the loan table's six columns and append it
     (redeliveries included) to a fresh table; return that table's rows."""
-    create_loan_table(spark, CONFORMED_TABLE)
-    query = start_writer(arriving_loans(spark, data_dir), CONFORMED_TABLE, "llegadas")
+    table = run_table(CONFORMED_TABLE)
+    create_loan_table(spark, table)
+    query = start_writer(arriving_loans(spark, data_dir), table, "llegadas")
     await_all([query])
-    return loan_rows(spark, CONFORMED_TABLE)
+    return loan_rows(spark, table)
 
 
 def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in loans from each writer's numbered ticks, one per (type, value)."""
-    create_loan_table(spark, SIMULATED_TABLE)
+    table = run_table(SIMULATED_TABLE)
+    create_loan_table(spark, table)
     ticks = arriving_loans(spark, data_dir).select("type", "value", "timestamp")
     loans = stream_enrich(drop_redeliveries(ticks, ["type", "value"]), "value")
-    await_all([start_writer(loans, SIMULATED_TABLE, "simulados")])
-    return loan_rows(spark, SIMULATED_TABLE)
+    await_all([start_writer(loans, table, "simulados")])
+    return loan_rows(spark, table)
 
 
 def writer_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """One stream per writer, each without its redelivered records."""
+    """One stream per writer that has delivered records, each without its redelivered ones.
+
+    Writers are named after the ``type`` they deliver; there are as many as
+    source systems, not as records.
+    """
     arriving = arriving_loans(spark, data_dir)
-    return {
-        name: drop_redeliveries(arriving.where(F.col("type") == origin), ["type", "value"])
-        for name, origin in WRITERS.items()
-    }
+    origins = [r["type"] for r in read_input(spark, data_dir, "loan_stream").select("type").distinct().orderBy("type").collect()]
+    streams = {}
+    for origin in origins:
+        name = re.sub(r"[^a-z0-9]+", "_", origin.lower())
+        name = name if name not in streams else f"{name}_{len(streams)}"
+        streams[name] = drop_redeliveries(arriving.where(F.col("type") == origin), ["type", "value"])
+    return streams
 
 
-def seed_and_fan_in(spark: SparkSession, data_dir: str) -> None:
-    """Seed the loan table from the snapshot, then run both writers to the end of their input."""
-    seed_loan_table(spark, loan_seed(spark, data_dir), LOAN_TABLE)
-    await_all(fan_in(writer_streams(spark, data_dir), LOAN_TABLE))
+def seed_and_fan_in(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Seed a loan table from the snapshot, then run all writers to the end of their input."""
+    seed_loan_table(spark, loan_seed(spark, data_dir), table)
+    await_all(fan_in(writer_streams(spark, data_dir), table))
 
 
 def fan_in_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed the loan table, then append both writers concurrently, exactly once."""
-    seed_and_fan_in(spark, data_dir)
-    return loan_rows(spark, LOAN_TABLE)
+    """Seed this run's loan table, then append all writers concurrently, exactly once."""
+    table = run_table(LOAN_TABLE)
+    seed_and_fan_in(spark, data_dir, table)
+    return loan_rows(spark, table)
 
 
 def _live_while_writing(
@@ -105,22 +124,23 @@ def _live_while_writing(
     result_table: str,
     progress_table: str | None = None,
 ) -> DataFrame:
-    """Seed, start a live aggregate over the loan table, run both writers while it
-    runs, then let it catch up and return its final result."""
-    seed_loan_table(spark, loan_seed(spark, data_dir), LOAN_TABLE)
+    """Seed this run's loan table, start a live aggregate over it, run all writers while
+    it runs, then let it catch up and return its final result."""
+    table = run_table(LOAN_TABLE)
+    seed_loan_table(spark, loan_seed(spark, data_dir), table)
     if progress_table:
         save_table(
             spark.createDataFrame([], "batch_id bigint, type string, count bigint"), progress_table
         )
     # No cap on files per micro-batch: each micro-batch takes every batch
     # published so far, whole, never part of one.
-    live_stream = stream_loan_table(spark, LOAN_TABLE)
+    live_stream = stream_loan_table(spark, table)
     aggregate = aggregate_of(live_stream)
     # The result starts empty: a table with no rows yet gives no micro-batch.
     save_table(spark.createDataFrame([], aggregate.schema), result_table)
-    live = start_live(aggregate, LOAN_TABLE, name, result_table, progress_table, once=False, interval="0 seconds")
+    live = start_live(aggregate, table, name, result_table, progress_table, once=False, interval="0 seconds")
     try:
-        await_all(fan_in(writer_streams(spark, data_dir), LOAN_TABLE))
+        await_all(fan_in(writer_streams(spark, data_dir), table))
         live.processAllAvailable()
     finally:
         live.stop()
@@ -130,21 +150,20 @@ def _live_while_writing(
 
 def counts_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-origin counts of the loan table while the writers append; final counts."""
-    return _live_while_writing(spark, data_dir, counts_by_origin, "counts_by_origin", COUNTS_TABLE)
+    return _live_while_writing(spark, data_dir, counts_by_origin, "counts_by_origin", run_table(COUNTS_TABLE))
 
 
 def counts_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intermediate set of per-origin counts, tagged with its micro-batch."""
-    _live_while_writing(
-        spark, data_dir, counts_by_origin, "counts_progress", COUNTS_TABLE, PROGRESS_TABLE
-    )
-    spark.catalog.refreshTable(PROGRESS_TABLE)
-    return spark.read.table(PROGRESS_TABLE)
+    progress = run_table(PROGRESS_TABLE)
+    _live_while_writing(spark, data_dir, counts_by_origin, "counts_progress", run_table(COUNTS_TABLE), progress)
+    spark.catalog.refreshTable(progress)
+    return spark.read.table(progress)
 
 
 def state_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running loans and totals per state over the loan table; final result."""
-    return _live_while_writing(spark, data_dir, totals_by_state, "state_totals", STATE_TOTALS_TABLE)
+    return _live_while_writing(spark, data_dir, totals_by_state, "state_totals", run_table(STATE_TOTALS_TABLE))
 
 
 # ----------------------------------------------------------- equivalent SQL
@@ -154,7 +173,7 @@ CONFORMED_ROWS_SQL = """
 SELECT loan_id, funded_amnt, paid_amnt, addr_state, type, "timestamp" FROM loan_stream"""
 
 _TABLE_ROWS = """WITH delivered AS (
-  SELECT DISTINCT ON (type, value) * FROM loan_stream WHERE type IN ('stream A', 'stream B')
+  SELECT DISTINCT ON (type, value) * FROM loan_stream
 ),
 table_rows AS (
   SELECT 'batch' AS type, addr_state, funded_amnt, paid_amnt FROM loan_seed
@@ -165,7 +184,7 @@ table_rows AS (
 
 STREAMED_ROWS_SQL = """
 SELECT DISTINCT ON (type, value) loan_id, funded_amnt, paid_amnt, addr_state, type, "timestamp"
-FROM loan_stream WHERE type IN ('stream A', 'stream B')"""
+FROM loan_stream"""
 
 COUNTS_BY_ORIGIN_SQL = _TABLE_ROWS + "SELECT type, count(*) AS count FROM table_rows GROUP BY type"
 

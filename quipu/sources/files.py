@@ -87,7 +87,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = blocks.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"])
+    numbered = raw.join(offsets, ["file_name", "_block"])
     line_no = (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

@@ -18,17 +18,21 @@ from quipu.streaming.loan_table import (
     query_name,
     writer_checkpoint,
 )
-from quipu.session import path_exists
+from quipu.session import hadoop_fs, path_exists
 
 
 def stream_files(
-    spark: SparkSession, folder: str, file_glob: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream the Parquet files at ``path``: one file, or a folder that part files arrive in."""
+    fs, location = hadoop_fs(spark, path)
+    reader = spark.readStream.schema(schema)
+    if fs.getFileStatus(location).isFile():
+        # A stream reads folders only: take the one that holds the file, and no other file in it.
+        reader, path = reader.option("pathGlobFilter", location.getName()), location.getParent().toString()
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_sequence(spark: SparkSession, rows: int = 100, per: str = "second") -> DataFrame:
@@ -68,32 +72,16 @@ def stream_enrich(stream: DataFrame, key: str, origin: str | None = None, seed:
     return out
 
 
-def drop_redeliveries(
-    stream: DataFrame,
-    keys: list[str],
-    event_time: str | None = None,
-    max_delay: str | None = None,
-) -> DataFrame:
+def drop_redeliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Drop rows whose ``keys`` were already delivered, in this or any earlier batch.
 
     The delivered keys live in the query's state store (partitioned by key
     hash across tasks and checkpointed with each batch), so a replayed batch
-    drops exactly what it dropped the first time.  By default every key is
-    kept for the life of the query.  When records arrive at most
-    ``max_delay`` (for example ``"7 hours"``) behind the latest ``event_time``
-    seen and redeliveries come within that delay, pass both: keys are then
-    forgotten once the watermark passes them, bounding the state.  Records
-    later than that would be dropped as late, so use it only with such a
-    bound.
+    drops exactly what it dropped the first time.  Every key is kept for the
+    life of the query, since a record may come again at any time; with the
+    RocksDB state store that state may outgrow memory.
     """
-    if max_delay is None:
-        return stream.dropDuplicates(keys)
-    if event_time is None:
-        raise ValueError("max_delay needs the event_time column it applies to")
-    # Watermarks run on instants; wall-clock times are read in the session's zone.
-    instant = "_event_instant"
-    marked = stream.withColumn(instant, F.col(event_time).cast("timestamp")).withWatermark(instant, max_delay)
-    return marked.dropDuplicatesWithinWatermark(keys).drop(instant)
+    return stream.dropDuplicates(keys)
 
 
 def start_writer(

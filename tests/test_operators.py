@@ -13,64 +13,64 @@ from quipu.sources.local import from_rows, from_rows_typed, from_values
 
 
 @pytest.fixture
-def heroes(spark):
+def tools(spark):
     # Made-up rows for the test, with a repeated key and a NULL key.
-    return from_rows(spark, [("Deadpool", 3), ("Iron Man", 1), ("Groot", 7), ("Copy", 3), ("Nobody", None)], ["name", "id"])
+    return from_rows(spark, [("Kettle", 3), ("Ladder", 1), ("Zither", 7), ("Anvil", 3), ("Marble", None)], ["name", "id"])
 
 
 @pytest.fixture
-def races(spark):
+def materials(spark):
     # Made-up rows for the test, with a NULL key.
-    return from_rows(spark, [("Kryptoniano", 5), ("Mutante", 3), ("Humano", 1), ("Nadie", None)], ["race", "id"])
+    return from_rows(spark, [("Tin", 5), ("Brass", 3), ("Oak", 1), ("Slate", None)], ["material", "id"])
 
 
-def test_inferred_types(heroes):
-    assert heroes.schema["id"].dataType.simpleString() == "bigint"
+def test_inferred_types(tools):
+    assert tools.schema["id"].dataType.simpleString() == "bigint"
 
 
-def test_inner_join_on_keeps_both_keys(heroes, races):
-    out = rel.join_inner_on(heroes, races, "id", "id")
-    assert out.columns == ["name", "id", "race", "id_right"]
+def test_inner_join_on_keeps_both_keys(tools, materials):
+    out = rel.join_inner_on(tools, materials, "id", "id")
+    assert out.columns == ["name", "id", "material", "id_right"]
     assert sorted((r.name, r.id, r.id_right) for r in out.collect()) == [
-        ("Copy", 3, 3), ("Deadpool", 3, 3), ("Iron Man", 1, 1)
+        ("Anvil", 3, 3), ("Kettle", 3, 3), ("Ladder", 1, 1)
     ]
 
 
-def test_full_outer_keeps_unmatched_and_null_keys(heroes, races):
-    out = rel.join_full_outer(heroes, races, "id")
-    got = sorted(out.collect(), key=lambda r: (r.id is None, r.id or 0, r.name or "", r.race or ""))
-    assert [(r.id, r.name, r.race) for r in got] == [
-        (1, "Iron Man", "Humano"),
-        (3, "Copy", "Mutante"),
-        (3, "Deadpool", "Mutante"),
-        (5, None, "Kryptoniano"),
-        (7, "Groot", None),
-        (None, None, "Nadie"),
-        (None, "Nobody", None),
+def test_full_outer_keeps_unmatched_and_null_keys(tools, materials):
+    out = rel.join_full_outer(tools, materials, "id")
+    got = sorted(out.collect(), key=lambda r: (r.id is None, r.id or 0, r.name or "", r.material or ""))
+    assert [(r.id, r.name, r.material) for r in got] == [
+        (1, "Ladder", "Oak"),
+        (3, "Anvil", "Brass"),
+        (3, "Kettle", "Brass"),
+        (5, None, "Tin"),
+        (7, "Zither", None),
+        (None, None, "Slate"),
+        (None, "Marble", None),
     ]
-    counts = {r.race: r["count"] for r in rel.outer_join_count(heroes, races, "id", "race").collect()}
-    assert counts == {"Humano": 1, "Mutante": 2, "Kryptoniano": 1, "Nadie": 1, None: 2}
+    counts = {r.material: r["count"] for r in rel.outer_join_count(tools, materials, "id", "material").collect()}
+    assert counts == {"Oak": 1, "Brass": 2, "Tin": 1, "Slate": 1, None: 2}
 
 
-def test_full_outer_with_an_empty_side(spark, heroes):
-    empty = spark.createDataFrame([], "race string, id bigint")
-    assert rel.join_full_outer(heroes, empty, "id").count() == heroes.count()
-    assert rel.join_full_outer(empty, heroes, "id").count() == heroes.count()
+def test_full_outer_with_an_empty_side(spark, tools):
+    empty = spark.createDataFrame([], "material string, id bigint")
+    assert rel.join_full_outer(tools, empty, "id").count() == tools.count()
+    assert rel.join_full_outer(empty, tools, "id").count() == tools.count()
 
 
-def test_rename_by_position_checks_count(heroes):
-    assert rel.rename_columns(heroes, ["nombre", "codigo"]).columns == ["nombre", "codigo"]
+def test_rename_by_position_checks_count(tools):
+    assert rel.rename_columns(tools, ["nombre", "codigo"]).columns == ["nombre", "codigo"]
     with pytest.raises(ValueError):
-        rel.rename_columns(heroes, ["solo"])
+        rel.rename_columns(tools, ["solo"])
 
 
-def test_filters_treat_null_as_failing(heroes):
-    assert rel.filter_rows(heroes, F.col("id") > 2).count() == 3
-    assert rel.filter_in(heroes, "name", ["Groot", "groot"]).count() == 1
+def test_filters_treat_null_as_failing(tools):
+    assert rel.filter_rows(tools, F.col("id") > 2).count() == 3
+    assert rel.filter_in(tools, "name", ["Zither", "zither"]).count() == 1
 
 
-def test_group_profile_smallest_first(heroes):
-    out = rel.group_profile(heroes, ["id"], "id", "avg", "total").collect()
+def test_group_profile_smallest_first(tools):
+    out = rel.group_profile(tools, ["id"], "id", "avg", "total").collect()
     assert [r.total for r in out] == sorted(r.total for r in out)
 
 

@@ -121,7 +121,8 @@ def test_schema_mismatch_is_refused(spark):
 
 def test_writer_without_checkpoint_but_published_batches_is_refused(spark):
     table = loan_streams.CONFORMED_TABLE
-    loan_streams.conform_stream(spark, ODD)
+    create_loan_table(spark, table)
+    writers.await_all([writers.start_writer(loan_streams.arriving_loans(spark, ODD), table, "llegadas")])
     from quipu.session import hadoop_fs
 
     fs, path = hadoop_fs(spark, loan_table.writer_checkpoint(spark, table, "llegadas"))
@@ -148,17 +149,31 @@ def test_rate_ticks_enrich_repeatably(spark):
     assert all(r.funded_amnt - 200 < r.paid_amnt <= r.funded_amnt for r in rows)
 
 
-def test_bounded_redelivery_state_gives_the_same_table(spark):
-    table = "quipu_loans.prestamos_acotados"
-    create_loan_table(spark, table)
-    arriving = loan_streams.arriving_loans(spark, ODD).where(F.col("type") == "stream B")
-    deduped = writers.drop_redeliveries(arriving, ["type", "value"], "timestamp", "7 hours")
-    writers.await_all([writers.start_writer(deduped, table, "b")])
-    expected = spark.read.parquet(f"{ODD}/loan_stream.parquet").where(F.col("type") == "stream B")
-    expected = expected.dropDuplicates(["type", "value"]).select(*LOAN_COLUMNS)
-    assert sorted(loan_rows(spark, table).collect()) == sorted(expected.collect())
-    with pytest.raises(ValueError):
-        writers.drop_redeliveries(arriving, ["type", "value"], max_delay="1 hour")
+@pytest.fixture(scope="module")
+def folder_of_parts(spark, tmp_path_factory):
+    """The odd tables with the loan stream as a folder of part files, and a third writer made up for the test."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    stream = spark.read.parquet(f"{ODD}/loan_stream.parquet")
+    third = stream.where("type = 'stream A' AND value % 5 = 0").withColumn("type", F.lit("stream C"))
+    stream.unionByName(third).repartition(5).write.parquet(f"{folder}/loan_stream.parquet")
+    spark.read.parquet(f"{ODD}/loan_seed.parquet").write.parquet(f"{folder}/loan_seed.parquet")
+    return folder
+
+
+def test_stream_in_part_files_is_read_whole(spark, folder_of_parts):
+    stream = spark.read.parquet(f"{folder_of_parts}/loan_stream.parquet")
+    assert loan_streams.conform_stream(spark, folder_of_parts).count() == stream.count()
+    expected = {r["type"]: r["count"] for r in stream.dropDuplicates(["type", "value"]).groupBy("type").count().collect()}
+    expected["batch"] = loans.loan_seed(spark, folder_of_parts).count()
+    assert {r["type"]: r["count"] for r in loan_streams.counts_by_origin_job(spark, folder_of_parts).collect()} == expected
+
+
+def test_earlier_result_outlives_later_jobs(spark):
+    first = loan_streams.fan_in_job(spark, ODD)
+    before = first.count()
+    loans.seed_ingest(spark, ODD)
+    loan_streams.fan_in_job(spark, ODD)
+    assert first.count() == before
 
 
 def test_live_counts_survive_a_restart(spark):
@@ -202,7 +217,7 @@ def test_two_writers_crash_concurrently_and_recover(spark):
             raise RuntimeError("crash after publishing")
 
     def start(writer, origin, publisher_cls):
-        arriving = loan_streams.stream_files(spark, ODD, "loan_stream.parquet", schema)
+        arriving = loan_streams.stream_files(spark, f"{ODD}/loan_stream.parquet", schema)
         rows = loan_table.conform(
             writers.drop_redeliveries(arriving.where(F.col("type") == origin), ["type", "value"])
         )
