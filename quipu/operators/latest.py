@@ -130,7 +130,12 @@ def merge_latest_by_range(
         if partitions != [RANGE_COLUMN]:
             raise ValueError(f"table {table} is not partitioned by {RANGE_COLUMN}; load it with reset=True")
         stored_width = _properties(spark, table).get(WIDTH_PROPERTY)
-        if stored_width is not None and int(stored_width) != int(width):
+        if stored_width is None:
+            # A table taken over from its files alone: its rows tell whether the width fits.
+            if not spark.read.table(table).where(F.col(RANGE_COLUMN) != key_range(key, width)).isEmpty():
+                raise ValueError(f"table {table} holds ranges of another width than {width}; a different width would store a key twice")
+            spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{int(width)}')")
+        elif int(stored_width) != int(width):
             raise ValueError(
                 f"table {table} holds ranges of {stored_width} keys, not {width}; "
                 "a different width would store a key twice"

@@ -194,3 +194,15 @@ def test_range_upsert_refuses_another_width(spark):
     with pytest.raises(ValueError, match="ranges of 1000"):
         store.upsert_sales(sales.limit(10), table, width=2000)
     store.upsert_sales(sales.limit(10), table, width=1000)
+
+
+def test_range_upsert_checks_a_table_of_unknown_width_by_its_rows(spark):
+    from quipu.operators.latest import WIDTH_PROPERTY
+
+    table = "quipu_retail.ventas_ancho_desconocido"
+    sales = store.store_sales(spark, ODD)
+    stored = store.upsert_sales(sales, table, width=1000).count()
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{WIDTH_PROPERTY}')")
+    with pytest.raises(ValueError, match="another width"):
+        store.upsert_sales(sales, table, width=2000)
+    assert store.upsert_sales(sales, table, width=1000).count() == stored
