@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm.texts import ALPHANUMERIC, LOWER, in_slices, mix, scan_words, text_bytes, window_hashes, window_starts
@@ -28,9 +28,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Signature layout: a pair of similarity 0.8 shares no band with a probability of 0.0002.
 BANDS, BAND_ROWS = 16, 4
-#: Buckets up to this size compare every pair. Larger ones compare a few members, the pivots, with
-#: all others: so many in the first round, and four times as many in each further one.
-SMALL_BUCKET, FIRST_PIVOTS = 8, 2
+#: Buckets with up to so many unconnected members compare every pair. Larger ones compare a few members,
+#: the pivots, with all others: so many at first, and eight times as many in each further round.
+SMALL_BUCKET, FIRST_PIVOTS = 16, 16
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -100,6 +100,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "id": batch.column("id").take(pa.array(found)),
                 "copy_a": np.add.reduceat(units, at).view(np.int64),
                 "copy_b": np.add.reduceat(mix(units), at).view(np.int64),
+                "size": np.diff(np.append(at, len(rows))),
                 "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
             }
         )
@@ -125,11 +126,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
     stage = Staging(spark, "near-dedup")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = rows.where("id is not null")
-    prints = stage.write(known.mapInArrow(_fingerprints, "id long, copy_a long, copy_b long, bands array<long>"), "prints")
-    firsts = prints.groupBy("copy_a", "copy_b").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
-    members = firsts.select("node", F.explode("bands").alias("bucket"))
+    prints = stage.write(known.mapInArrow(_fingerprints, "id long, copy_a long, copy_b long, size long, bands array<long>"), "prints")
+    firsts = prints.groupBy("copy_a", "copy_b").agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    members = firsts.select("node", "size", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = stage.write(members.join(shared, "bucket").select("bucket", "node", (F.col("count") > SMALL_BUCKET).alias("large")), "members")
+    members = stage.write(members.join(shared, "bucket"), "members")
+    crowds = members.groupBy("node").agg(F.sum("count").alias("crowd"))
+    members = stage.write(members.drop("count").join(crowds, "node"), "members")
+    stage.drop_old("members")
     compared = known.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     units = stage.write(compared.mapInArrow(_units, "id long, units array<long>"), "units")
     labels = _linked(stage, members, units)
@@ -142,43 +146,77 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
 def _linked(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
     """Connected groups of nodes over all similar pairs that share a bucket: ``node``, ``label``.
 
-    No large bucket emits all its pairs.  Its pivots are compared with all its
-    other members and then leave.  It is done when the members left in it are
-    connected already; every pair was then compared or needs no comparison.
+    First every node is compared with one node only, the most crowded that it
+    shares a bucket with, which connects most of a family.  Further rounds look
+    at buckets whose members are not connected yet.  Members that have too few
+    shingles in common with other groups to be similar to any leave.  Small
+    buckets then compare all pairs; in large ones a few pivots are compared
+    with all other members and leave.  So every pair was compared, is connected
+    already or cannot be similar.
 
     The rounds ask for merge joins: a broadcast table per join and round would
     pile up in the driver.
     """
-    small = members.where("not large")
-    pairs = small.join(small.select("bucket", F.col("node").alias("other")), "bucket").where("node < other").select(F.col("node").alias("a"), F.col("other").alias("b"))
-    left = members.where("large").select("bucket", "node", F.col("node").alias("label"))
-    pivots, links = FIRST_PIVOTS, None
+    centre = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("centre"))
+    nearest = members.join(centre.hint("merge"), "bucket").where("node <> centre.node").groupBy("node").agg(F.max("centre").alias("centre"))
+    links = stage.write(_similar(nearest.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")), units), "links")
+    left, pivots = members, FIRST_PIVOTS
     while True:
-        chosen = _pivots(left, pivots)
-        through = left.join(chosen.hint("merge"), "bucket").where("label <> pivot_label").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-        found = _similar(through if links else pairs.union(through), units)
-        links = stage.write(links.union(found) if links else found, "links")
-        stage.drop_old("links")
         labels = connected_groups(links, stage)
-        left = left.join(chosen.select("bucket", F.col("pivot").alias("node")).hint("merge"), ["bucket", "node"], "left_anti").select("bucket", "node")
-        left = left.join(labels.hint("merge"), "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-        mixed = left.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        left = stage.write(left.join(mixed.hint("merge"), "bucket", "left_semi"), "left")
+        left = left.drop("label").join(labels.hint("merge"), "node", "left").select("bucket", "node", "size", "crowd", F.coalesce("label", "node").alias("label"))
+        left = stage.write(_unconnected(left), "left")
         stage.drop_old("left")
         if left.isEmpty():
             return labels
-        pivots *= 4
+        common = _common_with_others(left.where(F.col("members") > SMALL_BUCKET).select("node", "label").distinct(), units)
+        left = left.join(common.hint("merge"), "node", "left")
+        left = left.withColumn("common", F.when(F.col("members") > SMALL_BUCKET, F.coalesce("common", F.lit(0))).otherwise(F.col("size")))
+        smallest_partner = F.greatest("smallest", F.floor(SIMILARITY * F.col("size")))
+        left = left.where(_reaches(F.col("common"), F.col("size"), smallest_partner)).drop("members", "smallest")
+        left = stage.write(_unconnected(left), "left")
+        stage.drop_old("left")
+        small, large = left.where(F.col("members") <= SMALL_BUCKET), left.where(F.col("members") > SMALL_BUCKET)
+        chosen = _pivots(large, pivots)
+        pairs = _possible_pairs(small, small.select("bucket", F.struct("node", "label", "size", "common").alias("pivot"))).union(_possible_pairs(large, chosen))
+        links = stage.write(links.union(_similar(pairs, units)), "links")
+        stage.drop_old("links")
+        left = large.join(chosen.select("bucket", F.col("pivot.node").alias("node")).hint("merge"), ["bucket", "node"], "left_anti")
+        pivots *= 8
+
+
+def _reaches(common: Column, size: Column, other: Column) -> Column:
+    """Whether sets of these sizes are similar enough with ``common`` shared elements."""
+    return common >= SIMILARITY * (size + other - common)
+
+
+def _unconnected(placed: DataFrame) -> DataFrame:
+    """The members of buckets that hold several labels, with the bucket's number of ``members`` and ``smallest`` size."""
+    buckets = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("size").alias("smallest"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return placed.join(buckets.where("low < high").drop("low", "high").hint("merge"), "bucket")
+
+
+def _common_with_others(nodes: DataFrame, units: DataFrame) -> DataFrame:
+    """How many of a node's units also occur under another label: ``node``, ``common``. Nodes without any are left out."""
+    placed = nodes.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "label", F.explode("units").alias("unit"))
+    mixed = placed.groupBy("unit").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("unit")
+    return placed.join(mixed.hint("merge"), "unit", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
 
 
 def _pivots(placed: DataFrame, number: int) -> DataFrame:
-    """Up to ``number`` members of each bucket: ``bucket``, ``pivot``, ``pivot_label``.
+    """Up to ``number`` members of each bucket: ``bucket`` and the struct ``pivot``.
 
-    The draw depends on the member alone, so a family of near copies has the
+    The choice depends on the member alone, so a family of near copies has the
     same pivots in all the buckets it shares and each pair is compared once.
     """
-    draw = F.xxhash64("node")
-    drawn = placed.groupBy("bucket", F.pmod(draw, F.lit(number)).alias("slot")).agg(F.min(F.struct(draw.alias("draw"), "node", "label")).alias("pivot"))
-    return drawn.select("bucket", F.col("pivot.node").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
+    slots = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(number)).alias("slot"))
+    return slots.agg(F.max(F.struct("crowd", "node", "label", "size", "common")).alias("pivot")).select("bucket", F.struct("pivot.node", "pivot.label", "pivot.size", "pivot.common").alias("pivot"))
+
+
+def _possible_pairs(placed: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of members and pivots of one bucket that are not connected and share enough units to be similar."""
+    pairs = placed.join(pivots.hint("merge"), "bucket").where("label <> pivot.label")
+    pairs = pairs.where(_reaches(F.least("common", "pivot.common"), F.col("size"), F.col("pivot.size")))
+    return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
 
 
 def _similar(pairs: DataFrame, units: DataFrame) -> DataFrame:
@@ -186,7 +224,7 @@ def _similar(pairs: DataFrame, units: DataFrame) -> DataFrame:
     pairs = pairs.distinct().join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a")
     pairs = pairs.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return pairs.where(_reaches(common, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
 def connected_groups(links: DataFrame, stage: Staging) -> DataFrame:
