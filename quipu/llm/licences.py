@@ -2,9 +2,10 @@
 
 One automaton holds the words of all licence templates.  Documents stream
 through it word by word; at each word it knows the longest run of preceding
-words that occurs in any template.  Long runs are chained in template order
-into spans, and a template counts as present where a span covers enough of it.
-Short fixed phrases are templates too, found wherever they stand in full.
+words that occurs in any template.  The runs of a document are chained in template order into spans that
+may skip a few words, and a template counts as present where a span covers
+enough of it.  Short fixed phrases are templates too, found wherever they stand
+in full.
 
 Only stretches in which every word belongs to some template are walked; those
 are found for whole batches at once.
@@ -45,6 +46,9 @@ TEMPLATES = [
 #: Shortest run of words that joins a span, words that a span may skip, and the share of a template it must cover.
 RUN_WORDS, GAP_WORDS, COVERED = 3, 4, 0.9
 
+#: A run of words shared with a template: its end in the text, its end in the template, its number of words.
+Run = tuple[int, int, int]
+
 
 class LicenceAutomaton:
     """Suffix automaton over several word sequences, with the places where each state's words end."""
@@ -53,6 +57,7 @@ class LicenceAutomaton:
         self.labels = [label for label, _ in phrases + templates]
         self.n_phrases = len(phrases)
         sequences = [text.split() for _, text in phrases + templates]
+        self.sequences = sequences
         self.lengths = [len(s) for s in sequences]
         vocabulary = sorted({w for s in sequences for w in s})
         data, offsets = text_bytes(pa.array(vocabulary))
@@ -70,6 +75,8 @@ class LicenceAutomaton:
                 self.ends[last].add((which, at + 1))
         for state in sorted(range(1, len(self.size)), key=self.size.__getitem__, reverse=True):
             self.ends[self.link[state]] |= self.ends[state]
+        numbers = [[number[w] for w in words] for words in sequences]
+        self.phrases, self.runs = zip(*(self._matches(state, numbers) for state in range(len(self.size))))
 
     def _add(self, size: int, edges: dict[int, int], link: int) -> int:
         self.next.append(edges)
@@ -106,15 +113,30 @@ class LicenceAutomaton:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, at, -1)
 
-    def scan(self, words: list[int], start: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
-        """Phrases and template spans in a stretch of known words that begins at word ``start``.
+    def _matches(self, state: int, numbers: list[list[int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, int]]]:
+        """What ends in a state: (phrase, words) for whole phrases and (template, end in it, most words, its next word) for runs."""
+        phrases, runs, seen = [], [], set()
+        while state > 0 and self.size[state] >= RUN_WORDS:
+            # Shorter suffixes end in places that the longest run does not end in.
+            for which, end in sorted(self.ends[state] - seen):
+                if which >= self.n_phrases:
+                    if not seen:
+                        runs.append((which, end, self.size[state], numbers[which][end] if end < self.lengths[which] else -2))
+                elif end == self.lengths[which] <= self.size[state]:
+                    phrases.append((which, end))
+            seen |= self.ends[state]
+            state = self.link[state]
+        return phrases, runs
+
+    def scan(self, words: list[int], start: int, places: list[tuple[int, int]], runs: dict[int, list[Run]]) -> None:
+        """Add what stands in a stretch of known words that begins at word ``start`` of its document.
 
-        Returns (phrase, first word) for each place of a phrase and (template,
-        first word, end) for each span that covers enough of a template.
+        ``places`` gets (phrase, first word) for each place of a phrase; ``runs``
+        gets, by template, each run of words that neither the text nor the
+        template continues alike.
         """
         state = length = 0
-        places, runs = [], []
-        for at, word in enumerate(words):
+        for at, (word, following) in enumerate(zip(words, [*words[1:], -1]), start + 1):
             while state and word not in self.next[state]:
                 state = self.link[state]
                 length = self.size[state]
@@ -123,37 +145,65 @@ class LicenceAutomaton:
                 length += 1
             if length < RUN_WORDS:
                 continue
-            # A run is reported where it can't go on; a phrase, wherever it is complete.
-            stops = at + 1 == len(words) or words[at + 1] not in self.next[state]
-            for which, end in self.ends[state]:
-                if which < self.n_phrases:
-                    if end == self.lengths[which] <= length:
-                        places.append((which, start + at + 1 - end))
-                elif stops or end == self.lengths[which]:
-                    size = min(length, end)
-                    runs.append((which, start + at + 1 - size, start + at + 1, end - size, end))
-            # Shorter suffixes end in phrases that the longest run does not end in.
-            shorter = self.link[state]
-            while shorter > 0:
-                for which, end in self.ends[shorter] - self.ends[state]:
-                    if which < self.n_phrases and end == self.lengths[which] <= self.size[shorter]:
-                        places.append((which, start + at + 1 - end))
-                shorter = self.link[shorter]
-        return list(dict.fromkeys(places)), self._chain(runs)
-
-    def _chain(self, runs: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int]]:
-        """Join runs of one template that follow each other in both the text and the template."""
-        spans = []
-        open_spans: dict[int, list[int]] = {}
-        for which, first, end, t_first, t_end in sorted(runs):
-            span = open_spans.get(which)
-            if span and first - span[1] <= GAP_WORDS and t_end > span[2] and first >= span[0]:
-                span[3] += t_end - max(t_first, span[2])
-                span[1], span[2] = end, t_end
-            else:
-                span = open_spans[which] = [first, end, t_end, t_end - t_first]
-                spans.append((which, span))
-        return [(which, s[0], s[1]) for which, s in spans if s[3] >= COVERED * self.lengths[which]]
+            for which, size in self.phrases[state]:
+                if size <= length:
+                    places.append((which, at - size))
+            for which, t_end, most, expected in self.runs[state]:
+                if following != expected:
+                    runs.setdefault(which, []).append((at, t_end, min(length, most)))
+
+    def spans(self, runs: dict[int, list[Run]]) -> list[tuple[int, int, int]]:
+        """(template, first word, end) for each span of a document's runs that covers enough of a template.
+
+        A span gives way to one that matches all its words and more, or the same
+        words with less of its template missing: a CC BY-NC notice has every word
+        of a CC BY notice.
+        """
+        found = []
+        for which, own in runs.items():
+            if sum(size for _, _, size in own) >= COVERED * self.lengths[which]:
+                found += [(which, words, len(words) / self.lengths[which]) for words in self._chain(which, own)]
+        by_word: dict[int, list[tuple[set[int], float]]] = {}
+        for _, words, share in found:
+            for word in words:
+                by_word.setdefault(word, []).append((words, share))
+        return [
+            (which, min(words), max(words) + 1)
+            for which, words, share in found
+            if not any(words < others or (words == others and share < more) for others, more in by_word[min(words)])
+        ]
+
+    def _chain(self, which: int, runs: list[Run]) -> list[set[int]]:
+        """Matched words of each span: runs of one template that follow each other in both the text and the template.
+
+        Each run continues the chain that covers most. A number of the template is
+        never skipped between runs, as it tells versions apart.
+        """
+        template = self.sequences[which]
+        chains: list[tuple[int, int, int]] = []  # words covered, words of the last run that count, run before it
+        spans: list[set[int]] = []
+        for n, (end, t_end, size) in enumerate(runs):
+            best = (size, size, -1)
+            for before in range(n - 1, -1, -1):
+                last, t_last, _ = runs[before]
+                if end - size - last > GAP_WORDS:
+                    break
+                new = min(size, end - last, t_end - t_last)
+                if new <= 0 or end - new - last > GAP_WORDS or any(w.isdigit() for w in template[t_last : t_end - new]):
+                    continue
+                best = max(best, (chains[before][0] + new, new, before), key=lambda chain: chain[0])
+            chains.append(best)
+            if best[0] < COVERED * len(template):
+                continue
+            words, at = set(), n
+            while at >= 0:
+                words.update(range(runs[at][0] - chains[at][1], runs[at][0]))
+                at = chains[at][2]
+            if not spans or min(words) > max(spans[-1]):
+                spans.append(words)
+            elif len(words) > len(spans[-1]):
+                spans[-1] = words
+        return spans
 
 
 def scan_licences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -182,13 +232,14 @@ def scan_licences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             ends = np.minimum(ends, np.append(firsts[1:], len(known)))
             places, spans = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
             long = ends - firsts >= RUN_WORDS
-            for first, end in zip(firsts[long].tolist(), ends[long].tolist()):
-                found, covered = automaton.scan(number[first:end].tolist(), first)
-                if found or covered:
-                    row = int(np.searchsorted(words.first, first, side="right")) - 1
-                    base = int(words.first[row])
-                    places[row] += [{"label": automaton.labels[w], "first": a - base} for w, a in found]
-                    spans[row] += [{"label": automaton.labels[w], "first": a - base, "end": b - base} for w, a, b in covered]
+            firsts, ends = firsts[long], ends[long]
+            rows = np.searchsorted(words.first, firsts, side="right") - 1
+            runs: dict[int, dict[int, list[Run]]] = {}
+            for row, first, end, base in zip(rows.tolist(), firsts.tolist(), ends.tolist(), words.first[rows].tolist()):
+                automaton.scan(number[first:end].tolist(), first - base, places[row], runs.setdefault(row, {}))
+            for row, own in runs.items():
+                spans[row] = [{"label": automaton.labels[w], "first": a, "end": b} for w, a, b in automaton.spans(own)]
+            places = [[{"label": automaton.labels[w], "first": a} for w, a in own] for own in places]
             place = [("label", pa.string()), ("first", pa.int64())]
             yield pa.record_batch(
                 {

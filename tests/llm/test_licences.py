@@ -38,7 +38,31 @@ def test_notices(spark):
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ]
     found = lc.scan_licences(spark.createDataFrame(list(enumerate(texts)), "id long, t string"), "id", "t").orderBy("id").collect()
-    assert [[(s["label"], s["first"]) for s in r["spans"]] for r in found] == [[("gpl-3", 4)], [], [], [("bsd", 0)]]
+    assert [[(s["label"], s["first"]) for s in r["spans"]] for r in found] == [[("gpl-3", 4)], [("mit", 0)], [], [("bsd", 0)]]
+
+
+def labels(spark, texts):
+    found = lc.scan_licences(spark.createDataFrame(list(enumerate(texts)), "id long, t string"), "id", "t").orderBy("id").collect()
+    return [sorted(s["label"] for s in r["spans"]) for r in found]
+
+
+def test_one_word_changed_or_inserted(spark):
+    texts, expected = [], []
+    for label, template in lc.TEMPLATES:
+        words = template.split()
+        if len(words) < 20:
+            continue
+        for at in range(3, len(words) - 3):
+            texts += [" ".join([*words[:at], "zzz", *words[at + drop :]]) for drop in (0, 1)]
+            expected += [[label]] * 2
+    assert labels(spark, texts) == expected
+
+
+def test_repeated_notices_and_long_gaps(spark):
+    notice = dict(lc.TEMPLATES)["mit"].split()
+    half = " ".join(notice[:10])
+    texts = [" ".join(notice * 3), f"{half} {'zzz ' * 4}{' '.join(notice[10:])}", f"{half} {'zzz ' * 5}{' '.join(notice[10:])}"]
+    assert labels(spark, texts) == [["mit"] * 3, ["mit"], []]
 
 
 def test_job_on_odd_rows_and_empty_table(spark):
