@@ -2,7 +2,8 @@
 
 One automaton holds the words of all licence templates.  Documents stream
 through it word by word; at each word it knows the longest run of preceding
-words that occurs in any template.  The runs of a document are chained in template order into spans that
+words that occurs in any template, and by its suffix links that of each single
+template.  The runs of a document are chained in template order into spans that
 may skip a few words, and a template counts as present where a span covers
 enough of it.  Short fixed phrases are templates too, found wherever they stand
 in full.
@@ -29,7 +30,8 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-#: Opening or naming sentences of common licences and notices.
+#: Opening or naming sentences of common licences and notices. A licence whose name adds words to another's
+#: needs its own entry: spans skip words, so its notices would count as the other's.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -37,10 +39,22 @@ TEMPLATES = [
     ("gpl-3", "gnu general public license as published by the free software foundation either version 3 of the license"),
     ("gpl-2", "licensed under the gnu general public license version 2"),
     ("gpl-2", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
+    ("lgpl-3", "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("lgpl-2", "licensed under the gnu lesser general public license version 2 1"),
+    ("lgpl-2", "gnu lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    ("lgpl-2", "gnu library general public license as published by the free software foundation either version 2 of the license"),
+    ("agpl-3", "licensed under the gnu affero general public license version 3"),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3 of the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc", "creative commons attribution non commercial 4 0 international license"),
     ("cc-by-sa", "creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-sa", "creative commons attribution share alike 4 0 international license"),
+    ("cc-by-nd", "creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nd", "creative commons attribution noderivs 4 0 international license"),
+    ("cc-by-nd", "creative commons attribution no derivatives 4 0 international license"),
     ("cc-by", "creative commons attribution 4 0 international license"),
 ]
 #: Shortest run of words that joins a span, words that a span may skip, and the share of a template it must cover.
@@ -120,8 +134,7 @@ class LicenceAutomaton:
             # Shorter suffixes end in places that the longest run does not end in.
             for which, end in sorted(self.ends[state] - seen):
                 if which >= self.n_phrases:
-                    if not seen:
-                        runs.append((which, end, self.size[state], numbers[which][end] if end < self.lengths[which] else -2))
+                    runs.append((which, end, self.size[state], numbers[which][end] if end < self.lengths[which] else -2))
                 elif end == self.lengths[which] <= self.size[state]:
                     phrases.append((which, end))
             seen |= self.ends[state]

@@ -46,6 +46,26 @@ def labels(spark, texts):
     return [sorted(s["label"] for s in r["spans"]) for r in found]
 
 
+def test_licences_whose_names_share_words(spark):
+    cc, gpl = "Creative Commons Attribution{} 4.0 International License", "GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    expected = {
+        cc.format("-NonCommercial-ShareAlike"): ["cc-by-nc", "cc-by-sa"],
+        cc.format("-NonCommercial-NoDerivatives"): ["cc-by-nc", "cc-by-nd"],
+        cc.format("-NonCommercial"): ["cc-by-nc"],
+        cc.format("-Non-Commercial"): ["cc-by-nc"],
+        cc.format("-NoDerivatives"): ["cc-by-nd"],
+        cc.format(" (CC BY)"): ["cc-by"],
+        gpl.format("", 3): ["gpl-3"],
+        gpl.format("", 2): ["gpl-2"],
+        gpl.format("", 1): [],
+        gpl.format("Lesser ", 2.1): ["lgpl-2"],
+        gpl.format("Affero ", 3): ["agpl-3"],
+        "licensed under the GNU General Public License version 3": ["gpl-3"],
+        "licensed under the GNU Lesser General Public License version 3": ["lgpl-3"],
+    }
+    assert labels(spark, expected) == list(expected.values())
+
+
 def test_one_word_changed_or_inserted(spark):
     texts, expected = [], []
     for label, template in lc.TEMPLATES:
