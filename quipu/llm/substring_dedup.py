@@ -5,7 +5,8 @@ that depth, so the trees over all suffixes never need to be deeper.  The
 suffixes are split by the leading bits of their prefix fingerprint into groups
 that fit a task's memory; inside a group a sorted run of equal fingerprints is
 the subtree below one node of depth ``window``, and a node with two or more
-leaves is a repeated passage.  Every occurrence but the earliest is removed,
+leaves is a repeated passage.  A second, independent hash confirms that equal
+fingerprints are equal passages.  Every occurrence but the earliest is removed,
 and neighbouring removed windows join into the maximal repeat.
 
 Data flow: documents are spread over segments by a hash; each segment sends one
@@ -21,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm.texts import NON_SPACE, covered, per_row, scan_words, text_array, text_bytes, window_hashes, window_starts
+from quipu.llm.texts import NON_SPACE, covered, mix, per_row, scan_words, text_array, text_bytes, window_hashes, window_starts
 from quipu.session import read_input
 
 #: Consecutive words that make a repeated passage.
 WINDOW = 20
 #: Bytes of text in one segment, and behind the suffixes of one group; both bound a task's memory.
 SEGMENT_BYTES = 8 << 20
+#: Bits of the second hash. With the fingerprint's 64, a false match among five billion passages has a chance of about 4e-8.
+CHECK_BITS = 24
 
 _LAST = np.iinfo(np.int64).max
 
@@ -37,8 +40,8 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, window: int = WI
 
     Earlier means a smaller id, or the same document and an earlier start; rows
     that share an id are ordered by text, and a NULL id comes last.  Words are
-    runs of anything but ASCII white space and are compared as 64-bit hashes
-    of whole passages.  Returns ``id_col``, ``text_col`` (the kept words joined
+    runs of anything but ASCII white space and are compared as two hashes of
+    whole passages, 88 bits together.  Returns ``id_col``, ``text_col`` (the kept words joined
     by one space, or with their own white space when ``keep_layout``),
     ``n_words``, ``n_removed`` and the columns named in ``carry``.  A NULL or
     blank text has no words; its kept text is empty (with ``keep_layout``,
@@ -52,19 +55,19 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, window: int = WI
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         part = _Suffixes(table, window)
-        distinct = part.sorted[part.opens]
+        distinct, checks = part.sorted[part.opens], part.checks[part.order[part.opens]]
         owner = part.ids[part.row_of[part.order[part.opens]]]
         groups, cuts = _group_slices(distinct, parts)
-        packed = [_planes(np.diff(distinct[a:b], prepend=np.uint64(0))) + _planes(owner[a:b]) for a, b in cuts]
+        packed = [_planes(np.diff(distinct[a:b], prepend=np.uint64(0))) + _planes(owner[a:b]) + _planes(checks[a:b]) for a, b in cuts]
         return pa.table({"group": pa.array(groups, pa.int64()), "segment": pa.array([key[0].as_py()] * len(groups), pa.int64()), "suffixes": pa.array(packed, pa.binary())})
 
     def judge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("segment")
         packed = [_unpack(blob.as_buffer()) for blob in table.column("suffixes")]
         counts = np.array([len(p[0]) for p in packed])
-        prints, owner = np.concatenate([p[0] for p in packed]), np.concatenate([p[1] for p in packed])
+        prints, owner, checks = (np.concatenate(column) for column in zip(*packed))
         del packed
-        late = _later_occurrences(prints, owner)
+        late = _later_occurrences(prints, checks, owner)
         out = {"segment": [], "group": [], "late": []}
         for segment, a, b in zip(table.column("segment").to_pylist(), np.cumsum(counts) - counts, np.cumsum(counts)):
             if late[a:b].any():
@@ -120,10 +123,22 @@ class _Suffixes:
         self.starts = window_starts(self.words.first, window)
         self.row_of = np.searchsorted(self.words.first, self.starts, side="right") - 1
         prints = window_hashes(self.words.hashes, window)[self.starts]
-        self.order = np.argsort(prints, kind="stable")
+        self.checks = (window_hashes(mix(self.words.hashes), window)[self.starts] >> np.uint64(64 - CHECK_BITS)).astype(np.uint32)
+        self.order, self.opens = _nodes(prints, self.checks)
         self.sorted = prints[self.order]
-        self.opens = np.ones(len(prints), bool)
-        self.opens[1:] = self.sorted[1:] != self.sorted[:-1]
+
+
+def _nodes(prints: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order by fingerprint and second hash, and where in it a new passage begins."""
+    order = np.argsort(prints, kind="stable")
+    same = np.diff(prints[order]) == 0
+    if (same & (np.diff(checks[order]) != 0)).any():
+        # Different passages share a fingerprint, which hardly ever happens: only then is the slower sort needed.
+        order = np.lexsort((checks, prints))
+        same = (np.diff(prints[order]) == 0) & (np.diff(checks[order]) == 0)
+    opens = np.ones(len(prints), bool)
+    opens[1:] = ~same
+    return order, opens
 
 
 def _group_slices(prints: np.ndarray, groups: int) -> tuple[list[int], list[tuple[int, int]]]:
@@ -134,21 +149,20 @@ def _group_slices(prints: np.ndarray, groups: int) -> tuple[list[int], list[tupl
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit values with equal byte positions side by side, so that the shuffle's compression removes the leading zeros."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Values with equal byte positions side by side, so that the shuffle's compression removes the leading zeros."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(blob: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
-    both = np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(2, 8, -1).transpose(0, 2, 1))
-    return np.cumsum(both[0].view(np.uint64).ravel(), dtype=np.uint64), both[1].view(np.int64).ravel()
+def _unpack(blob: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints, owners and second hashes of one packed array."""
+    planes = np.frombuffer(blob, np.uint8).reshape(20, -1)
+    prints, owner, checks = (np.ascontiguousarray(planes[a:b].T) for a, b in ((0, 8), (8, 16), (16, 20)))
+    return np.cumsum(prints.view(np.uint64).ravel(), dtype=np.uint64), owner.view(np.int64).ravel(), checks.view(np.uint32).ravel()
 
 
-def _later_occurrences(prints: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Which entries are not the earliest of their fingerprint: smallest owner, then first given."""
-    order = np.argsort(prints, kind="stable")
-    ranked = prints[order]
-    opens = np.ones(len(prints), bool)
-    opens[1:] = ranked[1:] != ranked[:-1]
+def _later_occurrences(prints: np.ndarray, checks: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which entries are not the earliest of their passage: smallest owner, then first given."""
+    order, opens = _nodes(prints, checks)
     at, owner = np.flatnonzero(opens), owner[order]
     node = np.cumsum(opens) - 1
     least = np.flatnonzero(owner == np.minimum.reduceat(owner, at)[node])

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quipu.llm import substring_dedup as sd
@@ -43,6 +45,19 @@ def test_matches_brute_force(spark, monkeypatch, segment_bytes):
     assert results(sd.remove_repeats(df, "id", "body", window=4)) == brute_force(rows, 4)
 
 
+def test_different_passages_with_one_fingerprint(monkeypatch):
+    hashed, calls = sd.window_hashes, []
+
+    def first_hash_constant(hashes, size):
+        calls.append(size)
+        return hashed(hashes, size) if len(calls) % 2 == 0 else np.zeros(len(hashes) - size + 1, np.uint64)
+
+    monkeypatch.setattr(sd, "window_hashes", first_hash_constant)
+    part = sd._Suffixes(pa.table({"id": [1, 2, 3], "text": ["a b c", "d e f", "a b c"]}), 3)
+    assert not part.sorted.any() and part.opens.sum() == 2
+    assert sd._later_occurrences(part.sorted, part.checks, part.ids).tolist() == [False, False, True]
+
+
 def test_layout_and_extra_columns(spark):
     rows = [(1, "one two three\nfour", "s"), (2, "x\n one  two three\tfour\n y ", None)]
     df = spark.createDataFrame(rows, "id long, body string, segment string")
