@@ -4,7 +4,9 @@ Every WARC record is hashed once.  Hashes of records that start in the same
 range of offsets are hashed together, those of neighbouring ranges again, and
 so on up to one root per archive file.  Replicas are compared from the roots
 down, and only the ranges below a mismatch are looked at further.  Ranges are
-fixed offsets, so a lost record changes its own branch and no other.
+fixed offsets.  Where a record is lost, later ones move up in their file; once
+the replica's records are aligned with the original's offsets, the loss changes
+its own branch and no other.
 """
 
 from __future__ import annotations
@@ -47,6 +49,27 @@ def with_offsets(leaves: DataFrame) -> DataFrame:
     return leaves.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
 
 
+def aligned(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The second replica's records at the offsets that they have in the first.
+
+    Both are given as ``file``, ``offset``, ``id`` and ``hash``, with offsets of
+    their own.  Records of one file and id, NULL included, are paired by equal
+    hash first and the rest in order.  Records without a partner are placed behind
+    the first replica's last one.
+    """
+    columns = ["file", "id", "hash", "offset"]
+    rows = ours.select(*columns, F.lit(True).alias("original")).unionByName(theirs.select(*columns, F.lit(False).alias("original")))
+    place = F.max(F.when(F.col("original"), F.col("offset")))
+    # Dealt by file once; all windows below stay inside a file.
+    rows = rows.repartition("file")
+    for keys, found in ((["file", "id", "hash"], "same"), (["file", "id", F.col("same").isNull()], "changed")):
+        nth = F.row_number().over(Window.partitionBy("original", *keys).orderBy("offset"))
+        pair = Window.partitionBy(*keys, "nth")
+        rows = rows.withColumn("nth", nth).withColumn(found, F.when(F.count("*").over(pair) == 2, place.over(pair)))
+    behind = F.coalesce(place.over(Window.partitionBy("file")) + 1, F.lit(0)) + F.col("offset")
+    return rows.withColumn("offset", F.coalesce("same", "changed", behind)).where(~F.col("original")).select("file", "offset", "id", "hash")
+
+
 def _range(level: int) -> Column:
     return F.floor(F.col("offset") / (RANGE_BYTES * FANOUT**level))
 

@@ -42,3 +42,17 @@ def test_records_and_offsets(spark):
     placed = {r["id"]: r for r in fixity.with_offsets(fixity.leaf_hashes(records)).collect()}
     assert placed[1]["offset"] == 0 and placed[2]["offset"] == placed[1]["size"]
     assert records.where(F.col("record").isNull()).isEmpty()
+
+
+def test_lost_records_leave_later_ones_in_place(spark):
+    # Pages and damage made up for the test.
+    pages = [(i, f"http://{i}", "x" * i) for i in range(40)] + [(7, "http://7", "again"), (None, "http://a", "a"), (None, "http://b", "b")]
+    damaged = [p for p in pages if p[0] != 3 and p[2] != "a"]
+    damaged = [(p[0], p[1], "bad") if p[2] == "again" or p[0] == 20 else p for p in damaged] + [(7, "http://7", "new"), (99, None, None)]
+    ours, theirs = (
+        fixity.with_offsets(fixity.leaf_hashes(fixity.warc_records(spark.createDataFrame(p, "id long, url string, html string"), "id", "url", "html")))
+        for p in (pages, damaged)
+    )
+    found = [(r["id"], r["problem"]) for r in fixity.audit(ours, fixity.aligned(ours, theirs)).collect()]
+    assert sorted(found) == [(-1, "missing"), (3, "missing"), (7, "changed"), (7, "extra"), (20, "changed"), (99, "extra")]
+    assert fixity.audit(ours, fixity.aligned(ours, ours)).isEmpty()
