@@ -22,11 +22,30 @@ def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(score >= quality.ACCEPTED).select(*COLUMNS)
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which tells documents apart: their id or, if any id repeats, a hash of id and text. NULL ids have none."""
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    return docs.withColumn("key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.coalesce("text", F.lit("")))))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group. Documents without words or id all stay."""
-    classes = near_dedup.near_duplicate_classes(docs, "doc_id", "text")
-    dropped = classes.where("class_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """The document with the smallest id of every near-duplicate group. Documents without words or id all stay.
+
+    Rows with equal id and text are one document and become one row; a NULL text
+    equals an empty one.  Different texts under one id are documents of their own.
+    """
+    keyed = _with_keys(docs)
+    classes = near_dedup.near_duplicate_classes(keyed, "key", "text")
+    if keyed.where("key <> doc_id").isEmpty():
+        dropped = classes.where("class_id < key").select("key")
+        return keyed.join(dropped, "key", "left_anti").select(*COLUMNS)
+    members = classes.where("key is not null").distinct().join(keyed.select("key", "doc_id").distinct(), "key")
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("key"))
+    rest = [c for c in COLUMNS if c != "doc_id"]
+    kept = keyed.join(first, "key", "left_semi").groupBy("doc_id", "key").agg(F.min(F.struct(*rest)).alias("rest"))
+    return kept.select("doc_id", "rest.*").unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +56,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not contaminated by benchmark passages."""
-    found = decontamination.contamination(docs, "doc_id", "text", read_input(spark, data_dir, "benchmark"), "item_id", "text")
-    leaked = decontamination.with_verdict(found).where("contaminated").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(*COLUMNS)
+    keyed = _with_keys(docs)
+    found = decontamination.contamination(keyed, "key", "text", read_input(spark, data_dir, "benchmark"), "item_id", "text")
+    leaked = decontamination.with_verdict(found).where("contaminated").select("key")
+    return keyed.join(leaked, "key", "left_anti").select(*COLUMNS)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

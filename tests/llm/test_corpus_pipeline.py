@@ -13,3 +13,13 @@ def test_stages_keep_the_documents_columns(spark):
             assert docs.dtypes == columns, name
     assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1] > counts[0] / 2
     assert docs.where("n_tokens <> size(token_ids)").isEmpty()
+
+
+def test_repeated_ids(spark):
+    # Texts made up for the test.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (4, c), (5, None), (5, ""), (None, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, MEDIUM)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, a), (0, a), (1, a), (2, b), (3, c), (5, "")]
