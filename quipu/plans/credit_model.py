@@ -69,7 +69,7 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row with an ID, with ``label`` and ``p_default``, the
     model fit on the odd-ID labelled rows."""
     rows = feature_frame(credit_rows(spark, data_dir).where(F.col("ID").isNotNull()))
-    training = rows.where(F.col("label").isNotNull() & (F.col("ID") % 2 == 1))
+    training = rows.where(F.col("label").isNotNull() & (F.pmod("ID", F.lit(2)) == 1))
     # The fit passes over the training rows several times (indexing and the
     # optimiser's iterations); keep them parsed for the duration of the fit.
     training.persist(StorageLevel.MEMORY_AND_DISK)

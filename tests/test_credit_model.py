@@ -78,3 +78,9 @@ def test_fits_when_a_numeric_feature_is_never_known(spark):
     model = credit_model.default_pipeline().fit(credit_model.feature_frame(df).where("label IS NOT NULL"))
     scored = model.transform(credit_model.feature_frame(df))
     assert scored.where("probability IS NULL").count() == 0
+
+
+def test_negative_odd_ids_are_trained_on(spark, monkeypatch):
+    rows = credit.credit_rows(spark, MEDIUM).withColumn("ID", -F.col("ID"))
+    monkeypatch.setattr(credit_model, "credit_rows", lambda spark, data_dir: rows)
+    assert credit_model.scored_rows(spark, MEDIUM).where("p_default IS NULL").isEmpty()
