@@ -63,9 +63,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document and their number; an empty text has none."""
-    encode = bpe.encoder(spark, bpe.default_vocabulary())
-    return docs.select("doc_id", "lang", "source", encode("text").alias("token_ids")).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Token ids of every document, their number and the text decoded from them; an empty text has none."""
+    encoded = bpe.with_tokens(docs.select("doc_id", "lang", "source", "text"), "text").drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ def test_stages_keep_the_documents_columns(spark):
             assert docs.dtypes == columns, name
     assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1] > counts[0] / 2
     assert docs.where("n_tokens <> size(token_ids)").isEmpty()
+    assert docs.where("decoded is null or (n_tokens > 0) <> (decoded <> '')").isEmpty()
 
 
 def test_repeated_ids(spark):
