@@ -16,9 +16,10 @@ def ranked(rows: DataFrame, group: str, order: list[Column], stage: Staging) ->
 
     Rows are sorted across tasks by group and order, so a large group spreads
     over many tasks.  Each task's stretch of a group is counted, and the counts
-    before it are added to the places inside it.
+    before it are added to the places inside it.  The rows are written first, as
+    sorting reads them twice and they should be worked out once.
     """
-    placed = rows.orderBy(F.col(group), *order).withColumn("_place", F.monotonically_increasing_id())
+    placed = stage.write(rows, "rows").orderBy(F.col(group), *order).withColumn("_place", F.monotonically_increasing_id())
     placed = stage.write(placed.withColumn("_part", F.shiftright("_place", _ROW_BITS)), "placed")
     runs = placed.groupBy(F.col(group).alias("_group"), "_part").agg(F.min("_place").alias("_start"), F.count("*").alias("_run"))
     whole = Window.partitionBy("_group")
