@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.llm.staging import Staging
-from quipu.llm.texts import LOWER, in_slices, scan_words, text_array, text_bytes
+from quipu.llm.texts import LOWER, hash_spans, in_slices, mix, scan_words, text_array, text_bytes
 from quipu.session import read_input
 
 #: Bytes of text in a shard; a longer text is a shard of its own.
@@ -38,7 +38,10 @@ _CODES = np.arange(256)
 BREAKS = np.isin(_CODES, list(b".,;:!?")) | ((_CODES >= 0x0A) & (_CODES <= 0x0D))
 WORD_BYTES = ~BREAKS & (_CODES != 0x20) & (_CODES != 0x09)
 
-#: Places where equal phrases of a language meet before its best ones are ranked together.
+#: Bits that mark frequent phrases by their hash, and how many of them Spark's bitmap functions keep in one row.
+MARKS, _BLOCK_BITS = 1 << 27, 1 << 15
+_STEP = np.uint64(0xD1342543DE82EF95)
+#: A language's phrases are ranked in so many parts before the best of all parts are.
 RANKING_SLOTS = 64
 
 
@@ -104,45 +107,117 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
-def _shard_counts(batches: Iterator[pa.RecordBatch], longest: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Every phrase of a shard as ``phrase``, a tab and its language, with its ``count``; the empty phrase counts all words."""
+def _spelled(words: pa.Array, levels: list[tuple[np.ndarray, np.ndarray]], at: np.ndarray) -> pa.Array:
+    """The texts of phrases ``at`` of the last level, by following each to the phrase that remains without its first word."""
+    parts = []
+    for symbol, rest in reversed(levels):
+        parts.append(words.take(pa.array((symbol[at] - 1) % len(words))))
+        at = rest[at]
+    return pc.binary_join_element_wise(*parts, " ") if len(parts) > 1 else parts[0]
+
+
+def _shard_counts(batches: Iterator[pa.RecordBatch], sizes: range, shard_bytes: int, shorter: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Phrases of a shard with as many words as in ``sizes``: ``phrase``, a tab and its language, and ``count``.
+
+    The empty phrase counts all words; it comes with the single words.  With
+    ``shorter``, the marks of frequent phrases one word shorter, phrases that hold
+    an unmarked one are left out.
+    """
     for shard in _shards(batches, shard_bytes):
         coded = shard.column("lang").combine_chunks().dictionary_encode()
         languages = coded.dictionary
         symbols, words = _symbols(shard.column("text"), coded.indices.to_numpy())
         if not len(words):
             continue
-        texts = pa.array([""])
-        for size, (symbol, rest, counts) in enumerate(ShardIndex(symbols, max(longest - 1, 1)).phrases(longest), 1):
-            lead, language = words.take(pa.array((symbol - 1) % len(words))), (symbol - 1) // len(words)
-            if size == 1:
-                texts = lead
+        hashes = _word_hashes(words)
+        levels, whole, lead = [], np.zeros(1, np.uint64), None
+        for size, (symbol, rest, counts) in enumerate(ShardIndex(symbols, max(sizes[-1] - 1, 1)).phrases(sizes[-1]), 1):
+            levels.append((symbol, rest))
+            language, kept = (symbol - 1) // len(words), slice(None)
+            if shorter is not None:
+                first = hashes[(symbol - 1) % len(words)]
+                if size == sizes[-1]:
+                    lead = _longer(first, lead[rest])
+                    kept = np.flatnonzero(_marked(shorter, lead) & _marked(shorter, whole[rest]))
+                else:
+                    lead = np.zeros(len(first), np.uint64) if lead is None else _longer(first, lead[rest])
+                    whole = _longer(first, whole[rest])
+            if size == 1 and size in sizes:
                 yield _counted(pa.array([""] * len(languages)), languages, np.bincount(language, counts, len(languages)))
-            else:
-                texts = pc.binary_join_element_wise(lead, texts.take(pa.array(rest)), " ")
-            yield _counted(texts, languages.take(pa.array(language)), counts)
+            if size in sizes:
+                yield _counted(_spelled(words, levels, np.arange(len(symbol))[kept]), languages.take(pa.array(language[kept])), counts[kept])
 
 
 def _counted(phrases: pa.Array, languages: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"phrase": pc.binary_join_element_wise(phrases, languages, "\t"), "count": pa.array(counts.astype(np.int64))})
 
 
-def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int = MOST_WORDS, least: int = LEAST_COUNT, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = text_bytes(words)
+    return hash_spans(data, offsets[:-1], offsets[1:])
+
+
+def _longer(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of their first words and of what follows."""
+    return mix(first + rest * _STEP)
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & np.uint64(MARKS - 1)
+    return (marks[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _mark_places(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = _word_hashes(pc.list_flatten(batch.column("words"))).reshape(-1, size)
+        codes = np.zeros(len(hashes), np.uint64)
+        for at in reversed(range(size)):
+            codes = _longer(hashes[:, at], codes)
+        yield pa.record_batch({"place": pa.array((codes & np.uint64(MARKS - 1)).astype(np.int64))})
+
+
+def _marks(phrases: DataFrame, size: int) -> np.ndarray:
+    """One bit for the hash of each of the phrases, which have ``size`` words: 16 MB, however many they are.
+
+    Once most bits are set, they no longer save work, but never lose a phrase.
+    """
+    places = phrases.select(F.split("phrase", " ").alias("words")).mapInArrow(lambda batches: _mark_places(batches, size), "place long")
+    blocks = places.groupBy(F.expr(f"place div {_BLOCK_BITS}").alias("block")).agg(F.bitmap_construct_agg(F.col("place") % _BLOCK_BITS).alias("bits"))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in blocks.toLocalIterator():
+        at = row["block"] * _BLOCK_BITS // 8
+        marks[at : at + _BLOCK_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
+def frequent_phrases(
+    docs: DataFrame, text_col: str, lang_col: str, stage: Staging, longest: int = MOST_WORDS, least: int = LEAST_COUNT, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Phrases of up to ``longest`` words that occur ``least`` times or more in a language: ``lang, phrase, words, count``.
 
     Words are in lower case (A-Z) and never cross a punctuation mark or line
     break.  The empty phrase, of 0 words, counts all words of its language.  A
     NULL language is ``und``; NULL and empty texts have no words.
+
+    Words and pairs are counted first.  A longer phrase is frequent only if both
+    phrases that it holds with one word less are, so others are not written out.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"))
-    counted = rows.mapInArrow(lambda batches: _shard_counts(batches, longest, shard_bytes), "phrase string, count long")
-    # Nearly all phrases of a shard differ, so counts are added after the shuffle only.
-    totals = counted.repartition("phrase").groupBy("phrase").agg(F.sum("count").alias("count"))
-    frequent = totals.where((F.col("count") >= least) | F.col("phrase").startswith("\t"))
-    phrase = F.substring_index("phrase", "\t", 1)
-    lang = F.expr("substr(phrase, instr(phrase, '\t') + 1)")
-    words = F.when(phrase == "", 0).otherwise(F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1)
-    return frequent.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "count")
+
+    def counted(sizes: range, shorter: np.ndarray | None = None) -> DataFrame:
+        found = rows.mapInArrow(lambda batches: _shard_counts(batches, sizes, shard_bytes, shorter), "phrase string, count long")
+        # Nearly all phrases of a shard differ, so counts are added after the shuffle only.
+        totals = found.repartition("phrase").groupBy("phrase").agg(F.sum("count").alias("count"))
+        frequent = totals.where((F.col("count") >= least) | F.col("phrase").startswith("\t"))
+        lang, phrase = F.expr("substr(phrase, instr(phrase, '\t') + 1)"), F.substring_index("phrase", "\t", 1)
+        words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+        return stage.write(frequent.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "count"), f"frequent{sizes[-1]}")
+
+    frequent = latest = counted(range(1, min(longest, 2) + 1))
+    for size in range(3, longest + 1):
+        latest = counted(range(size, size + 1), _marks(latest.where(F.col("words") == size - 1), size - 1))
+        frequent = frequent.union(latest)
+    return frequent
 
 
 def _words(first: int, count: int | None = None):
@@ -184,7 +259,7 @@ def collocations(
     its occurrences or more is left out.
     """
     stage = Staging(docs.sparkSession, "collocations")
-    frequent = stage.write(frequent_phrases(docs, text_col, lang_col, longest, least, shard_bytes), "frequent")
+    frequent = frequent_phrases(docs, text_col, lang_col, stage, longest, least, shard_bytes)
     candidates = frequent.where("words > 1").withColumnRenamed("count", "a")
     # A phrase inside a much longer one is inside one that is a word longer and no rarer.
     inner = F.explode(F.array(_words(2), F.array_join(F.slice(F.split("phrase", " "), F.lit(1), F.col("words") - 1), " ")))
