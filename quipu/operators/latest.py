@@ -35,12 +35,13 @@ from quipu.sources.catalog import (
 )
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the greatest by ``order`` (then by the other columns)."""
-    rest = [c for c in df.columns if c != key and c not in order]
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``key``, a column or several: the greatest by ``order`` (then by the other columns)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in [*order, *rest]])
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]).select(
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]).select(
         *df.columns
     )
 

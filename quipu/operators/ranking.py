@@ -1,14 +1,16 @@
-"""Numbered orderings: top-k reports and a globally numbered sort.
+"""Numbered orderings: top-k reports, a globally numbered sort, running totals, ranking quality.
 
-A window without a partition would pull every row into one task, so neither
-operator uses one over the full data:
+A window over a whole table or a large group would pull all its rows into one
+task, so no operator here uses one over the full data:
 
 * ``top_k`` keeps only ``k`` rows per task (``TakeOrderedAndProject``) and
   numbers those ``k``;
 * ``numbered_sort`` range-partitions and sorts, materialises the sorted rows
   under ``spark.checkpoint.dir``, counts the rows of each partition and adds
   each partition's offset to the row's index within its partition.  Only one
-  small row per partition is broadcast.
+  small row per partition is broadcast;
+* ``running_total`` sorts in the same way and adds to each row's total within
+  its partition the sums of the group's earlier partitions.
 """
 
 from __future__ import annotations
@@ -51,3 +53,38 @@ def numbered_sort(df: DataFrame, order: Sequence[Column], out: str = "posicion")
         (F.col("_offset") + F.col("_idx") + F.lit(1)).alias(out), *df.columns
     )
     return numbered
+
+
+def running_total(df: DataFrame, group: str, order: Sequence[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the group's rows that come before in ``order`` (0 for the first).
+
+    Groups may be of any size: no task takes more than its share of the sorted
+    table.  A NULL group is a group; ``value`` must not be NULL.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(F.col(group), *order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_id", INDEX_BITS))
+    inside = Window.partitionBy(group, "_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_of")).agg(F.sum(value).alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sums.select("_group", "_of", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    summed = placed.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    joined = summed.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
+    return joined.select(*df.columns, (F.col("_start") + F.col("_inside")).alias(out))
+
+
+def roc_area(rows: DataFrame, group: str, score: str, positive: Column, out: str = "auc") -> DataFrame:
+    """Exact area under the ROC curve per ``group``: among all pairs of a positive and a negative row, the
+    share in which the positive one scores higher, equal scores counting half.
+
+    NULL for groups without such a pair; rows with a NULL score don't count.
+    Rows are first reduced to one per group and score, and counts are whole
+    numbers of up to 38 digits, so the area is exact for groups of any size.
+    """
+    hits = F.sum(F.when(positive, 1).otherwise(0))
+    levels = rows.where(F.col(score).isNotNull()).groupBy(group, score).agg(hits.alias("_hits"), (F.count("*") - hits).alias("_misses"))
+    ranked = running_total(levels, group, [F.col(score)], "_misses", "_below")
+    won = F.expr("cast(_hits as decimal(18, 0)) * cast(2 * _below + _misses as decimal(19, 0))")
+    totals = ranked.groupBy(group).agg(F.sum(won).cast("double").alias("_won"), F.sum("_hits").alias("_hits"), F.sum("_misses").alias("_misses"))
+    pairs = F.col("_hits").cast("double") * F.col("_misses")
+    return totals.select(group, F.when(pairs > 0, F.col("_won") / (2 * pairs)).alias(out))

@@ -7,12 +7,15 @@ before every shuffle and picks the join strategy at run time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from quipu.session import quote_name
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,11 +48,23 @@ def cast_column(df: DataFrame, column: str, dtype: str | DataType, strict: bool
     return df.withColumn(column, c.cast(dtype) if strict else c.try_cast(dtype))
 
 
-def sql_query(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
-    """Register each frame as a temporary view under its keyword and run ``text``."""
-    for name, frame in views.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(text)
+def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Run one SQL query in which each keyword names the frame given for it.
+
+    The names hold for this query only: stored tables and temporary views of the
+    same names are neither read nor changed.  Names that the text defines itself
+    in a WITH clause take precedence.
+    """
+    held = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+    for name, view in held.items():
+        tables[name].createTempView(view)
+    bound = ", ".join(f"{quote_name(name)} AS (SELECT * FROM {quote_name(view)})" for name, view in held.items())
+    body = text.strip().rstrip(";")
+    try:
+        return spark.sql(f"WITH {bound} (\n{body}\n)" if bound else body)
+    finally:
+        for view in held.values():
+            spark.catalog.dropTempView(view)
 
 
 # ------------------------------------------------------------------- filters

@@ -10,14 +10,13 @@ with ``once=False`` keep running on a processing-time trigger.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quipu.plans.loans import loan_seed
-from quipu.session import read_input
+from quipu.session import read_input, run_table
 from quipu.sources.catalog import save_table
 from quipu.streaming.live import (
     counts_by_origin,
@@ -47,15 +46,6 @@ PROGRESS_TABLE = "quipu_loans.conteo_por_origen_avance"
 STATE_TOTALS_TABLE = "quipu_loans.totales_por_estado"
 
 
-def run_table(table: str) -> str:
-    """A table name for one run of a job, so that runs side by side never share files or checkpoints.
-
-    A job that is to continue its own table after a restart is given that
-    table's name instead.
-    """
-    return f"{table}_{uuid.uuid4().hex[:12]}"
-
-
 def loan_stream_schema(spark: SparkSession, data_dir: str) -> StructType:
     """The schema of the arriving loan records."""
     return read_input(spark, data_dir, "loan_stream").schema

@@ -218,14 +218,14 @@ def customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- equivalent SQL
 # The same reports in DuckDB SQL over the ``src_`` tables.
 
-_PER_ORDER = """per_order AS (
+PER_ORDER_CTE = """per_order AS (
   SELECT order_id, count(*) AS lineas, sum(quantity)::BIGINT AS unidades,
          sum(unit_price * quantity * (1 - discount::DOUBLE)) AS revenue
   FROM src_order_details GROUP BY order_id)"""
 
-ORDER_REVENUE_SQL = f"WITH {_PER_ORDER} SELECT * FROM per_order"
+ORDER_REVENUE_SQL = f"WITH {PER_ORDER_CTE} SELECT * FROM per_order"
 
-CUSTOMER_TOTALS_SQL = f"""WITH {_PER_ORDER}
+CUSTOMER_TOTALS_SQL = f"""WITH {PER_ORDER_CTE}
 SELECT c.customer_id, c.company_name, count(*) AS pedidos, sum(coalesce(p.revenue, 0.0)) AS revenue
 FROM src_customers c JOIN src_orders o ON o.customer_id = c.customer_id
 LEFT JOIN per_order p ON p.order_id = o.order_id
@@ -236,7 +236,7 @@ SELECT (row_number() OVER (ORDER BY revenue DESC, customer_id))::INTEGER AS posi
        customer_id, company_name, revenue
 FROM t ORDER BY revenue DESC, customer_id LIMIT 10"""
 
-EMPLOYEE_SALES_BY_YEAR_SQL = f"""WITH {_PER_ORDER},
+EMPLOYEE_SALES_BY_YEAR_SQL = f"""WITH {PER_ORDER_CTE},
 y AS (SELECT o.employee_id, year(o.order_date)::INTEGER AS anio, count(*) AS pedidos,
              sum(coalesce(p.revenue, 0.0)) AS revenue
       FROM src_orders o LEFT JOIN per_order p ON p.order_id = o.order_id

@@ -31,6 +31,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/quipu/{purpose}-{uuid.uuid4().hex}"
 
 
+def run_table(table: str) -> str:
+    """A table name for one run of a job, so that runs side by side never share files or checkpoints.
+
+    A job that is to continue its own table is given that table's name instead.
+    """
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared root."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -27,6 +27,7 @@ whole-stage code generation without a Python worker.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,9 +128,9 @@ def typed_value(text: Column, dtype: DataType) -> Column:
     raise TypeError(f"unsupported field type {dtype.simpleString()}")
 
 
-def body_lines(lines: DataFrame) -> DataFrame:
+def body_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Lines that carry data: not a header, not empty after one CR is removed."""
-    return lines.select(*LINE_COLUMNS, "line", strip_one_cr(F.col("line")).alias("_body")).where(
+    return lines.select(*carry, *LINE_COLUMNS, "line", strip_one_cr(F.col("line")).alias("_body")).where(
         (F.col("line_no") != 1) & (F.col("_body") != "")
     )
 
@@ -147,21 +148,21 @@ def computed_once(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
-def with_fields(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
+def with_fields(lines: DataFrame, schema: StructType, sep: str, carry: Sequence[str] = ()) -> DataFrame:
     """Body lines plus ``_raw_<name>`` (unquoted text) and ``_n`` (field count)."""
-    body = body_lines(lines).withColumn("_f", computed_once(split_fields(F.col("_body"), sep)))
+    body = body_lines(lines, carry).withColumn("_f", computed_once(split_fields(F.col("_body"), sep)))
     raw = [unquote(F.get(F.col("_f"), i)).alias(f"_raw_{f.name}") for i, f in enumerate(schema)]
     return body.select("*", F.size("_f").alias("_n"), *raw)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
-    """Typed rows ``(file_name, line_no, <schema fields>)`` of the data lines."""
-    fielded = with_fields(lines, schema, sep)
+def parse_lines(lines: DataFrame, schema: StructType, sep: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed rows ``(file_name, line_no, <schema fields>)`` of the data lines, after the line table's columns to ``carry``."""
+    fielded = with_fields(lines, schema, sep, carry)
     typed = [
         typed_value(F.col(f"_raw_{f.name}"), f.dataType).cast(f.dataType).alias(f.name)
         for f in schema
     ]
-    return fielded.select(*LINE_COLUMNS, *typed)
+    return fielded.select(*carry, *LINE_COLUMNS, *typed)
 
 
 def failure_reason(schema: StructType) -> Column:

@@ -32,28 +32,29 @@ def _typed(i: int, dtype) -> str:
     raise TypeError(dtype)
 
 
-def parsed_lines_ctes(table: str, sep: str, schema: StructType, name: str = "parsed") -> str:
+def parsed_lines_ctes(table: str, sep: str, schema: StructType, name: str = "parsed", carry: str = "") -> str:
     """CTEs ``lines_body``, ``lines_fields`` and ``<name>`` (typed rows of data lines).
 
     ``lines_fields`` keeps ``line``, the field count ``n`` and the unquoted
-    fields ``u`` for every data line.
+    fields ``u`` for every data line.  ``carry`` names a further column to keep.
     """
+    kept = f"{carry}, " if carry else ""
     typed = ",\n    ".join(f'{_typed(i, f.dataType)} AS "{f.name}"' for i, f in enumerate(schema, 1))
     return f"""lines_body AS (
-  SELECT file_name, line_no, line,
+  SELECT {kept}file_name, line_no, line,
          CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS b
   FROM {table}
 ),
 lines_fields AS (
-  SELECT file_name, line_no, line, len(f) AS n,
+  SELECT {kept}file_name, line_no, line, len(f) AS n,
          list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                      THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS u
-  FROM (SELECT file_name, line_no, line,
+  FROM (SELECT {kept}file_name, line_no, line,
                regexp_extract_all('{sep}' || b, '{field_regex(sep)}', 1) AS f
         FROM lines_body WHERE line_no <> 1 AND b <> '')
 ),
 {name} AS (
-  SELECT file_name, line_no,
+  SELECT {kept}file_name, line_no,
     {typed}
   FROM lines_fields
 )"""
