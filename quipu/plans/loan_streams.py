@@ -17,9 +17,14 @@ from pyspark.sql.types import StructType
 
 from quipu.plans.loans import loan_seed
 from quipu.session import read_input, run_table
-from quipu.sources.catalog import save_table
+from quipu.sources.catalog import table_exists
 from quipu.streaming.live import (
     counts_by_origin,
+    create_progress_table,
+    keep_result,
+    loans_by_hour,
+    publish_result,
+    results_folder,
     start_live,
     stream_loan_table,
     totals_by_state,
@@ -44,6 +49,7 @@ SIMULATED_TABLE = "quipu_loans.prestamos_simulados"
 COUNTS_TABLE = "quipu_loans.conteo_por_origen"
 PROGRESS_TABLE = "quipu_loans.conteo_por_origen_avance"
 STATE_TOTALS_TABLE = "quipu_loans.totales_por_estado"
+HOURLY_TABLE = "quipu_loans.prestamos_por_hora"
 
 
 def loan_stream_schema(spark: SparkSession, data_dir: str) -> StructType:
@@ -118,16 +124,14 @@ def _live_while_writing(
     it runs, then let it catch up and return its final result."""
     table = run_table(LOAN_TABLE)
     seed_loan_table(spark, loan_seed(spark, data_dir), table)
-    if progress_table:
-        save_table(
-            spark.createDataFrame([], "batch_id bigint, type string, count bigint"), progress_table
-        )
     # No cap on files per micro-batch: each micro-batch takes every batch
     # published so far, whole, never part of one.
     live_stream = stream_loan_table(spark, table)
     aggregate = aggregate_of(live_stream)
     # The result starts empty: a table with no rows yet gives no micro-batch.
-    save_table(spark.createDataFrame([], aggregate.schema), result_table)
+    publish_result(spark.createDataFrame([], aggregate.schema), result_table)
+    if progress_table:
+        create_progress_table(spark, aggregate, progress_table)
     live = start_live(aggregate, table, name, result_table, progress_table, once=False, interval="0 seconds")
     try:
         await_all(fan_in(writer_streams(spark, data_dir), table))
@@ -148,7 +152,7 @@ def counts_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = run_table(PROGRESS_TABLE)
     _live_while_writing(spark, data_dir, counts_by_origin, "counts_progress", run_table(COUNTS_TABLE), progress)
     spark.catalog.refreshTable(progress)
-    return spark.read.table(progress)
+    return spark.read.table(progress).select("batch_id", "type", "count")
 
 
 def state_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +160,27 @@ def state_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_while_writing(spark, data_dir, totals_by_state, "state_totals", run_table(STATE_TOTALS_TABLE))
 
 
+def follow_hours(arriving: DataFrame, table: str = HOURLY_TABLE, once: bool = True) -> DataFrame:
+    """Bring the hourly totals in ``table`` up to date with the records that have arrived.
+
+    Called again with the same table, it goes on where it stopped.
+    """
+    spark = arriving.sparkSession
+    hours = loans_by_hour(arriving)
+    if not table_exists(spark, table):
+        publish_result(spark.createDataFrame([], hours.schema), table)
+    query = keep_result(hours, f"{results_folder(spark, table)}/_checkpoint", table, table, once=once)
+    if once:
+        await_all([query])
+        spark.catalog.refreshTable(table)
+    return spark.read.table(table)
+
+
+def hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and amounts per writer and hour of issue once all records have been read."""
+    return follow_hours(arriving_loans(spark, data_dir), run_table(HOURLY_TABLE))
+
+
 # ----------------------------------------------------------- equivalent SQL
 # Final results of the streaming jobs in DuckDB SQL over the input tables.
 
@@ -197,3 +222,9 @@ SELECT 1000 + value AS loan_id,
        ['CA', 'TX', 'NY', 'WA'][floor(d2 * 4)::INTEGER + 1] AS addr_state,
        type, "timestamp"
 FROM draws"""
+
+
+HOURLY_SQL = """
+SELECT type, date_trunc('hour', "timestamp")::TIMESTAMP AS hora, count(*) AS prestamos,
+       sum(funded_amnt)::BIGINT AS funded_total, sum(paid_amnt) AS paid_total
+FROM (SELECT DISTINCT ON (type, value) * FROM loan_stream) GROUP BY type, hora"""
