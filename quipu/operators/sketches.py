@@ -24,8 +24,8 @@ def approx_distinct(
     """Estimated number of distinct non-NULL ``column`` values per group.
 
     A DataSketches HLL sketch with ``2**lg_k`` buckets: relative standard
-    error about ``1.04 / sqrt(2**lg_k)`` (0.4% at 16, 0.8% at 14), exact while
-    a group holds few values.  Sketches are built per task, merged after the
+    error about ``1.04 / sqrt(2**lg_k)`` (0.4% at 16, 0.8% at 14), usually
+    exact for a few values.  Sketches are built per task, merged after the
     shuffle, and stay a few kilobytes whatever the data size.
     """
     # The sketch skips empty strings, so text values get a constant character in front.

@@ -1,10 +1,10 @@
 """Learning each customer's probability of default from their attributes.
 
-A Spark ML pipeline: text attributes are indexed (NULL and unseen values get
-their own slot) and one-hot encoded; numeric attributes get a missing-value
-indicator beside them (the value itself then stands at 0); a logistic
-regression is fit on the labelled rows with odd ID and every row with an ID
-is scored.  Fitting is distributed (tree aggregation of gradients), and the
+A Spark ML pipeline: text attributes are hashed into a feature vector of fixed
+width, so no list of their values is ever gathered (NULL has a place of its own);
+numeric attributes get a missing-value indicator beside them (the value itself
+then stands at 0); a logistic regression is fit on the labelled rows with odd ID
+and every row with an ID is scored.  Fitting is distributed (tree aggregation of gradients), and the
 intercept keeps the mean prediction on the observed default rate.
 """
 
@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quipu.operators.ranking import roc_area
 from quipu.plans.credit import credit_rows
 
 CATEGORICAL = ["NIVEL_EDUCATIVO", "SEXO", "CATEGORIA_EMPLEO", "ESTADO_CIVIL", "NUMERO_ENTIDADES"]
@@ -34,12 +35,14 @@ NUMERIC = [
 
 
 def feature_frame(rows: DataFrame) -> DataFrame:
-    """Rows with ``label`` (NULL when unlabelled), numeric features as double
-    and one NULL indicator per numeric feature."""
+    """Rows with ``label`` (NULL when unlabelled), text features without NULL,
+    numeric features as double and one NULL indicator per numeric feature."""
     out = rows.withColumn(
         "label",
         F.when(F.col("DEFAULT") == "1", 1.0).when(F.col("DEFAULT") == "0", 0.0),
     )
+    for c in CATEGORICAL:
+        out = out.withColumn(f"_txt_{c}", F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")))
     for c in NUMERIC:
         # With the indicator beside it, any constant stands in for a missing
         # value in a linear model: the indicator's weight absorbs it.
@@ -49,17 +52,14 @@ def feature_frame(rows: DataFrame) -> DataFrame:
     return out
 
 
+# Width of the hashed feature vector: far more places than the attributes have values.
+FEATURE_WIDTH = 1 << 12
+
+
 def default_pipeline() -> Pipeline:
-    indexed = [f"_idx_{c}" for c in CATEGORICAL]
-    encoded = [f"_oh_{c}" for c in CATEGORICAL]
+    inputs = [*[f"_txt_{c}" for c in CATEGORICAL], *[f"_num_{c}" for c in NUMERIC], *[f"_nul_{c}" for c in NUMERIC]]
     stages = [
-        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=False),
-        VectorAssembler(
-            inputCols=[*encoded, *[f"_num_{c}" for c in NUMERIC], *[f"_nul_{c}" for c in NUMERIC]],
-            outputCol="_features",
-            handleInvalid="keep",
-        ),
+        FeatureHasher(inputCols=inputs, outputCol="_features", numFeatures=FEATURE_WIDTH),
         LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.001, maxIter=100, tol=1e-4),
     ]
     return Pipeline(stages=stages)
@@ -67,13 +67,15 @@ def default_pipeline() -> Pipeline:
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row with an ID, with ``label`` and ``p_default``, the
-    model fit on the odd-ID labelled rows."""
+    model fit on the odd-ID labelled rows (NULL when there are none)."""
     rows = feature_frame(credit_rows(spark, data_dir).where(F.col("ID").isNotNull()))
     training = rows.where(F.col("label").isNotNull() & (F.pmod("ID", F.lit(2)) == 1))
     # The fit passes over the training rows several times (indexing and the
     # optimiser's iterations); keep them parsed for the duration of the fit.
     training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if training.isEmpty():
+            return rows.withColumn("p_default", F.lit(None).cast("double"))
         model = default_pipeline().fit(training)
     finally:
         training.unpersist()
@@ -86,47 +88,21 @@ def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(spark, data_dir).select("file_name", "line_no", "ID", "p_default")
 
 
-# Score bins used to measure ranking quality per segment.
-AUC_BINS = 10000
-
-
-def model_quality_by_segment(
-    spark: SparkSession, data_dir: str, segment: str = "NIVEL_EDUCATIVO", bins: int = AUC_BINS
-) -> DataFrame:
+def model_quality_by_segment(spark: SparkSession, data_dir: str, segment: str = "NIVEL_EDUCATIVO") -> DataFrame:
     """Held-out quality of the learned probability of default per segment.
 
-    Over labelled rows with even ID (not used for fitting): customers,
-    defaults, observed default rate, mean ``p_default`` and the area under
-    the ROC curve.  The area is computed from counts of goods and bads per
-    segment and score bin (``bins`` equal bins of [0, 1], ties within a bin
-    counting half): each bad in a bin outranks the goods in lower bins.  The
-    counts combine on every task, and the running sum runs over at most
-    ``bins`` rows per segment, however many customers a segment holds.
+    Over labelled rows with even ID (not used for fitting): customers, defaults,
+    observed default rate, mean ``p_default`` and the exact area under the ROC
+    curve (NULL for segments with defaults only or none).
     """
     held_out = scored_rows(spark, data_dir).where(F.col("label").isNotNull() & (F.col("ID") % 2 == 0))
-    score_bin = F.least(F.floor(F.col("p_default") * bins), F.lit(bins - 1)).cast("int")
-    per_bin = held_out.groupBy(segment, score_bin.alias("_bin")).agg(
-        F.sum("label").alias("_bad"),
-        F.sum(F.lit(1.0) - F.col("label")).alias("_good"),
-        F.sum("p_default").alias("_p"),
-    )
-    below = Window.partitionBy(segment).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_bin.withColumn(
-        "_wins", F.col("_bad") * (F.coalesce(F.sum("_good").over(below), F.lit(0.0)) + F.col("_good") * 0.5)
-    )
-    out = ranked.groupBy(segment).agg(
-        F.sum(F.col("_bad") + F.col("_good")).cast("long").alias("clientes"),
-        F.sum("_bad").cast("long").alias("defaults"),
-        F.sum("_p").alias("_p"),
-        F.sum("_good").alias("_goods"),
-        F.sum("_wins").alias("_wins"),
-    )
-    both = (F.col("defaults") > 0) & (F.col("_goods") > 0)
-    return out.select(
-        segment,
-        "clientes",
-        "defaults",
-        (F.col("defaults") / F.col("clientes")).alias("tasa_default"),
-        (F.col("_p") / F.col("clientes")).alias("p_media"),
-        F.when(both, F.col("_wins") / (F.col("defaults") * F.col("_goods"))).alias("auc"),
+    held_out = held_out.select(F.col(segment).alias("_segment"), "label", "p_default")
+    totals = held_out.groupBy("_segment").agg(
+        F.count("*").alias("clientes"),
+        F.sum("label").cast("long").alias("defaults"),
+        F.avg("label").alias("tasa_default"),
+        F.avg("p_default").alias("p_media"),
     )
+    areas = roc_area(held_out, "_segment", "p_default", F.col("label") == 1).withColumnRenamed("_segment", "_of")
+    joined = totals.join(areas, F.col("_segment").eqNullSafe(F.col("_of")), "left")
+    return joined.select(F.col("_segment").alias(segment), "clientes", "defaults", "tasa_default", "p_media", "auc")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quipu.functions.draws import LOAN_STATES
 from quipu.operators.relational import count_rows, filter_in, reduce_all
 from quipu.operators.sketches import approx_quantiles
-from quipu.session import read_input
+from quipu.session import read_input, run_table
 from quipu.sources.catalog import create_table_as, scan_path_sql
 from quipu.sources.local import from_values
 from quipu.streaming.loan_table import LOAN_TABLE, seed_loan_table
@@ -32,20 +32,19 @@ def loan_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the loan table with the snapshot rows stamped 'batch' and the load time."""
-    return seed_loan_table(spark, loan_seed(spark, data_dir), LOAN_TABLE)
+    """Seed this run's loan table with the snapshot rows stamped 'batch' and the load time."""
+    return seed_loan_table(spark, loan_seed(spark, data_dir), run_table(LOAN_TABLE))
 
 
 def seed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed the loan table, then count its rows."""
-    seed_ingest(spark, data_dir)
-    return count_rows(spark.read.table(LOAN_TABLE), "total")
+    """Seed this run's loan table, then count its rows."""
+    return count_rows(seed_ingest(spark, data_dir), "total")
 
 
 def seed_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second loan table created from a query over the snapshot file's path."""
     path = loan_seed_path(data_dir).replace("`", "``")
-    return create_table_as(spark, LOAN_COPY_TABLE, f"SELECT * FROM parquet.`{path}`")
+    return create_table_as(spark, run_table(LOAN_COPY_TABLE), f"SELECT * FROM parquet.`{path}`")
 
 
 def query_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ live JDBC database in production, or a folder of Parquet snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quipu.operators.references import Reference, check_references
 from quipu.sources.catalog import save_table
 from quipu.sources.jdbc import JdbcConnection, SecretStore
 from quipu.sources.snapshot import JdbcTables, ParquetTables, TableSource, require_tables
@@ -29,6 +30,15 @@ SOURCE_TABLES = (
 )
 TARGET_DATABASE = "quipu_pedidos"
 
+# References that the order database keeps between its tables.
+REFERENCES = (
+    Reference("src_territories", "region_id", "src_region", "region_id"),
+    Reference("src_employees", "reports_to", "src_employees", "employee_id"),
+    Reference("src_orders", "customer_id", "src_customers", "customer_id"),
+    Reference("src_orders", "employee_id", "src_employees", "employee_id"),
+    Reference("src_order_details", "order_id", "src_orders", "order_id"),
+)
+
 
 def snapshot_source(data_dir: str) -> ParquetTables:
     """The order database as Parquet snapshots ``<table>.parquet`` in ``data_dir``."""
@@ -111,9 +121,14 @@ def ingest_jdbc_tables(
     tables: Sequence[str],
     database: str = TARGET_DATABASE,
     store: SecretStore | None = None,
+    split_by: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Snapshot each table of a JDBC database into ``<database>.<table>``."""
-    return snapshot_copy(spark, JdbcTables(conn, tuple(tables), store), database)
+    """Snapshot each table of a JDBC database into ``<database>.<table>``.
+
+    ``split_by`` names a numeric column for each large table, which is then read
+    in parallel ranges.
+    """
+    return snapshot_copy(spark, JdbcTables(conn, tuple(tables), store, split_by or {}), database)
 
 
 # ------------------------------------------------------------ snapshot jobs
@@ -138,6 +153,16 @@ def read_partitioned_job(spark: SparkSession, data_dir: str, parts: int = 8) ->
     return read_partitioned(spark, source, "src_orders", "order_id", lower, upper, parts)
 
 
+def snapshot_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs and orphans of every reference between the copied tables.
+
+    Tables copied one after the other while the source changes may no longer fit together.
+    """
+    tables = {name for r in REFERENCES for name in (r.table, r.target)}
+    checked = check_references(spark, read_tables(spark, snapshot_source(data_dir), sorted(tables)), REFERENCES)
+    return checked.toDF("tabla", "columna", "referida", "filas", "nulas", "huerfanas")
+
+
 # ----------------------------------------------------------- equivalent SQL
 # What the snapshot jobs return, in DuckDB SQL over the ``src_`` tables.
 
@@ -154,3 +179,10 @@ TABLES_SUMMARY_SQL = "\nUNION ALL\n".join(
 ORDERS_SQL = "SELECT * FROM src_orders"
 
 CUSTOMERS_SQL = "SELECT * FROM src_customers"
+
+REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.table}' AS tabla, '{r.column}' AS columna, '{r.target}' AS referida, count(*) AS filas, "
+    f"count(*) - count({r.column}) AS nulas, count(*) FILTER (WHERE {r.column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {r.target} t WHERE t.{r.target_column} = s.{r.column})) AS huerfanas FROM {r.table} s"
+    for r in REFERENCES
+)

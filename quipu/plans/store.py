@@ -16,7 +16,7 @@ from quipu.operators.latest import merge_latest_by_range
 from quipu.operators.ranking import top_k
 from quipu.operators.relational import first_row, group_count, limit_rows, max_value
 from quipu.operators.sketches import approx_distinct
-from quipu.session import read_input
+from quipu.session import read_input, run_table
 from quipu.sources.catalog import save_table, scan_table
 from quipu.sources.local import from_rdd, to_rdd
 
@@ -45,8 +45,9 @@ def sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_and_read_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the sales as a catalog table, then read it under a lower-case name."""
-    save_table(store_sales(spark, data_dir), SALES_CATALOG_NAME)
-    return scan_table(spark, SALES_CATALOG_NAME.lower())
+    name = run_table(SALES_CATALOG_NAME)
+    save_table(store_sales(spark, data_dir), name)
+    return scan_table(spark, name.lower())
 
 
 SALE_VERSION_ORDER = ["cargado_en", "precio_de_venta"]
@@ -57,12 +58,17 @@ SALE_ID_RANGE = 1 << 20
 
 
 def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current sales table keyed by ``venta_id``, built from this load:
-    the latest load time wins, then the greater price (NULL lowest); exact
-    copies collapse.  Later loads go through :func:`upsert_sales`."""
-    return merge_latest_by_range(
-        store_sales(spark, data_dir), LATEST_TABLE, "venta_id", SALE_VERSION_ORDER, SALE_ID_RANGE, reset=True
-    )
+    """This run's table of current sales keyed by ``venta_id``: the latest load time wins,
+    then the greater price (NULL lowest); exact copies collapse.
+
+    The table begins with the first day's load; what was loaded later is
+    upserted, as each day's load is by :func:`upsert_sales`.
+    """
+    sales, table = store_sales(spark, data_dir), run_table(LATEST_TABLE)
+    day = F.to_date("cargado_en")
+    first_day = sales.agg(F.min(day)).first()[0]
+    upsert_sales(sales.where(day == F.lit(first_day)), table)
+    return upsert_sales(sales.where(day > F.lit(first_day)), table)
 
 
 def upsert_sales(sales: DataFrame, table: str = LATEST_TABLE, width: int = SALE_ID_RANGE) -> DataFrame:

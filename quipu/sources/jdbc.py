@@ -80,26 +80,6 @@ class JdbcConnection:
         }
 
 
-def range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
-    """SQL predicates splitting ``column`` into ``parts`` ranges that cover every row.
-
-    The first range also takes NULLs and values below ``lower``, the last
-    every value from its start upwards, so rows outside the bounds are read
-    once rather than lost.
-    """
-    if parts < 1:
-        raise ValueError("parts must be at least 1")
-    if parts == 1 or upper <= lower:
-        return ["1 = 1"]
-    step = max(1, -(-(upper - lower) // parts))
-    cuts = [lower + i * step for i in range(1, parts) if lower + i * step < upper]
-    preds = [f"{column} < {cuts[0]} OR {column} IS NULL"] if cuts else []
-    for a, b in zip(cuts, cuts[1:]):
-        preds.append(f"{column} >= {a} AND {column} < {b}")
-    preds.append(f"{column} >= {cuts[-1]}" if cuts else "1 = 1")
-    return preds
-
-
 def scan_jdbc(
     spark: SparkSession, conn: JdbcConnection, table: str, store: SecretStore | None = None
 ) -> DataFrame:

@@ -8,15 +8,14 @@ same tables from a folder of Parquet snapshots (``<prefix><table>.parquet``).
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import reduce
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quipu.sources.jdbc import (
     JdbcConnection,
     SecretStore,
-    range_predicates,
     scan_jdbc,
     scan_jdbc_partitioned,
 )
@@ -42,15 +41,27 @@ class TableSource(ABC):
 
 @dataclass(frozen=True)
 class JdbcTables(TableSource):
+    """Tables of a database. Those with a numeric column in ``split_by`` are read in ranges of about ``part_rows`` rows."""
+
     conn: JdbcConnection
     tables: tuple[str, ...]
     store: SecretStore | None = None
+    split_by: Mapping[str, str] = field(default_factory=dict)
+    part_rows: int = 1_000_000
 
     def names(self) -> list[str]:
         return list(self.tables)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return scan_jdbc(spark, self.conn, table, self.store)
+        column = self.split_by.get(table)
+        if column is None:
+            return scan_jdbc(spark, self.conn, table, self.store)
+        bounds = f"(SELECT min({column}) AS lo, max({column}) AS hi, count(*) AS n FROM {table}) bounds"
+        lowest, highest, rows = scan_jdbc(spark, self.conn, bounds, self.store).first()
+        parts = -(-int(rows) // self.part_rows)
+        if lowest is None or parts <= 1:
+            return scan_jdbc(spark, self.conn, table, self.store)
+        return self.read_ranges(spark, table, column, int(lowest), int(highest) + 1, parts)
 
     def read_ranges(self, spark, table, column, lower, upper, parts):
         return scan_jdbc_partitioned(spark, self.conn, table, column, lower, upper, parts, self.store)
@@ -71,16 +82,12 @@ class ParquetTables(TableSource):
         return spark.read.parquet(f"{self.folder.rstrip('/')}/{self.prefix}{table}.parquet")
 
     def read_ranges(self, spark, table, column, lower, upper, parts):
-        """The table as the union of ``parts`` ranges of ``column``, read in parallel.
+        """The table dealt into ``parts`` ranges of ``column``.
 
-        Each range is the same predicate a JDBC range read would send, pushed
-        into its own Parquet scan; row-group statistics let each scan skip
-        data outside its range, so a snapshot stored in key order is read
-        about once.  Rows outside ``[lower, upper)`` and NULL keys fall in the
-        first or last range.
+        Files are read once, in parallel, whatever their order; the bounds only
+        steer range reads of a database.
         """
-        full = self.read(spark, table)
-        return reduce(DataFrame.unionAll, [full.where(p) for p in range_predicates(column, lower, upper, parts)])
+        return self.read(spark, table).repartitionByRange(parts, column)
 
 
 def require_tables(source: TableSource, tables: Sequence[str]) -> None:

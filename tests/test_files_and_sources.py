@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quipu.plans import files, source_db
-from quipu.sources.jdbc import JdbcConnection, SecretNotFound, SecretStore, range_predicates
+from quipu.sources import snapshot
+from quipu.sources.jdbc import JdbcConnection, SecretNotFound, SecretStore
 from tests.conftest import MEDIUM, ODD, assert_same_rows
 
 
@@ -58,11 +59,20 @@ def test_partitioned_read_keeps_rows_outside_bounds(spark):
     assert_same_rows(out, source_db.ORDERS_SQL, ODD)
 
 
-def test_range_predicates_cover_everything():
-    preds = range_predicates("id", 10, 50, 4)
-    assert preds[0] == "id < 20 OR id IS NULL" and preds[-1] == "id >= 40"
-    assert len(preds) == 4
-    assert range_predicates("id", 5, 5, 3) == ["1 = 1"]
+def test_large_database_tables_are_read_in_ranges(spark, monkeypatch):
+    """A database that answers from lists made up for the test; no connection is opened."""
+    asked = []
+
+    def whole(session, conn, table, store=None):
+        asked.append(table)
+        return session.createDataFrame([(5, 2_500_004, 2_500_000)], "lo long, hi long, n long")
+
+    monkeypatch.setattr(snapshot, "scan_jdbc", whole)
+    monkeypatch.setattr(snapshot, "scan_jdbc_partitioned", lambda *a: asked.append(a[2:7]))
+    source = snapshot.JdbcTables(JdbcConnection("d", "jdbc:x://db.invalid/y", "u"), ("big", "small"), split_by={"big": "id"})
+    source.read(spark, "small")
+    source.read(spark, "big")
+    assert asked[0] == "small" and "min(id)" in asked[1] and asked[2] == ("big", "id", 5, 2_500_005, 3)
 
 
 def test_secret_lookup_from_env_and_files(tmp_path, monkeypatch):

@@ -13,65 +13,60 @@ from quipu.sources.local import from_rows, from_rows_typed, from_values
 
 
 @pytest.fixture
-def tools(spark):
-    # Made-up rows for the test, with a repeated key and a NULL key.
-    return from_rows(spark, [("Kettle", 3), ("Ladder", 1), ("Zither", 7), ("Anvil", 3), ("Marble", None)], ["name", "id"])
+def visits(spark):
+    """Made up for the test: two rooms visited twice, one of them unknown to ``rooms``, and a visit without a room."""
+    rows = [(40, "mon"), (40, "tue"), (55, "mon"), (55, "wed"), (61, "fri"), (None, "sat")]
+    return from_rows(spark, rows, ["room", "day"])
 
 
 @pytest.fixture
-def materials(spark):
-    # Made-up rows for the test, with a NULL key.
-    return from_rows(spark, [("Tin", 5), ("Brass", 3), ("Oak", 1), ("Slate", None)], ["material", "id"])
+def rooms(spark):
+    """Made up for the test: a room listed under two names, one never visited, and one without a number."""
+    return from_rows(spark, [(40, "blue"), (61, "lab"), (61, "old lab"), (70, "attic"), (None, "shed")], ["room", "label"])
 
 
-def test_inferred_types(tools):
-    assert tools.schema["id"].dataType.simpleString() == "bigint"
+def test_inferred_types(visits):
+    assert [f.dataType.simpleString() for f in visits.schema] == ["bigint", "string"]
 
 
-def test_inner_join_on_keeps_both_keys(tools, materials):
-    out = rel.join_inner_on(tools, materials, "id", "id")
-    assert out.columns == ["name", "id", "material", "id_right"]
-    assert sorted((r.name, r.id, r.id_right) for r in out.collect()) == [
-        ("Anvil", 3, 3), ("Kettle", 3, 3), ("Ladder", 1, 1)
-    ]
+def test_inner_join_on_keeps_both_keys(visits, rooms):
+    """Repeated keys multiply on either side; NULL keys never meet."""
+    out = rel.join_inner_on(visits, rooms, "room", "room")
+    assert out.columns == ["room", "day", "room_right", "label"]
+    assert all(r.room == r.room_right for r in out.collect())
+    assert sorted((r.day, r.label) for r in out.collect()) == [("fri", "lab"), ("fri", "old lab"), ("mon", "blue"), ("tue", "blue")]
 
 
-def test_full_outer_keeps_unmatched_and_null_keys(tools, materials):
-    out = rel.join_full_outer(tools, materials, "id")
-    got = sorted(out.collect(), key=lambda r: (r.id is None, r.id or 0, r.name or "", r.material or ""))
-    assert [(r.id, r.name, r.material) for r in got] == [
-        (1, "Ladder", "Oak"),
-        (3, "Anvil", "Brass"),
-        (3, "Kettle", "Brass"),
-        (5, None, "Tin"),
-        (7, "Zither", None),
-        (None, None, "Slate"),
-        (None, "Marble", None),
-    ]
-    counts = {r.material: r["count"] for r in rel.outer_join_count(tools, materials, "id", "material").collect()}
-    assert counts == {"Oak": 1, "Brass": 2, "Tin": 1, "Slate": 1, None: 2}
+def test_full_outer_keeps_unmatched_and_null_keys(visits, rooms):
+    found = {tuple(r) for r in rel.join_full_outer(visits, rooms, "room").collect()}
+    matched = {(40, "mon", "blue"), (40, "tue", "blue"), (61, "fri", "lab"), (61, "fri", "old lab")}
+    only_visited = {(55, "mon", None), (55, "wed", None), (None, "sat", None)}
+    only_listed = {(70, None, "attic"), (None, None, "shed")}
+    assert found == matched | only_visited | only_listed
+    counts = {r.day: r["count"] for r in rel.outer_join_count(visits, rooms, "room", "day").collect()}
+    assert counts == {"mon": 2, "tue": 1, "wed": 1, "fri": 2, "sat": 1, None: 2}
 
 
-def test_full_outer_with_an_empty_side(spark, tools):
-    empty = spark.createDataFrame([], "material string, id bigint")
-    assert rel.join_full_outer(tools, empty, "id").count() == tools.count()
-    assert rel.join_full_outer(empty, tools, "id").count() == tools.count()
+def test_full_outer_with_an_empty_side(visits, rooms):
+    assert rel.join_full_outer(visits, rooms.limit(0), "room").count() == 6
+    assert rel.join_full_outer(visits.limit(0), rooms, "room").count() == 5
 
 
-def test_rename_by_position_checks_count(tools):
-    assert rel.rename_columns(tools, ["nombre", "codigo"]).columns == ["nombre", "codigo"]
+def test_rename_by_position_checks_count(visits):
+    assert rel.rename_columns(visits, ["sala", "dia"]).columns == ["sala", "dia"]
     with pytest.raises(ValueError):
-        rel.rename_columns(tools, ["solo"])
+        rel.rename_columns(visits, ["sala"])
 
 
-def test_filters_treat_null_as_failing(tools):
-    assert rel.filter_rows(tools, F.col("id") > 2).count() == 3
-    assert rel.filter_in(tools, "name", ["Zither", "zither"]).count() == 1
+def test_filters_treat_null_as_failing(visits):
+    assert rel.filter_rows(visits, F.col("room") != 40).count() == 3
+    assert rel.filter_in(visits, "day", ["fri", "MON"]).count() == 1
 
 
-def test_group_profile_smallest_first(tools):
-    out = rel.group_profile(tools, ["id"], "id", "avg", "total").collect()
-    assert [r.total for r in out] == sorted(r.total for r in out)
+def test_group_profile_smallest_first(visits):
+    """The mean skips NULL, the count doesn't."""
+    out = rel.group_profile(visits.where("day <> 'wed'").withColumn("early", F.col("day") == "mon"), ["early"], "room", "mean", "total")
+    assert [(r.early, r["mean"], r.total) for r in out.collect()] == [(True, 47.5, 2), (False, 50.5, 3)]
 
 
 def test_count_rows_on_empty(spark):

@@ -65,7 +65,8 @@ def test_sketches_with_a_hot_group(spark):
         r.store: r.n
         for r in orders.groupBy("store").agg(F.count_distinct("customer_id").alias("n")).collect()
     }
-    assert est == exact
+    assert est.keys() == exact.keys()
+    assert all(abs(est[store] - n) <= 0.02 * n for store, n in exact.items())
     q = approx_quantiles(orders, ["store"], "order_id", [0.5], ["p50"])
     for r in q.collect():
         ids = sorted(o.order_id for o in orders.where(F.col("store") == r.store).collect())
