@@ -1,10 +1,10 @@
 """Toxicity classifier: character n-grams scaled by naive Bayes log-count ratios.
 
 Training counts in how many toxic and other documents each hashed n-gram
-occurs, keeps those that tell the classes apart best, scales each by its
-log-count ratio and fits a linear model on them with Spark ML.  A text's score
-depends on which n-grams it holds, not how often, so one insult in a long text
-weighs as much as in a short one.
+occurs, keeps all that tell the classes apart, scales each by its log-count
+ratio and fits a linear model on them with Spark ML.  A text's score depends on
+which n-grams it holds, not how often, so one insult in a long text weighs as much
+as in a short one.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from quipu.llm.texts import LOWER, in_slices, slice_bounds, text_bytes
 from quipu.llm.training import fold, feature_rows, labelled_texts, sigmoid, to_vectors
 from quipu.session import read_input
 
-#: Lengths of the n-grams in bytes, and the buckets they are hashed into.
+#: Lengths of the n-grams in characters, and the buckets they are hashed into.
 GRAMS = (4, 5, 6)
 GRAM_BITS = 20
-#: N-grams kept for the linear model.
-KEPT_GRAMS = 2048
+#: The linear model gets every n-gram that is so many times as frequent in one class as in the other,
+#: if chance is no explanation: the chi-squared statistic of its two counts is at least this.
+LEAST_RATIO, LEAST_EVIDENCE = 2.0, 6.0
 #: Documents scoring at least this are called toxic.
 TOXIC = 0.7
 #: One document in this many, by its id's checksum, is kept out of training to measure the model.
@@ -35,22 +36,26 @@ FOLDS, HELD_OUT = 3, 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def grams(data: np.ndarray, size: int) -> np.ndarray:
-    """Bucket of the ``size``-byte n-gram that starts at every byte but the last few."""
-    count = max(len(data) - size + 1, 0)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    lanes = np.ndarray((count,), np.dtype("<u8"), buffer=padded, strides=(1,))
-    return ((lanes << np.uint64(64 - 8 * size)) * _MULTIPLIER >> np.uint64(64 - GRAM_BITS)).astype(np.int32)
+def grams(codes: np.ndarray, size: int) -> np.ndarray:
+    """Bucket of the ``size`` characters that start at every character but the last few."""
+    count = max(len(codes) - size + 1, 0)
+    out = np.full(count, size, np.uint64)
+    for ahead in range(size):
+        out += codes[ahead : ahead + count]
+        out *= _MULTIPLIER
+    return (out >> np.uint64(64 - GRAM_BITS)).astype(np.int32)
 
 
 def present(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (row, n-gram) pairs of a text column in order; with ``slots``, only those that have
     one, by its number. N-grams don't cross rows."""
     data, offsets = text_bytes(texts)
-    data = LOWER[data]
+    codes = np.frombuffer(LOWER[data].tobytes().decode().encode("utf-32-le"), np.uint32)
+    # Row borders in characters: all bytes but those that continue a character begin one.
+    offsets = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     found = []
     for size in GRAMS:
-        gram = grams(data, size)
+        gram = grams(codes, size)
         if slots is None:
             at = np.arange(len(gram))
         else:
@@ -79,7 +84,10 @@ class ToxicityModel:
 
 
 def fit(texts: DataFrame) -> ToxicityModel:
-    """Fit on rows of ``text`` and ``label`` (1 is toxic). With one class only, every text scores its share."""
+    """Fit on rows of ``text`` and ``label`` (1 is toxic).
+
+    Without rows of both classes, or n-grams that tell them apart, every text scores the share of toxic rows.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << GRAM_BITS), np.int32)
@@ -98,19 +106,26 @@ def fit(texts: DataFrame) -> ToxicityModel:
         classes = dict(texts.groupBy(F.col("label") > 0.5).count().collect())
         n_toxic, n_other = classes.get(True, 0), classes.get(False, 0)
         slots = np.full(1 << GRAM_BITS, -1, np.int32)
+        share = (n_toxic + 1) / (n_toxic + n_other + 2)
+        constant = ToxicityModel(slots, np.zeros(1), float(np.log(share / (1 - share))))
         if not (n_toxic and n_other):
-            share = (n_toxic + 1) / (n_toxic + n_other + 2)
-            return ToxicityModel(slots, np.zeros(1), float(np.log(share / (1 - share))))
+            return constant
         toxic, other = (F.col("toxic") + 1) / (n_toxic + 2), (F.col("other") + 1) / (n_other + 2)
+        ratio = F.log(toxic / other)
+        # Of the documents that hold the n-gram, how many should be toxic if it told nothing.
+        expected = (F.col("toxic") + F.col("other")) * n_toxic / (n_toxic + n_other)
+        evidence = (F.col("toxic") - expected) ** 2 / (expected * n_other / (n_toxic + n_other))
         kept = (
             texts.mapInArrow(count, "gram int, other int, toxic int")
             .groupBy("gram")
             .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-            .select("gram", F.log(toxic / other).alias("ratio"), ((toxic - other) ** 2 / (toxic + other)).alias("power"))
-            .orderBy(F.desc("power"), "gram")
-            .limit(KEPT_GRAMS)
+            .where((F.abs(ratio) >= float(np.log(LEAST_RATIO))) & (evidence >= LEAST_EVIDENCE))
+            .select("gram", ratio.alias("ratio"))
+            .orderBy("gram")
             .collect()
         )
+        if not kept:
+            return constant
         ratios = np.array([r["ratio"] for r in kept])
         slots[[r["gram"] for r in kept]] = np.arange(len(kept))
 
@@ -122,7 +137,7 @@ def fit(texts: DataFrame) -> ToxicityModel:
                 yield pa.record_batch({"label": batch.column("label"), "indices": indices, "weights": weights})
 
         rows = to_vectors(texts.mapInArrow(extract, "label double, indices array<int>, weights array<double>"), len(kept))
-        model = LogisticRegression(maxIter=60, regParam=2e-4, elasticNetParam=0.5, standardization=False).fit(rows)
+        model = LogisticRegression(maxIter=60, regParam=5e-5, elasticNetParam=0.5, standardization=False).fit(rows)
     finally:
         texts.unpersist()
     return ToxicityModel(slots, model.coefficients.toArray() * ratios, float(model.intercept))
