@@ -14,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quipu.llm.staging import Staging
 from quipu.llm.texts import ALPHANUMERIC, LOWER, covered, hash_spans, in_slices, per_row, scan_words, text_bytes
 from quipu.session import read_input
 
@@ -27,7 +29,7 @@ CONTAMINATED_ONE_IN = 20
 #: Characters of test text sent to the tasks at once; larger test sets are searched in several blocks.
 BLOCK_CHARS = 8 << 20
 
-INDEX_SCHEMA = "ids array<long>, n_words array<int>, terms binary, ends binary, positions binary"
+INDEX_SCHEMA = "segment long, ids array<long>, n_words array<int>, terms binary, ends binary, positions binary"
 
 
 def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -37,11 +39,13 @@ def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     characters.  ``terms`` holds the sorted 64-bit term hashes, ``ends`` where
     each term's list ends in ``positions``.  Positions count words through the
     segment and skip one at each document, so no phrase crosses documents.
-    NULL and empty texts have no words but stay in ``ids``.
+    NULL and empty texts have no words but stay in ``ids``.  ``segment`` numbers
+    the rows, so documents that share an id are told apart.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
+        first = TaskContext.get().partitionId() << 33
+        for number, batch in enumerate(in_slices(batches, "text"), first):
             data, offsets = text_bytes(batch.column("text"))
             words = scan_words(LOWER[data], offsets, ALPHANUMERIC)
             order = np.argsort(words.hashes, kind="stable")
@@ -49,6 +53,7 @@ def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             last = np.flatnonzero(np.append(ranked[1:] != ranked[:-1], True)[: len(ranked)])
             yield pa.record_batch(
                 {
+                    "segment": pa.array([number]),
                     "ids": pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
                     "n_words": pa.array([np.diff(words.first).astype(np.int32)], pa.list_(pa.int32())),
                     "terms": pa.array([ranked[last].tobytes()], pa.binary()),
@@ -64,6 +69,7 @@ class _Segment:
     """One row of the index, opened for searching."""
 
     def __init__(self, row: dict):
+        self.number = row["segment"]
         self.ids = row["ids"]
         self.first = np.concatenate([[0], np.cumsum(row["n_words"], dtype=np.int64)])
         self.terms = np.frombuffer(row["terms"], np.uint64)
@@ -119,7 +125,7 @@ class Phrases:
 def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     """Occurrences of the phrases per document, for every document of the index.
 
-    Returns ``id``, ``n_words``, ``spans`` (the merged word ranges hit, end
+    Returns ``segment`` and ``row``, the document's place in the index, ``id``, ``n_words``, ``spans`` (the merged word ranges hit, end
     exclusive) and ``items`` (ids of the test items with occurring phrases).
     ``slop`` 0 finds exact phrases; above, each term may stand that many words
     from its place (a proximity match, reported at the phrase's length).
@@ -132,7 +138,7 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
             for row in range(batch.num_rows):
                 yield _search_segment(_Segment({c: batch.column(c)[row].as_py() for c in batch.schema.names}), asked, slop)
 
-    return index.mapInArrow(find, "id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+    return index.mapInArrow(find, "segment long, row int, id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
 
 
 def _search_segment(segment: _Segment, asked: Phrases, slop: int) -> pa.RecordBatch:
@@ -156,6 +162,8 @@ def _search_segment(segment: _Segment, asked: Phrases, slop: int) -> pa.RecordBa
             spans[row] = [{"start": int(a), "end": int(b)} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))]
     return pa.record_batch(
         {
+            "segment": np.full(len(segment.ids), segment.number),
+            "row": np.arange(len(segment.ids), dtype=np.int32),
             "id": pa.array(segment.ids, pa.int64()),
             "n_words": np.diff(segment.first),
             "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -169,26 +177,29 @@ def contamination(docs: DataFrame, id_col: str, text_col: str, tests: DataFrame,
 
     Returns ``id_col``, ``n_words``, ``spans``, ``items`` as ``search`` does.
     The test set is sent to the tasks in blocks of about ``BLOCK_CHARS``
-    characters; each further block reads the corpus again.  Test items without
-    words, or with a NULL id, match nothing.  Needs unique ids when the test set
-    takes more than one block.
+    characters; if there are several, the index is written once and searched for
+    each.  Test items without words, or with a NULL id, match nothing.  Documents
+    that share an id have a row each.
     """
     tests = tests.select(F.col(test_id).cast("string").alias("item"), F.col(test_text).alias("text")).dropna()
     n_chars = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(n_chars // BLOCK_CHARS) + 1
     index = build_index(docs, id_col, text_col)
+    if blocks > 1:
+        index = Staging(docs.sparkSession, "postings").write(index, "index")
     found = None
     for block in range(blocks):
         rows = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         part = search(index, Phrases([tuple(r) for r in rows], size))
         found = part if found is None else found.unionByName(part)
     if blocks > 1:
-        found = found.groupBy("id").agg(
+        found = found.groupBy("segment", "row").agg(
+            F.max("id").alias("id"),
             F.max("n_words").alias("n_words"),
             _merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
-    return found.withColumnRenamed("id", id_col)
+    return found.drop("segment", "row").withColumnRenamed("id", id_col)
 
 
 def _merged(spans):

@@ -72,3 +72,16 @@ def test_job_on_odd_rows(spark):
         for i, n, h, items in brute_force(rows("documents", "doc_id"), rows("benchmark", "item_id"), dc.PHRASE_WORDS)
     ]
     assert sorted(map(tuple, dc.contaminated_documents(spark, ODD).collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_blocks_of_the_test_set_change_nothing(spark, monkeypatch):
+    """Documents that share an id or have none keep a row each, however the test set is cut."""
+    items = [(str(i), " ".join(f"w{i}x{k}" for k in range(15))) for i in range(6)]
+    tests = spark.createDataFrame(items, "item_id string, text string")
+    docs = spark.createDataFrame([(1, items[0][1] + " so " + items[3][1]), (1, items[1][1]), (1, "clean"), (None, items[2][1]), (None, None), (2, "")], "doc_id long, text string").repartition(3)
+    results = []
+    for chars in (1 << 20, 100):
+        monkeypatch.setattr(dc, "BLOCK_CHARS", chars)
+        found = dc.contamination(docs, "doc_id", "text", tests, "item_id", "text")
+        results.append(sorted(str(r.asDict(recursive=True)) for r in found.collect()))
+    assert results[0] == results[1] and len(results[0]) == 6
