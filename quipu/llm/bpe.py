@@ -32,8 +32,8 @@ from quipu.session import read_input
 
 #: The vocabulary used by default, inside the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
-#: Entries that each of a Python worker's tables keeps.
-REMEMBERED = 500_000
+#: Entries that each of a Python worker's tables keeps, and characters of the longest piece of text that has one.
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
 
 #: Stands for the end of a word inside the automaton; a byte-level symbol is never this character.
 _END = "\n"
@@ -50,7 +50,9 @@ class _Remembered(dict):
         self.work = work
 
     def __missing__(self, key):
-        found = self[key] = self.work(key)
+        found = self.work(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = found
         return found
 
 
@@ -114,6 +116,11 @@ class Vocabulary:
         suffix = self.spec["model"]["end_of_word_suffix"]
         return {t.removesuffix(suffix) + _END if t.endswith(suffix) else t: i for t, i in self.spec["model"]["vocab"].items()}
 
+    @cached_property
+    def longest(self) -> int:
+        """Symbols in the longest token."""
+        return max(map(len, self.keys))
+
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
@@ -161,7 +168,8 @@ class Vocabulary:
         symbols += _END
         keys, fits, reach = self.keys, self.fits, self.automaton.longest_prefix
         size, at, left, path, pieces, dead = len(symbols), 0, -1, [], [], set()
-        piece = symbols[: reach(symbols)]
+        longest = self.longest
+        piece = symbols[: reach(symbols[:longest])]
         while at < size:
             while piece:
                 token = keys.get(piece)
@@ -173,7 +181,7 @@ class Vocabulary:
                 pieces.append(piece)
                 at += len(piece)
                 left = token
-                rest = symbols[at:]
+                rest = symbols[at : at + longest]
                 piece = rest[: reach(rest)] if rest else ""
             else:
                 dead.add(at)
