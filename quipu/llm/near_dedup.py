@@ -166,6 +166,7 @@ def _linked(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
         left = left.drop("label").join(labels.hint("merge"), "node", "left").select("bucket", "node", "size", "crowd", F.coalesce("label", "node").alias("label"))
         left = stage.write(_unconnected(left), "left")
         stage.drop_old("left")
+        stage.drop("members")
         if left.isEmpty():
             return labels
         common = _common_with_others(left.where(F.col("members") > SMALL_BUCKET).select("node", "label").distinct(), units)
@@ -178,7 +179,9 @@ def _linked(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
         small, large = left.where(F.col("members") <= SMALL_BUCKET), left.where(F.col("members") > SMALL_BUCKET)
         chosen = _pivots(large, pivots)
         pairs = _possible_pairs(small, small.select("bucket", F.struct("node", "label", "size", "common").alias("pivot"))).union(_possible_pairs(large, chosen))
-        links = stage.write(links.union(_similar(pairs, units)), "links")
+        # What is connected stays so by one link per node, so links don't pile up over the rounds.
+        known = labels.where("label < node").select(F.col("label").alias("a"), F.col("node").alias("b"))
+        links = stage.write(known.union(_similar(pairs, units)), "links")
         stage.drop_old("links")
         left = large.join(chosen.select("bucket", F.col("pivot.node").alias("node")).hint("merge"), ["bucket", "node"], "left_anti")
         pivots *= 8

@@ -29,5 +29,12 @@ class Staging:
     def drop_old(self, name: str) -> None:
         """Delete the version before the latest, which nothing may read any more."""
         if self.written[name] > 1:
-            fs, path = hadoop_fs(self.spark, f"{self.folder}/{name}-{self.written[name] - 1}")
-            fs.delete(path, True)
+            self._delete(name, self.written[name] - 1)
+
+    def drop(self, name: str) -> None:
+        """Delete the latest version, if it is still there; nothing may read it any more."""
+        self._delete(name, self.written[name])
+
+    def _delete(self, name: str, version: int) -> None:
+        fs, path = hadoop_fs(self.spark, f"{self.folder}/{name}-{version}")
+        fs.delete(path, True)
