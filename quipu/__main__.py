@@ -35,7 +35,9 @@ def resolve(job: str):
         raise SystemExit(f"quipu.plans.{module_name} has no job {function_name!r}") from None
 
 
-PLAN_MODULES = ["credit", "credit_model", "sales", "store", "loans", "loan_streams", "orders", "source_db", "files"]
+PLAN_MODULES = [
+    "credit", "credit_clean", "credit_history", "credit_model", "sales", "store", "loans", "loan_streams", "orders", "order_patterns", "reports", "source_db", "files"
+]
 
 
 def list_jobs() -> list[tuple[str, str]]:

@@ -11,7 +11,9 @@ README = Path(__file__).resolve().parents[1] / "README.md"
 # Building blocks of other jobs, not documented as jobs of their own.
 HELPERS = {
     "credit.credit_rows",
+    "credit_history.history_rows",
     "credit_model.scored_rows",
+    "reports.run_report",
     "sales.sales_lines",
     "sales.sales_rows",
     "store.store_sales",
