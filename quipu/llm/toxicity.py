@@ -25,6 +25,8 @@ from quipu.session import read_input
 #: Lengths of the n-grams in characters, and the buckets they are hashed into.
 GRAMS = (4, 5, 6)
 GRAM_BITS = 20
+#: Bytes of text whose n-grams are held at once.
+PIECE_BYTES = 1 << 20
 #: The linear model gets every n-gram that is so many times as frequent in one class as in the other,
 #: if chance is no explanation: the chi-squared statistic of its two counts is at least this.
 LEAST_RATIO, LEAST_EVIDENCE = 2.0, 6.0
@@ -91,7 +93,7 @@ def fit(texts: DataFrame) -> ToxicityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << GRAM_BITS), np.int32)
-        for batch in in_slices(batches, "text", 1 << 20):
+        for batch in in_slices(batches, "text", PIECE_BYTES):
             rows, gram = present(batch.column("text"))
             label = batch.column("label").to_numpy()[rows] > 0.5
             for kind in (0, 1):
@@ -130,7 +132,7 @@ def fit(texts: DataFrame) -> ToxicityModel:
         slots[[r["gram"] for r in kept]] = np.arange(len(kept))
 
         def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, "text"):
+            for batch in in_slices(batches, "text", PIECE_BYTES):
                 rows, slot = present(batch.column("text"), slots)
                 first = np.searchsorted(rows, np.arange(batch.num_rows + 1))
                 indices, weights = feature_rows(first, slot, ratios[slot])
@@ -149,7 +151,7 @@ def scorer(spark: SparkSession, model: ToxicityModel):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(texts.slice(a, b - a)) for a, b in slice_bounds(texts))]))
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(texts.slice(a, b - a)) for a, b in slice_bounds(texts, PIECE_BYTES))]))
 
     return score
 
