@@ -14,6 +14,7 @@ Signatures are joined by bands; candidates are checked on their full shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -152,39 +153,48 @@ def _linked(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
     shingles in common with other groups to be similar to any leave.  Small
     buckets then compare all pairs; in large ones a few pivots are compared
     with all other members and leave.  So every pair was compared, is connected
-    already or cannot be similar.
+    already or cannot be similar.  A round links groups, not nodes, so what is
+    connected is not looked at again.
 
     The rounds ask for merge joins: a broadcast table per join and round would
     pile up in the driver.
     """
     centre = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("centre"))
     nearest = members.join(centre.hint("merge"), "bucket").where("node <> centre.node").groupBy("node").agg(F.max("centre").alias("centre"))
-    links = stage.write(_similar(nearest.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")), units), "links")
-    left, pivots = members, FIRST_PIVOTS
-    while True:
-        labels = connected_groups(links, stage)
-        left = left.drop("label").join(labels.hint("merge"), "node", "left").select("bucket", "node", "size", "crowd", F.coalesce("label", "node").alias("label"))
-        left = stage.write(_unconnected(left), "left")
-        stage.drop_old("left")
-        stage.drop("members")
-        if left.isEmpty():
-            return labels
-        common = _common_with_others(left.where(F.col("members") > SMALL_BUCKET).select("node", "label").distinct(), units)
-        left = left.join(common.hint("merge"), "node", "left")
-        left = left.withColumn("common", F.when(F.col("members") > SMALL_BUCKET, F.coalesce("common", F.lit(0))).otherwise(F.col("size")))
-        smallest_partner = F.greatest("smallest", F.floor(SIMILARITY * F.col("size")))
-        left = left.where(_reaches(F.col("common"), F.col("size"), smallest_partner)).drop("members", "smallest")
-        left = stage.write(_unconnected(left), "left")
+    pairs = nearest.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+    labels = connected_groups(stage.write(_similar(pairs, units).select("a", "b"), "links"), stage)
+    held = units.groupBy(F.col("id").alias("node")).agg(F.sum(F.size("units")).alias("held"))
+    left = members.join(labels.hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node")).join(held.hint("merge"), "node")
+    left = stage.write(_unconnected(left), "left")
+    stage.drop("members")
+    merges, pivots = [labels], FIRST_PIVOTS
+    while not left.isEmpty():
+        left = stage.write(_with_common(left, units), "left")
         stage.drop_old("left")
         small, large = left.where(F.col("members") <= SMALL_BUCKET), left.where(F.col("members") > SMALL_BUCKET)
         chosen = _pivots(large, pivots)
         pairs = _possible_pairs(small, small.select("bucket", F.struct("node", "label", "size", "common").alias("pivot"))).union(_possible_pairs(large, chosen))
-        # What is connected stays so by one link per node, so links don't pile up over the rounds.
-        known = labels.where("label < node").select(F.col("label").alias("a"), F.col("node").alias("b"))
-        links = stage.write(known.union(_similar(pairs, units)), "links")
+        found = _similar(pairs, units).select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b"))
+        links = stage.write(found.distinct(), "links")
         stage.drop_old("links")
-        left = large.join(chosen.select("bucket", F.col("pivot.node").alias("node")).hint("merge"), ["bucket", "node"], "left_anti")
+        left = large.join(chosen.select("bucket", F.col("pivot.node").alias("node")).hint("merge"), ["bucket", "node"], "left_anti").drop("members", "smallest", "common")
+        if not links.isEmpty():
+            merges.append(connected_groups(links, stage))
+            left = _relabelled(left, merges[-1])
+        left = stage.write(_unconnected(left), "left")
+        stage.drop_old("left")
         pivots *= 8
+    if len(merges) == 1:
+        return labels
+    # A label that was merged again leads on to its group's label: one more pass over one link per node.
+    steps = [m.where("label < node").select(F.col("label").alias("a"), F.col("node").alias("b")) for m in merges]
+    return connected_groups(stage.write(reduce(DataFrame.union, steps), "links"), stage)
+
+
+def _relabelled(placed: DataFrame, merged: DataFrame) -> DataFrame:
+    """The members with the labels of the groups that theirs were merged into."""
+    renamed = merged.select(F.col("node").alias("label"), F.col("label").alias("group"))
+    return placed.join(renamed.hint("merge"), "label", "left").withColumn("label", F.coalesce("group", "label")).drop("group")
 
 
 def _reaches(common: Column, size: Column, other: Column) -> Column:
@@ -198,11 +208,19 @@ def _unconnected(placed: DataFrame) -> DataFrame:
     return placed.join(buckets.where("low < high").drop("low", "high").hint("merge"), "bucket")
 
 
-def _common_with_others(nodes: DataFrame, units: DataFrame) -> DataFrame:
-    """How many of a node's units also occur under another label: ``node``, ``common``. Nodes without any are left out."""
-    placed = nodes.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "label", F.explode("units").alias("unit"))
-    mixed = placed.groupBy("unit").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("unit")
-    return placed.join(mixed.hint("merge"), "unit", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
+def _with_common(placed: DataFrame, units: DataFrame) -> DataFrame:
+    """Members that may be similar to one of another label, with the most units that they can share with it as ``common``.
+
+    In large buckets these are the units that don't occur under the member's own label alone, out of
+    all that its id has ``held``: rows that share an id are not told apart here.
+    """
+    large = placed.where(F.col("members") > SMALL_BUCKET).select("node", "label").distinct()
+    held = large.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "label", F.explode("units").alias("unit"))
+    own = held.groupBy("unit").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low = high").select("unit")
+    alone = held.join(own.hint("merge"), "unit", "left_semi").groupBy("node").agg(F.count("*").alias("alone"))
+    known = placed.join(alone.hint("merge"), "node", "left")
+    known = known.withColumn("common", F.when(F.col("members") > SMALL_BUCKET, F.col("held") - F.coalesce("alone", F.lit(0))).otherwise(F.col("size")))
+    return known.where(_reaches(F.col("common"), F.col("size"), F.greatest("smallest", F.floor(SIMILARITY * F.col("size"))))).drop("alone")
 
 
 def _pivots(placed: DataFrame, number: int) -> DataFrame:
@@ -216,18 +234,23 @@ def _pivots(placed: DataFrame, number: int) -> DataFrame:
 
 
 def _possible_pairs(placed: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of members and pivots of one bucket that are not connected and share enough units to be similar."""
+    """Pairs ``a``, ``b`` of members and pivots of one bucket that are not connected and share enough units to be similar.
+
+    ``label_a`` and ``label_b`` are their labels.
+    """
     pairs = placed.join(pivots.hint("merge"), "bucket").where("label <> pivot.label")
     pairs = pairs.where(_reaches(F.least("common", "pivot.common"), F.col("size"), F.col("pivot.size")))
-    return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+    member, pivot = F.struct("node", "label"), F.struct("pivot.node", "pivot.label")
+    pairs = pairs.select(F.least(member, pivot).alias("a"), F.greatest(member, pivot).alias("b"))
+    return pairs.select("a.node", "a.label", "b.node", "b.label").toDF("a", "label_a", "b", "label_b")
 
 
 def _similar(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose weighted similarity reaches the threshold."""
-    pairs = pairs.distinct().join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a")
-    pairs = pairs.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
+    """The pairs ``a``, ``b`` whose weighted similarity reaches the threshold, with their other columns."""
+    found = pairs.distinct().join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a")
+    found = found.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(_reaches(common, F.size("of_a"), F.size("of_b"))).select("a", "b")
+    return found.where(_reaches(common, F.size("of_a"), F.size("of_b"))).select(*pairs.columns)
 
 
 def connected_groups(links: DataFrame, stage: Staging) -> DataFrame:

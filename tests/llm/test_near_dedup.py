@@ -64,6 +64,19 @@ def test_large_family_is_one_class(spark):
     assert {r["class_id"] for r in nd.near_duplicate_classes(df, "id", "body").collect()} == {0}
 
 
+def test_members_of_large_buckets_with_repeated_ids(spark):
+    """Made-up chains: neighbours differ in one word, ends are no longer similar. Every id also has a text of its own."""
+    rows = []
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(100)]
+        for i in range(25):
+            words[i * 4] = f"c{chain}new{i}"
+            rows.append((chain * 100 + i, " ".join(words)))
+    extra = [(i, " ".join(f"own{i}x{k}" for k in range(100))) for i, _ in rows]
+    got = nd.near_duplicate_classes(spark.createDataFrame(rows + extra + rows[:5], "id long, body string"), "id", "body").distinct().collect()
+    assert sorted((r["id"], r["class_id"]) for r in got) == [(i, i // 100 * 100) for i, _ in rows]
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = "a b c d e f g h " * 30 + "q r s t u v w x y z " * 9, "a b c d e f g h " * 20 + "q r s t u v w x y z " * 12
     rows, units = nd.shingle_units(pa.array([a, b]))
