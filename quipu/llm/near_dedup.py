@@ -216,8 +216,15 @@ def _with_common(placed: DataFrame, units: DataFrame) -> DataFrame:
     """
     large = placed.where(F.col("members") > SMALL_BUCKET).select("node", "label").distinct()
     held = large.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "label", F.explode("units").alias("unit"))
-    own = held.groupBy("unit").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low = high").select("unit")
-    alone = held.join(own.hint("merge"), "unit", "left_semi").groupBy("node").agg(F.count("*").alias("alone"))
+    holders = held.groupBy("unit").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")
+    )
+    # Most units of one label have one holder, which the aggregate names; only the others are looked up.
+    # Both parts read the same columns, so that the units are shuffled once for both.
+    own = holders.where("low = high and n > 0")
+    single = own.where("first = last").select(F.col("first").alias("node"), "n")
+    several = held.join(own.where("first < last").select("unit").hint("merge"), "unit", "left_semi").select("node", F.lit(1).cast("long").alias("n"))
+    alone = single.union(several).groupBy("node").agg(F.sum("n").alias("alone"))
     known = placed.join(alone.hint("merge"), "node", "left")
     known = known.withColumn("common", F.when(F.col("members") > SMALL_BUCKET, F.col("held") - F.coalesce("alone", F.lit(0))).otherwise(F.col("size")))
     return known.where(_reaches(F.col("common"), F.col("size"), F.greatest("smallest", F.floor(SIMILARITY * F.col("size"))))).drop("alone")
