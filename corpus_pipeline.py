@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; its result
 is written as Parquet and read again as the next stage's documents.  All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``; further columns are left out.
+Documents may repeat, have no id or no text; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -55,8 +56,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not contaminated by benchmark passages."""
-    keyed = _with_keys(docs)
+    """Documents that are not contaminated by benchmark passages. Those without an id are judged by their text alike."""
+    keyed = _with_keys(docs).withColumn("key", F.coalesce("key", F.xxhash64(F.lit("no id"), "text")))
     found = decontamination.contamination(keyed, "key", "text", read_input(spark, data_dir, "benchmark"), "item_id", "text")
     leaked = decontamination.with_verdict(found).where("contaminated").select("key")
     return keyed.join(leaked, "key", "left_anti").select(*COLUMNS)

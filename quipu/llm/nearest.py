@@ -39,7 +39,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
 
     ``vectors`` has ``id`` and ``vector`` (integers of one length); ``is_query``
     is a SQL condition on ``id``.  Scores are exact while they stay below 2**53;
-    ties go to the smaller id.  A query with fewer partners gets them all.
+    ties go to the smaller id.  A query with fewer partners gets them all.  Ids must be unique.
     """
     context = vectors.sparkSession.sparkContext
     sample = vectors.select("vector", F.xxhash64("vector").alias("draw")).distinct().orderBy("draw").limit(PIVOTS).toArrow()
@@ -123,11 +123,14 @@ def whole_vectors(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFr
     """``id`` and ``vector`` with every component x as floor(256 * x).
 
     Leaves out NULL ids and vectors that are NULL, empty, or hold a NULL or non-finite component.
+    Vectors shorter than the longest get zeros at their end, which add nothing to an inner product.
     """
+    width = embeddings.agg(F.max(F.size(vector_col))).first()[0] or 0
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & F.coalesce(finite, F.lit(False))
     scaled = F.transform(vector_col, lambda x: F.floor(256 * x.cast("double")).cast("long"))
-    return embeddings.where(usable).select(F.col(id_col).cast("long").alias("id"), scaled.alias("vector"))
+    padded = F.concat(scaled, F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size(vector_col)))
+    return embeddings.where(usable).select(F.col(id_col).cast("long").alias("id"), padded.alias("vector"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ def test_matches_brute_force(spark, monkeypatch, block_rows, group_queries):
 def test_few_and_no_vectors(spark):
     run = lambda rows: nearest.top_k(nearest.whole_vectors(spark.createDataFrame(rows, "id long, v array<float>"), "id", "v"), "id % 50 = 0", 5)
     assert [tuple(r) for r in run([(0, [1.0]), (1, [2.0])]).collect()] == [(0, 1, 1, 131072)]
+    assert [tuple(r) for r in run([(0, [1.0, 2.0]), (1, [3.0]), (2, [0.0, 1.0, 5.0])]).collect()] == [(0, 1, 1, 3 * 65536), (0, 2, 2, 2 * 65536)]
     assert run([(0, [1.0])]).count() == 0
     assert run([]).count() == 0
 
