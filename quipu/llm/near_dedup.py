@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,25 +212,37 @@ def _unconnected(placed: DataFrame) -> DataFrame:
 def _with_common(placed: DataFrame, units: DataFrame) -> DataFrame:
     """Members that may be similar to one of another label, with the most units that they can share with it as ``common``.
 
-    In large buckets these are the units that don't occur under the member's own label alone, out of
+    In large buckets these are the units that don't occur in the member alone, out of
     all that its id has ``held``: rows that share an id are not told apart here.
     """
-    large = placed.where(F.col("members") > SMALL_BUCKET).select("node", "label").distinct()
-    held = large.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "label", F.explode("units").alias("unit"))
-    holders = held.groupBy("unit").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")
-    )
-    # Most units of one label have one holder, which the aggregate names; only the others are looked up.
-    # Both parts read the same columns, so that the units are shuffled once for both.
-    own = holders.where("low = high and n > 0")
-    single = own.where("first = last").select(F.col("first").alias("node"), "n")
-    several = held.join(own.where("first < last").select("unit").hint("merge"), "unit", "left_semi").select("node", F.lit(1).cast("long").alias("n"))
-    alone = single.union(several).groupBy("node").agg(F.sum("n").alias("alone"))
+    large = placed.where(F.col("members") > SMALL_BUCKET).select("node").distinct()
+    held = large.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "units")
+    holders = held.mapInArrow(_unit_holders, "unit long, first long, last long, n long").groupBy("unit")
+    holders = holders.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    alone = holders.where("first = last").groupBy(F.col("first").alias("node")).agg(F.sum("n").alias("alone"))
     known = placed.join(alone.hint("merge"), "node", "left")
     known = known.withColumn("common", F.when(F.col("members") > SMALL_BUCKET, F.col("held") - F.coalesce("alone", F.lit(0))).otherwise(F.col("size")))
     return known.where(_reaches(F.col("common"), F.col("size"), F.greatest("smallest", F.floor(SIMILARITY * F.col("size"))))).drop("alone")
 
 
+def _unit_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest and greatest node that hold each unit of a batch, and how often it is held.
+
+    Members of a family share most units, so far fewer rows leave a task than there are units.
+    """
+    for batch in batches:
+        lists = batch.column("units")
+        unit = lists.flatten().to_numpy(zero_copy_only=False)
+        if not len(unit):
+            continue
+        node = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        order = np.lexsort((node, unit))
+        unit, node = unit[order], node[order]
+        at = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
+        ends = np.append(at[1:], len(unit))
+        yield pa.record_batch({"unit": unit[at], "first": node[at], "last": node[ends - 1], "n": ends - at})
+
+
 def _pivots(placed: DataFrame, number: int) -> DataFrame:
     """Up to ``number`` members of each bucket: ``bucket`` and the struct ``pivot``.
 
