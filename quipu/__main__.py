@@ -36,7 +36,7 @@ def resolve(job: str):
 
 
 PLAN_MODULES = [
-    "credit", "credit_clean", "credit_history", "credit_model", "sales", "store", "loans", "loan_streams", "orders", "order_patterns", "reports", "source_db", "files"
+    "credit", "credit_clean", "credit_history", "credit_model", "sales", "sales_repair", "store", "loans", "loan_streams", "orders", "order_patterns", "backlog", "reports", "source_db", "files"
 ]
 
 

@@ -88,3 +88,35 @@ def roc_area(rows: DataFrame, group: str, score: str, positive: Column, out: str
     totals = ranked.groupBy(group).agg(F.sum(won).cast("double").alias("_won"), F.sum("_hits").alias("_hits"), F.sum("_misses").alias("_misses"))
     pairs = F.col("_hits").cast("double") * F.col("_misses")
     return totals.select(group, F.when(pairs > 0, F.col("_won") / (2 * pairs)).alias(out))
+
+
+def exact_median(rows: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """The median of ``value`` per ``group``; the mean of the two middle ones for an even number of rows.
+
+    Rows are first reduced to one per group and value, whose places follow from
+    a running total, so no task holds a whole group.  Rows with a NULL group or
+    value don't count.
+    """
+    levels = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_n"))
+    placed = running_total(levels, group, [F.col(value)], "_n", "_before")
+    totals = placed.groupBy(group).agg(F.sum("_n").alias("_total"))
+    # A level holds the places _before + 1 to _before + _n; the middle ones are (total + 1) div 2 and total div 2 + 1.
+    middle = [F.expr(f"max(if({place} > _before and {place} <= _before + _n, `{value}`, null))") for place in ("(_total + 1) div 2", "(_total div 2 + 1)")]
+    return placed.join(totals, group).groupBy(group).agg(((middle[0] + middle[1]) / 2).alias(out))
+
+
+def with_previous(rows: DataFrame, group: str, order: str, value: str, out: str, block: int = 1 << 16) -> DataFrame:
+    """Add ``out``: the ``value`` of the row before in the group by ``order``, a whole number; NULL for the first.
+
+    Groups are cut into blocks of ``order``.  The first row of a block follows the
+    last row of the nearest earlier block, of which only that row is looked up,
+    so no task sorts a whole group.
+    """
+    blocks = rows.withColumn("_block", F.floor(F.col(order) / block))
+    last = blocks.groupBy(group, "_block").agg(F.max_by(value, order).alias("_last"))
+    earlier = F.lag("_last").over(Window.partitionBy(group).orderBy("_block"))
+    starts = last.select(F.col(group).alias("_group"), F.col("_block").alias("_of"), earlier.alias("_earlier"))
+    inside = Window.partitionBy(group, "_block").orderBy(order)
+    placed = blocks.withColumn("_row", F.row_number().over(inside)).withColumn("_inside", F.lag(value).over(inside))
+    joined = placed.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_block") == F.col("_of")), "left")
+    return joined.select(*rows.columns, F.when(F.col("_row") == 1, F.col("_earlier")).otherwise(F.col("_inside")).alias(out))
