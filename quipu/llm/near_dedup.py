@@ -14,7 +14,6 @@ Signatures are joined by bands; candidates are checked on their full shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +29,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Signature layout: a pair of similarity 0.8 shares no band with a probability of 0.0002.
 BANDS, BAND_ROWS = 16, 4
-#: Buckets with up to so many unconnected members compare every pair. Larger ones compare a few members,
-#: the pivots, with all others: so many at first, and eight times as many in each further round.
-SMALL_BUCKET, FIRST_PIVOTS = 16, 16
+#: Members of a bucket are compared in tiles of about so many, and of so many shingles in all.
+TILE_MEMBERS, TILE_UNITS = 512, 1 << 18
+#: Bits that mark the documents to compare by a hash of their id, and how many of them Spark's bitmap functions keep in one row.
+MARKS, _BLOCK_BITS = 1 << 26, 1 << 15
 
 _STEP = np.uint64(0xD1342543DE82EF95)
+#: Shingles that are compared at once.
+_COLUMNS = 1024
 
 
 def shingle_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +110,32 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "text"):
-        rows, units = shingle_units(batch.column("text"))
-        first = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-        yield pa.record_batch({"id": batch.column("id"), "units": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(units.view(np.int64)))})
+def _units(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        marked = (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+        for part in in_slices(iter([batch.filter(pa.array(marked))]), "text"):
+            rows, units = shingle_units(part.column("text"))
+            first = np.searchsorted(rows, np.arange(part.num_rows + 1))
+            yield pa.record_batch({"id": part.column("id"), "units": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(units.view(np.int64)))})
+
+
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(MARKS))
+
+
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """One bit for the hash of each ``node``: 8 MB, however many they are.
+
+    Once most bits are set, they no longer save work, but never lose a document.
+    """
+    places = nodes.select(_place("node").alias("place"))
+    blocks = places.groupBy(F.expr(f"place div {_BLOCK_BITS}").alias("block")).agg(F.bitmap_construct_agg(F.col("place") % _BLOCK_BITS).alias("bits"))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in blocks.collect():
+        at = row["block"] * _BLOCK_BITS // 8
+        marks[at : at + _BLOCK_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return marks
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -120,9 +143,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
 
     Documents are linked when the weighted Jaccard similarity of their
     five-word shingles is at least 0.8; classes are the connected groups, named
-    by their smallest id.  Equal documents collapse before anything is compared.
-    Texts without words and rows with a NULL id are alone; rows that share an
-    id share a class.
+    by their smallest id.  Equal documents collapse before anything is compared,
+    and buckets with the same members count once.  Texts without words and rows
+    with a NULL id are alone; rows that share an id share a class.
     """
     spark = docs.sparkSession
     stage = Staging(spark, "near-dedup")
@@ -130,72 +153,94 @@ def near_duplicate_classes(docs: DataFrame, id_col: str, text_col: str) -> DataF
     known = rows.where("id is not null")
     prints = stage.write(known.mapInArrow(_fingerprints, "id long, copy_a long, copy_b long, size long, bands array<long>"), "prints")
     firsts = prints.groupBy("copy_a", "copy_b").agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
-    members = firsts.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    members = stage.write(members.join(shared, "bucket"), "members")
-    crowds = members.groupBy("node").agg(F.sum("count").alias("crowd"))
-    members = stage.write(members.drop("count").join(crowds, "node"), "members")
-    stage.drop_old("members")
-    compared = known.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-    units = stage.write(compared.mapInArrow(_units, "id long, units array<long>"), "units")
-    labels = _linked(stage, members, units)
+    placed = firsts.select("node", "size", "copy_a", F.explode("bands").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("size").alias("units"), F.bit_xor("copy_a").alias("copies")).where("members > 1")
+    shared = shared.groupBy("members", "units", "copies").agg(F.min("bucket").alias("bucket")).drop("copies")
+    members = stage.write(placed.drop("copy_a").join(shared.hint("merge"), "bucket"), "members")
+    marks = _marks(members)
+    marked = known.withColumn("place", _place("id"))
+    units = stage.write(marked.mapInArrow(lambda batches: _units(batches, marks), "id long, units array<long>"), "units")
+    labels = connected_groups(_links(stage, members, units), stage)
     copies = prints.select("id", "copy_a", "copy_b").join(firsts.select("copy_a", "copy_b", "node"), ["copy_a", "copy_b"])
     classes = copies.join(labels, "node", "left").groupBy("id").agg(F.min(F.coalesce("label", "node")).alias("class_id"))
     found = rows.select("id").join(classes, "id", "left")
     return found.select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
-def _linked(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
-    """Connected groups of nodes over all similar pairs that share a bucket: ``node``, ``label``.
+def _links(stage: Staging, members: DataFrame, units: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar nodes that share a bucket.
 
-    First every node is compared with one node only, the most crowded that it
-    shares a bucket with, which connects most of a family.  Further rounds look
-    at buckets whose members are not connected yet.  Members that have too few
-    shingles in common with other groups to be similar to any leave.  Small
-    buckets then compare all pairs; in large ones a few pivots are compared
-    with all other members and leave.  So every pair was compared, is connected
-    already or cannot be similar.  A round links groups, not nodes, so what is
-    connected is not looked at again.
+    A bucket of one tile is compared as a whole.  Members of larger ones are
+    first compared with one node each, the most crowded that they share a bucket
+    with.  What this connects needs no further comparison among itself.
 
-    The rounds ask for merge joins: a broadcast table per join and round would
-    pile up in the driver.
+    The joins ask for merge joins: broadcast tables would pile up in the driver.
+    """
+    large = members.where(_tiles("members", "units") > 1)
+    tiled = members.where(_tiles("members", "units") <= 1).select("node", "bucket", *[F.lit(0).cast("long").alias(c) for c in ("tile", "low", "high")])
+    links = None
+    if not large.isEmpty():
+        crowds = large.groupBy("node").agg(F.sum("members").alias("crowd"))
+        large = stage.write(large.select("node", "size", "bucket").join(crowds.hint("merge"), "node"), "large")
+        centres = large.groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("centre"))
+        nearest = large.join(centres.hint("merge"), "bucket").groupBy("node").agg(F.max("centre")["node"].alias("centre"))
+        links = stage.write(_similar(nearest.where("node <> centre").toDF("a", "b"), units).distinct(), "links")
+        tiled = tiled.union(_tile_pairs(large.join(links.toDF("node", "label").hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node"))))
+    compared = tiled.join(units.withColumnRenamed("id", "node").hint("merge"), "node")
+    found = compared.groupBy("bucket", "low", "high").applyInArrow(_links_of_tiles, "a long, b long")
+    return stage.write(found if links is None else found.union(links), "links")
+
+
+def _tiles(members: str, units: str) -> Column:
+    """The number of tiles for so many members that have so many shingles in all."""
+    return F.ceil(F.greatest(F.col(members) / TILE_MEMBERS, F.col(units) / TILE_UNITS))
+
+
+def _tile_pairs(placed: DataFrame) -> DataFrame:
+    """Members of large buckets dealt to tiles, once for each pair of tiles, ``low`` and ``high``, to be compared.
+
+    Members with the label of the bucket's centre are connected.  The others are
+    ``apart``: their tiles come first and meet all tiles, those of connected members don't meet each other.
     """
-    centre = members.groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("centre"))
-    nearest = members.join(centre.hint("merge"), "bucket").where("node <> centre.node").groupBy("node").agg(F.max("centre").alias("centre"))
-    pairs = nearest.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-    labels = connected_groups(stage.write(_similar(pairs, units).select("a", "b"), "links"), stage)
-    held = units.groupBy(F.col("id").alias("node")).agg(F.sum(F.size("units")).alias("held"))
-    left = members.join(labels.hint("merge"), "node", "left").withColumn("label", F.coalesce("label", "node")).join(held.hint("merge"), "node")
-    left = stage.write(_unconnected(left), "left")
-    stage.drop("members")
-    merges, pivots = [labels], FIRST_PIVOTS
-    while not left.isEmpty():
-        left = stage.write(_with_common(left, units), "left")
-        stage.drop_old("left")
-        small, large = left.where(F.col("members") <= SMALL_BUCKET), left.where(F.col("members") > SMALL_BUCKET)
-        chosen = _pivots(large, pivots)
-        pairs = _possible_pairs(small, small.select("bucket", F.struct("node", "label", "size", "common").alias("pivot"))).union(_possible_pairs(large, chosen))
-        found = _similar(pairs, units).select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b"))
-        links = stage.write(found.distinct(), "links")
-        stage.drop_old("links")
-        left = large.join(chosen.select("bucket", F.col("pivot.node").alias("node")).hint("merge"), ["bucket", "node"], "left_anti").drop("members", "smallest", "common")
-        if not links.isEmpty():
-            merges.append(connected_groups(links, stage))
-            left = _relabelled(left, merges[-1])
-        left = stage.write(_unconnected(left), "left")
-        stage.drop_old("left")
-        pivots *= 8
-    if len(merges) == 1:
-        return labels
-    # A label that was merged again leads on to its group's label: one more pass over one link per node.
-    steps = [m.where("label < node").select(F.col("label").alias("a"), F.col("node").alias("b")) for m in merges]
-    return connected_groups(stage.write(reduce(DataFrame.union, steps), "links"), stage)
-
-
-def _relabelled(placed: DataFrame, merged: DataFrame) -> DataFrame:
-    """The members with the labels of the groups that theirs were merged into."""
-    renamed = merged.select(F.col("node").alias("label"), F.col("label").alias("group"))
-    return placed.join(renamed.hint("merge"), "label", "left").withColumn("label", F.coalesce("group", "label")).drop("group")
+    centres = placed.groupBy("bucket").agg(F.max(F.struct("crowd", "node", "label"))["label"].alias("main"))
+    placed = placed.join(centres.hint("merge"), "bucket").withColumn("apart", F.col("label") != F.col("main"))
+    count = lambda apart, value: F.sum(F.when(F.col("apart") == apart, value).otherwise(0))
+    sums = [count(apart, value).alias(f"{name}_{apart}".lower()) for apart in (True, False) for name, value in (("members", F.lit(1)), ("units", F.col("size")))]
+    buckets = placed.groupBy("bucket").agg(*sums).where("members_true > 0")
+    buckets = buckets.select("bucket", _tiles("members_true", "units_true").alias("first"), _tiles("members_false", "units_false").alias("rest"))
+    dealt = placed.join(buckets.hint("merge"), "bucket")
+    draw = F.xxhash64("node")
+    dealt = dealt.withColumn("tile", F.when(F.col("apart"), F.pmod(draw, "first")).otherwise(F.col("first") + F.pmod(draw, "rest")))
+    last = F.when(F.col("apart"), F.col("first") + F.col("rest")).otherwise(F.col("first")) - 1
+    dealt = dealt.select("node", "bucket", "tile", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    return dealt.select("node", "bucket", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+
+
+def _links_of_tiles(table: pa.Table) -> pa.Table:
+    """Links ``a``, ``b`` between the similar members of two tiles, or of one: each member's is to the smallest node it is connected with."""
+    node, tile = table["node"].to_numpy(), table["tile"].to_numpy()
+    size = pc.list_value_length(table["units"]).to_numpy().astype(np.int64)
+    distinct, unit, holders = np.unique(pc.list_flatten(table["units"]).to_numpy(), return_inverse=True, return_counts=True)
+    row, several = np.repeat(np.arange(len(node)), size), holders > 1
+    row, unit = row[several[unit]], (np.cumsum(several) - 1)[unit[several[unit]]]
+    # A member that holds too many shingles alone is similar to none.
+    able = np.bincount(row, minlength=len(node)) >= SIMILARITY * size
+    one, two = np.flatnonzero(able & (tile == tile.min())), np.flatnonzero(able & (tile == tile.max()))
+    common = np.zeros((len(one), len(two)), np.float32)
+    order = np.argsort(unit, kind="stable")
+    row, unit = row[order], unit[order]
+    for start in range(0, int(several.sum()) if common.size else 0, _COLUMNS):
+        at = slice(*np.searchsorted(unit, [start, start + _COLUMNS]))
+        held = np.zeros((len(node), _COLUMNS), np.float32)
+        held[row[at], unit[at] - start] = 1
+        common += held[one] @ held[two].T
+    a, b = np.nonzero(common >= SIMILARITY * (size[one][:, None] + size[two] - common.astype(np.float64)))
+    a, b, label = one[a], two[b], node.copy()
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+    linked = label < node
+    return pa.table({"a": label[linked], "b": node[linked]})
 
 
 def _reaches(common: Column, size: Column, other: Column) -> Column:
@@ -203,74 +248,11 @@ def _reaches(common: Column, size: Column, other: Column) -> Column:
     return common >= SIMILARITY * (size + other - common)
 
 
-def _unconnected(placed: DataFrame) -> DataFrame:
-    """The members of buckets that hold several labels, with the bucket's number of ``members`` and ``smallest`` size."""
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("size").alias("smallest"), F.min("label").alias("low"), F.max("label").alias("high"))
-    return placed.join(buckets.where("low < high").drop("low", "high").hint("merge"), "bucket")
-
-
-def _with_common(placed: DataFrame, units: DataFrame) -> DataFrame:
-    """Members that may be similar to one of another label, with the most units that they can share with it as ``common``.
-
-    In large buckets these are the units that don't occur in the member alone, out of
-    all that its id has ``held``: rows that share an id are not told apart here.
-    """
-    large = placed.where(F.col("members") > SMALL_BUCKET).select("node").distinct()
-    held = large.join(units.withColumnRenamed("id", "node").hint("merge"), "node").select("node", "units")
-    holders = held.mapInArrow(_unit_holders, "unit long, first long, last long, n long").groupBy("unit")
-    holders = holders.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
-    alone = holders.where("first = last").groupBy(F.col("first").alias("node")).agg(F.sum("n").alias("alone"))
-    known = placed.join(alone.hint("merge"), "node", "left")
-    known = known.withColumn("common", F.when(F.col("members") > SMALL_BUCKET, F.col("held") - F.coalesce("alone", F.lit(0))).otherwise(F.col("size")))
-    return known.where(_reaches(F.col("common"), F.col("size"), F.greatest("smallest", F.floor(SIMILARITY * F.col("size"))))).drop("alone")
-
-
-def _unit_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest and greatest node that hold each unit of a batch, and how often it is held.
-
-    Members of a family share most units, so far fewer rows leave a task than there are units.
-    """
-    for batch in batches:
-        lists = batch.column("units")
-        unit = lists.flatten().to_numpy(zero_copy_only=False)
-        if not len(unit):
-            continue
-        node = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-        order = np.lexsort((node, unit))
-        unit, node = unit[order], node[order]
-        at = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
-        ends = np.append(at[1:], len(unit))
-        yield pa.record_batch({"unit": unit[at], "first": node[at], "last": node[ends - 1], "n": ends - at})
-
-
-def _pivots(placed: DataFrame, number: int) -> DataFrame:
-    """Up to ``number`` members of each bucket: ``bucket`` and the struct ``pivot``.
-
-    The choice depends on the member alone, so a family of near copies has the
-    same pivots in all the buckets it shares and each pair is compared once.
-    """
-    slots = placed.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(number)).alias("slot"))
-    return slots.agg(F.max(F.struct("crowd", "node", "label", "size", "common")).alias("pivot")).select("bucket", F.struct("pivot.node", "pivot.label", "pivot.size", "pivot.common").alias("pivot"))
-
-
-def _possible_pairs(placed: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of members and pivots of one bucket that are not connected and share enough units to be similar.
-
-    ``label_a`` and ``label_b`` are their labels.
-    """
-    pairs = placed.join(pivots.hint("merge"), "bucket").where("label <> pivot.label")
-    pairs = pairs.where(_reaches(F.least("common", "pivot.common"), F.col("size"), F.col("pivot.size")))
-    member, pivot = F.struct("node", "label"), F.struct("pivot.node", "pivot.label")
-    pairs = pairs.select(F.least(member, pivot).alias("a"), F.greatest(member, pivot).alias("b"))
-    return pairs.select("a.node", "a.label", "b.node", "b.label").toDF("a", "label_a", "b", "label_b")
-
-
 def _similar(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose weighted similarity reaches the threshold, with their other columns."""
-    found = pairs.distinct().join(units.select(F.col("id").alias("a"), F.col("units").alias("of_a")), "a")
-    found = found.join(units.select(F.col("id").alias("b"), F.col("units").alias("of_b")), "b")
+    """The pairs ``a``, ``b`` whose weighted similarity reaches the threshold."""
+    found = pairs.join(units.toDF("a", "of_a").hint("merge"), "a").join(units.toDF("b", "of_b").hint("merge"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return found.where(_reaches(common, F.size("of_a"), F.size("of_b"))).select(*pairs.columns)
+    return found.where(_reaches(common, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
 def connected_groups(links: DataFrame, stage: Staging) -> DataFrame:

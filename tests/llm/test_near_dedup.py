@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from quipu.llm import near_dedup as nd
 from quipu.llm.staging import Staging
@@ -64,6 +65,24 @@ def test_large_family_is_one_class(spark):
     assert {r["class_id"] for r in nd.near_duplicate_classes(df, "id", "body").collect()} == {0}
 
 
+@pytest.mark.parametrize("tile", [512, 8])
+def test_family_of_members_too_different_to_be_linked(spark, monkeypatch, tile):
+    """Made-up family: members change two words each, so most share buckets without being similar. They are compared at once, not in rounds."""
+    monkeypatch.setattr(nd, "TILE_MEMBERS", tile, raising=False)
+    draw, rows = random.Random(3), []
+    for i in range(100):
+        words = [f"w{k}" for k in range(100)]
+        for at in draw.sample(range(100), 2) if i % 4 else [i]:
+            words[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(words)))
+    spark.sparkContext.setJobGroup(f"family-{tile}", "family")
+    got = nd.near_duplicate_classes(spark.createDataFrame(rows, "id long, body string"), "id", "body").collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"family-{tile}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r["id"], r["class_id"]) for r in got) == brute_force(rows)
+    assert jobs < 100, jobs
+
+
 def test_members_of_large_buckets_with_repeated_ids(spark):
     """Made-up chains: neighbours differ in one word, ends are no longer similar. Every id also has a text of its own."""
     rows = []
