@@ -18,6 +18,7 @@ import math
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
@@ -26,8 +27,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from quipu.llm.texts import slice_bounds, text_array
+from quipu.llm.texts import KEPT, slice_bounds, text_array
 from quipu.session import read_input
 
 #: The vocabulary used by default, inside the folder that TOKENIZER_DIR names.
@@ -224,45 +226,27 @@ class Vocabulary:
         return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
 
 
-_OPEN: dict[int, Vocabulary] = {}
-
-
 def _opened(shared) -> Vocabulary:
     """The worker's own copy of a broadcast vocabulary, kept with its tables from task to task."""
     key = hash(shared.value.source)
-    if key not in _OPEN:
-        _OPEN.clear()
-        _OPEN[key] = shared.value
-    return _OPEN[key]
-
-
-def encoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function from texts to ``array<int>`` token ids; NULL and empty texts have none."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        words, rows, sizes = _opened(shared), [], [0]
-        for text in texts:
-            rows.append(words.encode(text.as_py() or ""))
-            sizes.append(len(rows[-1]))
-            words.forget()
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
-
-    return encode
-
-
-def decoder(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function from token ids back to text, token strings joined by a space; NULL gives an empty text."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        blob, offsets = _opened(shared).written
-        done = [_decoded(rows.slice(a, b - a).fill_null([]), blob, offsets) for a, b in slice_bounds(rows, 1 << 19)]
-        return pa.concat_arrays(done) if done else pa.array([], pa.string())
-
-    return decode
+    if key not in KEPT:
+        KEPT.clear()
+        KEPT[key] = shared.value
+    return KEPT[key]
+
+
+def _coded(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, texts, by their token ids and the text decoded from these."""
+    words = _opened(shared)
+    for batch in batches:
+        for start, end in slice_bounds(batch.column(-1)):
+            *others, texts = batch.slice(start, end - start).columns
+            rows = []
+            for text in texts:
+                rows.append(words.encode(text.as_py() or ""))
+                words.forget()
+            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([*others, ids, _decoded(ids, *words.written)], [*batch.schema.names[:-1], "token_ids", "decoded"])
 
 
 def _decoded(rows: pa.ListArray, blob: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -284,10 +268,17 @@ def default_vocabulary() -> Vocabulary:
 
 
 def with_tokens(docs: DataFrame, text: str | Column, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``decoded`` to the documents, replacing columns of these names."""
+    """Add ``token_ids`` and ``decoded`` to the documents, replacing columns of these names.
+
+    NULL and empty texts have no tokens; token strings are joined by a space.
+    One step does both, a few texts at a time, so a task needs one Python worker
+    and one copy of the vocabulary.
+    """
     words = vocabulary or default_vocabulary()
-    spark = docs.sparkSession
-    return docs.withColumn("token_ids", encoder(spark, words)(text)).withColumn("decoded", decoder(spark, words)("token_ids"))
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    source = docs.withColumn("text to code", F.col(text) if isinstance(text, str) else text).drop("token_ids", "decoded")
+    fields = StructType(source.schema.fields[:-1]).add("token_ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return source.mapInArrow(lambda batches: _coded(batches, shared), fields)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once inside a task; bounds a task's memory unless one text is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+#: What a task leaves to later tasks of its Python worker, such as an opened vocabulary. Tasks of other operators drop it.
+KEPT: dict = {}
 
 _CODES = np.arange(256)
 #: Maps A-Z to a-z and leaves every other byte.
@@ -74,6 +77,7 @@ def slice_bounds(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[i
 
 def in_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` at most, or a single row."""
+    KEPT.clear()
     for batch in batches:
         for start, end in slice_bounds(batch.column(column), limit):
             yield batch.slice(start, end - start)

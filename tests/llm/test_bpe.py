@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from quipu.llm import bpe
+from quipu.llm import bpe, texts
 from quipu.session import read_input
 from tests.conftest import ODD
 
@@ -52,3 +52,10 @@ def test_job_digests(spark, library):
 
 def test_empty_table(spark):
     assert bpe.with_tokens(spark.createDataFrame([], "id long, body string"), "body").count() == 0
+
+
+def test_a_task_needs_one_python_worker_and_leaves_nothing_to_other_operators(spark):
+    plan = bpe.with_tokens(spark.createDataFrame([(1, "a b")], "id long, body string"), "body")._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(plan.count(step) for step in ("ArrowEvalPython", "MapInArrow")) == 1
+    texts.KEPT["words"] = "kept"
+    assert not list(texts.in_slices(iter([]), "text")) and not texts.KEPT
