@@ -179,8 +179,8 @@ def test_earlier_result_outlives_later_jobs(spark):
 def test_live_counts_survive_a_restart(spark):
     from quipu.streaming import live
 
-    loans.seed_ingest(spark, ODD)
     table = loan_streams.LOAN_TABLE
+    loan_table.seed_loan_table(spark, loans.loan_seed(spark, ODD), table)
     result = "quipu_loans.conteo_reinicio"
 
     def count_once():
