@@ -36,6 +36,8 @@ from quipu.session import read_input
 VOCABULARY = "word_bpe_49k.json"
 #: Entries that each of a Python worker's tables keeps, and characters of the longest piece of text that has one.
 REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
+#: Bytes of text coded at once. Decoding takes some 30 times as much memory for them.
+CODED_BYTES = 1 << 18
 
 #: Stands for the end of a word inside the automaton; a byte-level symbol is never this character.
 _END = "\n"
@@ -213,6 +215,12 @@ class Vocabulary:
         chunks = _SPACE.split(text) if any(c in text for c in _NOT_SPACE) else text.split()
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32)
 
+    def prepare(self) -> None:
+        """Work out all tables that encoding and decoding need, then let go of the parsed file."""
+        for table in ("special_pattern", "special_starts", "word_pattern", "automaton", "longest", "parts", "written"):
+            getattr(self, table)
+        self.__dict__.pop("spec", None)
+
     def forget(self) -> None:
         """Keep the tables of a long-running worker bounded."""
         for table in (self.chunks, self.words, self.fits):
@@ -231,7 +239,9 @@ def _opened(shared) -> Vocabulary:
     key = hash(shared.value.source)
     if key not in KEPT:
         KEPT.clear()
+        pa.default_memory_pool().release_unused()
         KEPT[key] = shared.value
+        KEPT[key].prepare()
     return KEPT[key]
 
 
@@ -239,7 +249,7 @@ def _coded(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
     """Replace the last column, texts, by their token ids and the text decoded from these."""
     words = _opened(shared)
     for batch in batches:
-        for start, end in slice_bounds(batch.column(-1)):
+        for start, end in slice_bounds(batch.column(-1), CODED_BYTES):
             *others, texts = batch.slice(start, end - start).columns
             rows = []
             for text in texts:

@@ -30,6 +30,7 @@ CONTAMINATED_ONE_IN = 20
 BLOCK_CHARS = 8 << 20
 
 INDEX_SCHEMA = "segment long, ids array<long>, n_words array<int>, terms binary, ends binary, positions binary"
+FOUND_SCHEMA = "segment long, row int, id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
 def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -43,26 +44,32 @@ def build_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     the rows, so documents that share an id are told apart.
     """
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
-        for number, batch in enumerate(in_slices(batches, "text"), first):
-            data, offsets = text_bytes(batch.column("text"))
-            words = scan_words(LOWER[data], offsets, ALPHANUMERIC)
-            order = np.argsort(words.hashes, kind="stable")
-            ranked = words.hashes[order]
-            last = np.flatnonzero(np.append(ranked[1:] != ranked[:-1], True)[: len(ranked)])
-            yield pa.record_batch(
-                {
-                    "segment": pa.array([number]),
-                    "ids": pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
-                    "n_words": pa.array([np.diff(words.first).astype(np.int32)], pa.list_(pa.int32())),
-                    "terms": pa.array([ranked[last].tobytes()], pa.binary()),
-                    "ends": pa.array([(last + 1).astype(np.int32).tobytes()], pa.binary()),
-                    "positions": pa.array([(order + words.rows[order]).astype(np.int32).tobytes()], pa.binary()),
-                }
-            )
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(index, INDEX_SCHEMA)
+    return _texts(docs, id_col, text_col).mapInArrow(_indexed, INDEX_SCHEMA)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+
+def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A segment of the index for each slice of the texts."""
+    first = TaskContext.get().partitionId() << 33
+    for number, batch in enumerate(in_slices(batches, "text"), first):
+        data, offsets = text_bytes(batch.column("text"))
+        words = scan_words(LOWER[data], offsets, ALPHANUMERIC)
+        order = np.argsort(words.hashes, kind="stable")
+        ranked = words.hashes[order]
+        last = np.flatnonzero(np.append(ranked[1:] != ranked[:-1], True)[: len(ranked)])
+        yield pa.record_batch(
+            {
+                "segment": pa.array([number]),
+                "ids": pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
+                "n_words": pa.array([np.diff(words.first).astype(np.int32)], pa.list_(pa.int32())),
+                "terms": pa.array([ranked[last].tobytes()], pa.binary()),
+                "ends": pa.array([(last + 1).astype(np.int32).tobytes()], pa.binary()),
+                "positions": pa.array([(order + words.rows[order]).astype(np.int32).tobytes()], pa.binary()),
+            }
+        )
 
 
 class _Segment:
@@ -131,14 +138,13 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     from its place (a proximity match, reported at the phrase's length).
     """
     shared = index.sparkSession.sparkContext.broadcast(phrases)
+    return index.mapInArrow(lambda segments: _found(segments, shared.value, slop), FOUND_SCHEMA)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield _search_segment(_Segment({c: batch.column(c)[row].as_py() for c in batch.schema.names}), asked, slop)
 
-    return index.mapInArrow(find, "segment long, row int, id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+def _found(segments: Iterator[pa.RecordBatch], asked: Phrases, slop: int = 0) -> Iterator[pa.RecordBatch]:
+    for batch in segments:
+        for row in range(batch.num_rows):
+            yield _search_segment(_Segment({c: batch.column(c)[row].as_py() for c in batch.schema.names}), asked, slop)
 
 
 def _search_segment(segment: _Segment, asked: Phrases, slop: int) -> pa.RecordBatch:
@@ -172,6 +178,12 @@ def _search_segment(segment: _Segment, asked: Phrases, slop: int) -> pa.RecordBa
     )
 
 
+def _search_once(texts: DataFrame, phrases: Phrases) -> DataFrame:
+    """Search an index that is not kept: each task builds and searches its segments in one Python worker."""
+    shared = texts.sparkSession.sparkContext.broadcast(phrases)
+    return texts.mapInArrow(lambda batches: _found(_indexed(batches), shared.value), FOUND_SCHEMA)
+
+
 def contamination(docs: DataFrame, id_col: str, text_col: str, tests: DataFrame, test_id: str, test_text: str, size: int = PHRASE_WORDS) -> DataFrame:
     """Words of each document that lie in a ``size``-word phrase of a test item.
 
@@ -184,13 +196,13 @@ def contamination(docs: DataFrame, id_col: str, text_col: str, tests: DataFrame,
     tests = tests.select(F.col(test_id).cast("string").alias("item"), F.col(test_text).alias("text")).dropna()
     n_chars = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(n_chars // BLOCK_CHARS) + 1
-    index = build_index(docs, id_col, text_col)
     if blocks > 1:
-        index = Staging(docs.sparkSession, "postings").write(index, "index")
+        index = Staging(docs.sparkSession, "postings").write(build_index(docs, id_col, text_col), "index")
     found = None
     for block in range(blocks):
         rows = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        part = search(index, Phrases([tuple(r) for r in rows], size))
+        phrases = Phrases([tuple(r) for r in rows], size)
+        part = search(index, phrases) if blocks > 1 else _search_once(_texts(docs, id_col, text_col), phrases)
         found = part if found is None else found.unionByName(part)
     if blocks > 1:
         found = found.groupBy("segment", "row").agg(

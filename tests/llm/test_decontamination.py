@@ -85,3 +85,10 @@ def test_blocks_of_the_test_set_change_nothing(spark, monkeypatch):
         found = dc.contamination(docs, "doc_id", "text", tests, "item_id", "text")
         results.append(sorted(str(r.asDict(recursive=True)) for r in found.collect()))
     assert results[0] == results[1] and len(results[0]) == 6
+
+
+def test_one_worker_builds_and_searches(spark):
+    docs = spark.createDataFrame([(1, "a b c d")], "id long, body string")
+    found = dc.contamination(docs, "id", "body", docs, "id", "body", size=3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [(r["id"], r["n_words"], r["items"]) for r in found.collect()] == [(1, 4, ["1"])]

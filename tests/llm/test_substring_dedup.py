@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,20 @@ def test_different_passages_with_one_fingerprint(monkeypatch):
     assert sd._later_occurrences(part.sorted, part.checks, part.ids).tolist() == [False, False, True]
 
 
+def test_memory_for_a_segment():
+    """Many texts take little more than what is kept of each suffix: at most 8 bytes for each byte of text, plus one slice's work."""
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(30_000)]
+    table = pa.table({"id": range(2000), "text": [" ".join(draw.choices(words, k=700)) for _ in range(2000)], "rest": pa.nulls(2000)})
+    tracemalloc.start()
+    try:
+        part = sd._Suffixes(table, sd.WINDOW)
+        part.without(np.zeros(np.count_nonzero(part.opens), bool), keep_layout=True)
+        assert tracemalloc.get_traced_memory()[1] < 8 * table["text"].nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_layout_and_extra_columns(spark):
     rows = [(1, "one two three\nfour", "s"), (2, "x\n one  two three\tfour\n y ", None)]
     df = spark.createDataFrame(rows, "id long, body string, segment string")
